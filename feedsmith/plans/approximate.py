@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedsmith import session
@@ -140,9 +140,16 @@ def cluster_duplicate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 # Weight of each kind of evidence in the vote for a country.
 FEATURE_WEIGHTS = {"city": 3.0, "currency": 1.0, "locale": 0.5}
 
+# Pseudo-count that pulls a rarely seen value's country shares toward the
+# overall shares, so a city seen twice does not outvote everything else.
+SHRINKAGE = 20.0
+
 
 def _features(keyed: DataFrame) -> DataFrame:
-    """``(source_id, country, feature, value)`` rows of keyed listing records."""
+    """``(source_id, country, feature, value)`` rows of keyed listing records.
+
+    Country labels are trimmed and upper-cased.
+    """
     city = F.lower(F.trim(nested(C.CITY_PATH)))
     currency = F.upper(F.trim(F.col("currency")))
     locales = F.array(
@@ -150,7 +157,7 @@ def _features(keyed: DataFrame) -> DataFrame:
     )
     base = keyed.select(
         JOIN_KEY,
-        C.country_code().alias("country"),
+        F.upper(F.trim(C.country_code())).alias("country"),
         F.array(
             F.struct(F.lit("city").alias("feature"), city.alias("value")),
             F.struct(F.lit("currency").alias("feature"), currency.alias("value")),
@@ -162,34 +169,73 @@ def _features(keyed: DataFrame) -> DataFrame:
     ).where(F.col("value").isNotNull() & (F.col("value") != ""))
 
 
-def country_model(features: DataFrame) -> DataFrame:
-    """P(country | feature value) from rows whose country is known."""
+def country_model(features: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Counts learned from rows whose country is known.
+
+    Returns ``(counts, shares)``: per (feature, value, country) the count and
+    the value's total, and each country's share of all known rows.
+    """
     known = features.where(F.col("country").isNotNull() & (F.col("country") != ""))
     per_country = known.groupBy("feature", "value", "country").agg(F.count(F.lit(1)).alias("n"))
     per_value = known.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("total"))
-    return per_country.join(per_value, ["feature", "value"]).select(
-        "feature", "value", "country", (F.col("n") / F.col("total")).alias("p")
-    )
-
-
-def predict_countries(features: DataFrame, model: DataFrame) -> DataFrame:
-    """Weighted vote of each key's feature values for a country."""
+    counts = per_country.join(per_value, ["feature", "value"])
+    rows = known.select(JOIN_KEY, "country").distinct().groupBy("country").agg(F.count(F.lit(1)).alias("c"))
+    shares = rows.select("country", (F.col("c") / F.sum("c").over(Window.partitionBy())).alias("share"))
+    return counts, shares
+
+
+def predict_countries(features: DataFrame, model: tuple[DataFrame, DataFrame]) -> DataFrame:
+    """Most likely country per key from its feature values.
+
+    Each feature value gives a shrunken estimate
+    ``p(c) = (n(value, c) + m * share(c)) / (n(value) + m)``, and a key's score
+    for ``c`` is the weighted sum over its values.  That sum splits into
+    ``share(c) * K`` (K depends on the key only) plus the counted part, so a
+    country never seen with any of the key's values scores at most as high as
+    the most common country.  Only countries seen with a value, and the most
+    common one, are therefore scored: keys are never paired with every
+    country.
+    """
+    counts, shares = model
+    m = F.lit(SHRINKAGE)
     weights = F.create_map(*[x for k, w in FEATURE_WEIGHTS.items() for x in (F.lit(k), F.lit(w))])
-    votes = (
-        features.select(JOIN_KEY, "feature", "value")
-        .distinct()
-        .join(model, ["feature", "value"])
+    w = weights[F.col("feature")]
+    values = features.select(JOIN_KEY, "feature", "value").distinct()
+    totals = counts.select("feature", "value", "total").distinct()
+    k = (
+        values.join(totals, ["feature", "value"], "left")
+        .groupBy(JOIN_KEY)
+        .agg(F.sum(w * m / (F.coalesce(F.col("total"), F.lit(0)) + m)).alias("k"))
+    )
+    counted = (
+        values.join(counts, ["feature", "value"])
         .groupBy(JOIN_KEY, "country")
-        .agg(F.sum(F.col("p") * weights[F.col("feature")]).alias("score"), F.collect_set("feature").alias("evidence"))
+        .agg(F.sum(w * F.col("n") / (F.col("total") + m)).alias("counted"), F.collect_set("feature").alias("evidence"))
+    )
+    spark = features.sparkSession
+    fallback = spark.sql(
+        """
+        SELECT k.source_id, (SELECT country FROM {s} ORDER BY share DESC, country LIMIT 1) AS country,
+               CAST(0.0 AS DOUBLE) AS counted, CAST(array() AS ARRAY<STRING>) AS evidence
+        FROM {k} k
+        """,
+        s=shares,
+        k=k,
+    )
+    candidates = counted.unionByName(fallback).groupBy(JOIN_KEY, "country").agg(
+        F.sum("counted").alias("counted"), F.flatten(F.collect_list("evidence")).alias("evidence")
+    )
+    scored = candidates.join(shares, "country").join(k, JOIN_KEY).select(
+        JOIN_KEY, "country", "evidence", (F.col("share") * F.col("k") + F.col("counted")).alias("score")
     )
-    return votes.groupBy(JOIN_KEY).agg(
+    return scored.groupBy(JOIN_KEY).agg(
         F.max_by(F.struct("country", "score", "evidence"), F.struct("score", F.col("country"))).alias("best"),
         F.sum("score").alias("all_scores"),
     ).select(
         JOIN_KEY,
         F.col("best.country").alias("predicted_country"),
         (F.col("best.score") / F.col("all_scores")).alias("confidence"),
-        F.array_sort(F.col("best.evidence")).alias("evidence"),
+        F.array_sort(F.array_distinct(F.col("best.evidence"))).alias("evidence"),
     )
 
 

@@ -1,8 +1,8 @@
 """Row normalization and multiset comparison of query results.
 
-Spark rows and DuckDB rows are brought to plain comparable values: doubles
-rounded to 9 significant digits, timestamps as naive UTC, structs and lists
-as tuples.
+Spark rows and DuckDB rows are brought to plain comparable values:
+timestamps as naive UTC, structs and lists as tuples.  Doubles are compared
+with a relative tolerance, since sums may be added up in another order.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ def norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return float(f"{v:.9g}")
+        return v
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -83,7 +83,7 @@ def same_rows(a, b) -> bool:
 
 def diff(a, b, limit: int = 5):
     """Rows only in ``a`` and only in ``b`` (multiset difference), each capped for display."""
-    ca, cb = Counter(a), Counter(b)
+    ca, cb = Counter(_coarse(r) for r in a), Counter(_coarse(r) for r in b)
     only_a = list((ca - cb).elements())
     only_b = list((cb - ca).elements())
     return only_a[:limit], only_b[:limit], len(only_a), len(only_b)
