@@ -32,23 +32,18 @@ def explode_reviews(reviews: DataFrame, key: str = JOIN_KEY) -> DataFrame:
 def review_totals(reviews: DataFrame, key: str = JOIN_KEY) -> DataFrame:
     """Per key: review records, non-null scores and their sum.
 
-    ``records`` counts feed rows (repeated rows count each time); ``score_sum``
-    is null when the key has no score, as an SQL sum of no values.  Per-record
-    counts and sums are computed from the array in place, so no row is
-    exploded before the partial aggregation.
+    ``records`` counts feed rows (repeated rows count each time): every
+    record yields its first element at position 0, or one null-position row
+    when its array is null or empty.  ``score_sum`` is null when the key has
+    no score, as an SQL sum of no values.  The explode stays inside the
+    generated code of the partial aggregation.
     """
-    scored = F.filter("reviews", lambda r: r["score"].isNotNull())
-    per_record = reviews.select(
-        F.col(key),
-        F.greatest(F.coalesce(F.size(scored), F.lit(0)), F.lit(0)).cast("long").alias("n"),
-        F.when(
-            F.size(scored) > 0, F.aggregate(scored, F.lit(0.0), lambda acc, r: acc + r["score"])
-        ).alias("s"),
-    )
-    return per_record.groupBy(key).agg(
-        F.count(F.lit(1)).alias("records"),
-        F.sum("n").alias("scored"),
-        F.sum("s").alias("score_sum"),
+    exploded = reviews.select(F.col(key), F.posexplode_outer("reviews").alias("pos", "r"))
+    first = F.col("pos").isNull() | (F.col("pos") == 0)
+    return exploded.groupBy(key).agg(
+        F.count_if(first).alias("records"),
+        F.count("r.score").alias("scored"),
+        F.sum("r.score").alias("score_sum"),
     )
 
 

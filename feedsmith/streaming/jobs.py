@@ -26,7 +26,7 @@ from feedsmith import session
 from feedsmith.functions import columns as C
 from feedsmith.operators import payloads as P
 from feedsmith.operators.keys import drop_missing_keys, rename_key
-from feedsmith.operators.reviews import score_from_totals
+from feedsmith.operators.reviews import review_totals, score_from_totals
 from feedsmith.operators.standardize import left_enrich, project_contract, sort_by_id
 from feedsmith.plans.incremental import RECORD_COLUMNS, _exists, _version_order
 from feedsmith.schemas import JOIN_KEY, PROPERTY_SCHEMA, REVIEW_SCHEMA
@@ -94,13 +94,7 @@ TOTALS_SCHEMA = T.StructType(
 
 def review_totals_stream(reviews: DataFrame) -> DataFrame:
     """Running per-key totals of a review stream (records, scores, score sum)."""
-    scored = F.filter("reviews", lambda r: r["score"].isNotNull())
-    n = F.greatest(F.coalesce(F.size(scored), F.lit(0)), F.lit(0)).cast("long")
-    s = F.when(F.size(scored) > 0, F.aggregate(scored, F.lit(0.0), lambda acc, r: acc + r["score"]))
-    per_record = rename_key(reviews).select(JOIN_KEY, n.alias("n"), s.alias("s"))
-    return per_record.groupBy(JOIN_KEY).agg(
-        F.count(F.lit(1)).alias("records"), F.sum("n").alias("scored"), F.sum("s").alias("score_sum")
-    )
+    return review_totals(rename_key(reviews))
 
 
 def maintain_review_scores(

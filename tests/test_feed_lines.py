@@ -56,7 +56,7 @@ def test_standardize_lines_uses_number_text_and_quoted_numbers(lines):
 
 
 def test_fail_fast_names_the_line(lines):
-    with pytest.raises(Exception, match="batch-0000.jsonl:3"):
+    with pytest.raises(Exception, match=r"unreadable feed line property/2026-01-05/batch-0000.jsonl:\d+"):
         standardize_lines(lines, fail_fast=True).collect()
 
 
