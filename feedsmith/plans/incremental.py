@@ -58,24 +58,28 @@ def merge_listing_delivery(delivery: DataFrame, target_path: str, buckets: int =
 
     The target is bucketed by a hash of the key into ``bucket=`` folders.  A
     merge rewrites only the buckets the delivery touches: their current rows
-    and the delivery's rows are reduced to the latest version per key, staged,
-    and then swapped in with a dynamic partition overwrite.  Merging the
-    same delivery again, or deliveries in another order, gives the same
-    target.
+    and the delivery's rows are shuffled once by bucket, reduced to the
+    latest version per key inside each bucket, staged, and then swapped in
+    with a dynamic partition overwrite (a table cannot be overwritten while
+    the same job reads it).  Each bucket is written by one task, so a bucket
+    holds one file.  Merging the same delivery again, or deliveries in
+    another order, gives the same target.
     """
     spark = delivery.sparkSession
-    keyed = drop_missing_keys(rename_key(delivery)).select(*RECORD_COLUMNS)
-    keyed = keyed.withColumn("bucket", F.pmod(F.xxhash64(JOIN_KEY), F.lit(buckets)).cast("int"))
-    if _exists(spark, target_path):
+    bucket = F.pmod(F.xxhash64(JOIN_KEY), F.lit(buckets)).cast("int")
+    keyed = drop_missing_keys(rename_key(delivery)).select(*RECORD_COLUMNS).withColumn("bucket", bucket)
+    exists = _exists(spark, target_path)
+    if exists:
         current = spark.read.parquet(target_path)
         touched = keyed.select("bucket").distinct()
         current = current.join(touched, "bucket", "left_semi").select(*RECORD_COLUMNS, "bucket")
         merged_input = current.unionByName(keyed)
     else:
         merged_input = keyed
-    merged = latest_versions(merged_input).withColumn(
-        "bucket", F.pmod(F.xxhash64(JOIN_KEY), F.lit(buckets)).cast("int")
-    )
+    merged = _latest_in_buckets(merged_input, buckets)
+    if not exists:
+        merged.write.mode("overwrite").partitionBy("bucket").parquet(target_path)
+        return
     staging = session.work_path(spark, "merge-staging")
     merged.write.mode("overwrite").partitionBy("bucket").parquet(staging)
     (
@@ -87,6 +91,15 @@ def merge_listing_delivery(delivery: DataFrame, target_path: str, buckets: int =
     )
 
 
+def _latest_in_buckets(records: DataFrame, buckets: int) -> DataFrame:
+    """Latest version per key; the grouping reuses the shuffle by bucket."""
+    by_bucket = records.repartition(buckets, "bucket")
+    latest = by_bucket.groupBy("bucket", JOIN_KEY).agg(
+        F.max_by(F.struct(*[F.col(f"`{c}`") for c in RECORD_COLUMNS]), _version_order()).alias("r")
+    )
+    return latest.select("r.*", "bucket")
+
+
 def read_merged_listings(spark: SparkSession, target_path: str, reviews: DataFrame) -> DataFrame:
     """The merged target standardized, with scores pooled over all reviews."""
     records = spark.read.parquet(target_path).select(*RECORD_COLUMNS)
