@@ -72,6 +72,11 @@ def _json_object_check(bodies: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(out, columns=["reason", "id_text"])
 
 
+# Marked non-deterministic only to keep the optimizer from copying the call
+# into every filter pushed below it; its result depends on the body alone.
+_json_object_check_once = _json_object_check.asNondeterministic()
+
+
 def json_object_check(body: Column | str) -> Column:
     """Struct ``(reason, id_text)`` for a text that should be one JSON object.
 
@@ -81,7 +86,7 @@ def json_object_check(body: Column | str) -> Column:
     is, a number exactly as written (``12.0`` stays ``'12.0'``), null when
     absent, null or of another type.
     """
-    return _json_object_check(F.col(body) if isinstance(body, str) else body)
+    return _json_object_check_once(F.col(body) if isinstance(body, str) else body)
 
 
 def is_json_object(body: Column | str) -> Column:

@@ -274,8 +274,8 @@ def product_price_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def endpoint_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outcome counts per endpoint; endpoints without requests get zeros."""
-    responses = tables.api_responses(spark, data_dir)
-    reason = P.json_object_check("body")["reason"]
+    responses = tables.api_responses(spark, data_dir).withColumn("reason", P.json_object_check("body")["reason"])
+    reason = F.col("reason")
     two_xx = F.col("status").between(200, 299)
     per_endpoint = responses.groupBy("endpoint_id").agg(
         F.count(F.lit(1)).alias("requests"),
