@@ -78,8 +78,11 @@ def top_reviewed_listings(reviews: DataFrame, top: int = 100) -> DataFrame:
     """Ids ranked by number of scored reviews, ties at the cut kept.
 
     The cut value is the ``top``-th largest count, found with a bounded
-    top-k (each task keeps ``top`` rows).  Every id at or above it is kept,
-    and only that small result is ranked by a window.
+    top-k (each task keeps ``top`` rows).  Every id at or above it is kept;
+    however many ids tie at the cut, no window runs over them.  A rank is
+    one plus the number of kept ids with a larger count, taken from the
+    distinct counts of the kept ids: at most ``top`` values, so that small
+    table is broadcast.
     """
     totals = review_totals(drop_missing_keys(rename_key(reviews))).where(F.col("scored") > 0)
     totals = totals.select(JOIN_KEY, "scored", score_from_totals().alias("review_score"))
@@ -93,8 +96,10 @@ def top_reviewed_listings(reviews: DataFrame, top: int = 100) -> DataFrame:
         t=totals,
         k=int(top),
     )
-    ranked = kept.withColumn("rank", F.rank().over(Window.orderBy(F.col("scored").desc())))
-    return ranked.select(JOIN_KEY, "scored", "review_score", F.col("rank").cast("int"))
+    levels = kept.groupBy("scored").agg(F.count(F.lit(1)).alias("n"))
+    above = F.sum("n").over(Window.orderBy(F.col("scored").desc()).rowsBetween(Window.unboundedPreceding, -1))
+    ranks = levels.select("scored", (F.coalesce(above, F.lit(0)) + 1).cast("int").alias("rank"))
+    return kept.join(F.broadcast(ranks), "scored").select(JOIN_KEY, "scored", "review_score", "rank")
 
 
 def review_elements(reviews: DataFrame) -> DataFrame:
