@@ -187,6 +187,11 @@ def daily_review_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.daily_review_volume(tables.reviews(spark, data_dir))
 
 
+def review_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivery day: reviews delivered, late ones, and the lag behind posting."""
+    return L.review_delivery_lag(tables.reviews(spark, data_dir))
+
+
 def listing_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.listing_price_stats(tables.listings(spark, data_dir))
 

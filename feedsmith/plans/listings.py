@@ -231,7 +231,7 @@ def duplicate_listing_keys(listings: DataFrame) -> DataFrame:
 def orphan_review_keys(listings: DataFrame, reviews: DataFrame) -> DataFrame:
     """Review keys with no listing row of the same exact id (anti join)."""
     totals = review_totals(drop_missing_keys(rename_key(reviews)))
-    listing_keys = keyed_listings(listings).select(JOIN_KEY)
+    listing_keys = keyed_listings(listings).select(JOIN_KEY).distinct()
     return totals.join(listing_keys, JOIN_KEY, "left_anti").select(
         JOIN_KEY, F.col("records").cast("long"), F.col("scored").cast("long")
     )
@@ -239,7 +239,9 @@ def orphan_review_keys(listings: DataFrame, reviews: DataFrame) -> DataFrame:
 
 def listings_without_reviews(listings: DataFrame, reviews: DataFrame) -> DataFrame:
     keyed = keyed_listings(listings).groupBy(JOIN_KEY).agg(F.count(F.lit(1)).alias("records"))
-    review_keys = drop_missing_keys(rename_key(reviews)).select(JOIN_KEY)
+    # Distinct first: a key holding a large share of the review records is
+    # folded inside each task instead of filling one partition of the join.
+    review_keys = drop_missing_keys(rename_key(reviews)).select(JOIN_KEY).distinct()
     return keyed.join(review_keys, JOIN_KEY, "left_anti").select(JOIN_KEY, F.col("records").cast("long"))
 
 
@@ -293,5 +295,36 @@ def late_reviews(reviews: DataFrame, allowed_days: int = 14) -> DataFrame:
     )
 
 
+def review_delivery_lag(reviews: DataFrame, allowed_days: int = 14, accuracy: int = 10_000) -> DataFrame:
+    """Per UTC delivery day: how long the delivered reviews took to arrive.
+
+    Over review elements with a posting time, repeated records counted each
+    time: elements delivered that day, those later than ``allowed_days``,
+    their share, the mean lag in hours and an approximate median of the lag
+    in whole hours.  One partial aggregate per task and day, so the cost
+    does not depend on how the days are skewed.
+    """
+    lag_micros = F.unix_micros("received_at") - F.unix_micros("posted_at")
+    elements = review_elements(reviews).where(F.col("posted_at").isNotNull())
+    elements = elements.select(
+        C.utc_day("received_at").alias("delivery_day"),
+        (lag_micros / F.lit(3_600_000_000)).alias("lag_hours"),
+        (lag_micros > F.lit(allowed_days * 86_400_000_000)).alias("late"),
+    )
+    return elements.groupBy("delivery_day").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.count_if("late").alias("late"),
+        F.avg("lag_hours").alias("avg_lag_hours"),
+        F.percentile_approx(F.floor("lag_hours"), 0.5, accuracy).alias("p50_lag_hours"),
+    ).select(
+        "delivery_day",
+        F.col("reviews").cast("long"),
+        F.col("late").cast("long"),
+        (F.col("late") / F.col("reviews")).alias("late_share"),
+        "avg_lag_hours",
+        F.col("p50_lag_hours").cast("long"),
+    )
+
+
 def explode_review_records(reviews: DataFrame) -> DataFrame:
     return explode_reviews(rename_key(reviews))

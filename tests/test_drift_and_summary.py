@@ -70,3 +70,27 @@ def test_run_summary_joins_its_parts(spark, sf001):
     assert s.source_a_path.endswith("listings.parquet") and s.source_b_path.endswith("reviews.parquet")
     assert s.source_a_columns == ["source_id", "name", "description", "location", "currency", "rating", "price", "received_at"]
     assert s.source_a_rows - s.dropped_rows_missing_source_id == s.post_join_rows == s.final_output_rows
+
+
+def test_review_delivery_lag_matches_a_direct_count(spark, sf001):
+    import datetime as dt
+
+    rows = tables.reviews(spark, sf001).collect()
+    want = {}
+    for r in rows:
+        for e in r.reviews or []:
+            if e.posted_at is None:
+                continue
+            lag = (r.received_at - e.posted_at) / dt.timedelta(hours=1)
+            day = r.received_at.date()
+            n, late, total, lags = want.get(day, (0, 0, 0.0, []))
+            want[day] = (n + 1, late + (lag > 14 * 24), total + lag, lags + [int(lag // 1)])
+    got = {r.delivery_day: r for r in catalog.review_delivery_lag(spark, sf001).collect()}
+    assert set(got) == set(want)
+    for day, (n, late, total, lags) in want.items():
+        g = got[day]
+        assert (g.reviews, g.late) == (n, late)
+        assert abs(g.avg_lag_hours - total / n) < 1e-6
+        below = sum(x < g.p50_lag_hours for x in lags) / n
+        at_or_below = sum(x <= g.p50_lag_hours for x in lags) / n
+        assert below <= 0.51 and at_or_below >= 0.49
