@@ -95,18 +95,24 @@ def numbered_by_id(df: DataFrame, col: str = "id") -> DataFrame:
     """``(pos, id)`` with pos the 1-based position in ascending id order.
 
     A window ordered over the whole table would pull every row into one task.
-    Instead the rows are range-sorted across many tasks, each task's row count
-    is taken (one small row per task), the counts are turned into offsets, and
-    the offsets, whose size is bounded by the number of tasks, are broadcast
-    back.  Both branches read the same sort exchange, which Spark reuses.
+    Instead the ids are range-sorted across many tasks and each row is tagged
+    with its task and its index in the task; that tagged result is
+    checkpointed once, so the per-task row counts and the rows come from the
+    same materialization (a recomputation could cut the ranges differently).
+    The counts become offsets: one small row per task, a size bounded by the
+    number of tasks, so they are broadcast back.
     """
     from pyspark.sql import Window
 
+    from feedsmith.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
     ordered = (
         df.select(F.col(col).alias("id"))
         .orderBy(F.col("id").asc())
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_row", F.monotonically_increasing_id())
+        .checkpoint()
     )
     counts = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
     offsets = counts.select(
