@@ -29,3 +29,11 @@ def test_standardize_starts_no_job_until_an_action(spark, sf001):
     before = set(tracker.getJobIdsForGroup(None))
     standardize(tables.listings(spark, sf001), tables.reviews(spark, sf001))
     assert set(tracker.getJobIdsForGroup(None)) == before
+
+
+def test_join_count_is_measured_on_the_join(spark, sf001):
+    from feedsmith.plans import audit
+
+    df = audit.stage_counts(tables.listings(spark, sf001), tables.reviews(spark, sf001))
+    optimized = df._jdf.queryExecution().optimizedPlan().toString()
+    assert optimized.count("Join LeftOuter") == 2
