@@ -34,6 +34,8 @@ def test_standardize_starts_no_job_until_an_action(spark, sf001):
 def test_join_count_is_measured_on_the_join(spark, sf001):
     from feedsmith.plans import audit
 
+    # Cached results of other tests would stand in for the join in the plan.
+    spark.catalog.clearCache()
     df = audit.stage_counts(tables.listings(spark, sf001), tables.reviews(spark, sf001))
     optimized = df._jdf.queryExecution().optimizedPlan().toString()
     assert optimized.count("Join LeftOuter") == 2
