@@ -12,7 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedsmith.llm.text import WORD, documents
+from feedsmith.llm.text import WORD, documents, let
 
 SPACE = r"[\x20\x09-\x0D]"
 #: Words of the windows whose repeats are counted.
@@ -41,11 +41,6 @@ def mask(policy: str, policies: Mapping[str, tuple[str, ...]] = POLICIES) -> int
     return sum(1 << i for i, rule in enumerate(RULES) if rule in policies[policy])
 
 
-def _let(value: Column, body) -> Column:
-    """``body`` of a value that is computed once, however often ``body`` uses it."""
-    return F.element_at(F.transform(F.array(value), body), 1)
-
-
 def _repeat_words(words: Column) -> Column:
     """Words that lie in a window found twice or more in the text."""
     n = F.size(words)
@@ -59,19 +54,19 @@ def _repeat_words(words: Column) -> Column:
     def repeated(rows: Column) -> Column:
         same = lambda x, k: F.coalesce(F.get(rows, k)["h"] == x["h"], F.lit(False))
         twice = F.filter(rows, lambda x, k: same(x, k - 1) | same(x, k + 1))
-        return _let(F.array_sort(F.transform(twice, lambda x: x["i"])), covered)
+        return let(F.array_sort(F.transform(twice, lambda x: x["i"])), covered)
 
     def counted(hashes: Column) -> Column:
         rows = F.array_sort(F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
-        return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), F.lit(0).cast("long")).otherwise(_let(rows, repeated))
+        return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), F.lit(0).cast("long")).otherwise(let(rows, repeated))
 
-    return F.when(n <= WINDOW, F.lit(0).cast("long")).otherwise(_let(F.transform(places, window), counted))
+    return F.when(n <= WINDOW, F.lit(0).cast("long")).otherwise(let(F.transform(places, window), counted))
 
 
 def _lines(text: Column) -> Column:
     """Lines with a word, and how many of them equal an earlier line."""
     lines = F.filter(F.split(text, "\n", -1), lambda x: x.rlike(WORD))
-    return _let(lines, lambda x: F.struct(F.size(x).cast("long").alias("n"), (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("dup")))
+    return let(lines, lambda x: F.struct(F.size(x).cast("long").alias("n"), (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("dup")))
 
 
 def ledger(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -86,7 +81,7 @@ def ledger(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> D
     rows = docs.select(F.col(id_col).alias("doc_id"), text.alias("text"))
     count = lambda pattern: F.regexp_count("text", F.lit(pattern)).cast("long")
     words = F.regexp_extract_all("text", F.lit(WORD), F.lit(0))
-    both = _let(words, lambda w: F.struct(F.size(w).cast("long").alias("n"), _repeat_words(w).alias("repeats")))
+    both = let(words, lambda w: F.struct(F.size(w).cast("long").alias("n"), _repeat_words(w).alias("repeats")))
     measured = rows.select(
         "doc_id",
         both.alias("words"),
