@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedsmith.llm.text import documents, fold
 
@@ -163,8 +164,8 @@ def fit(docs: DataFrame, sample_docs: int = SAMPLE_DOCS, sample_chars: int = SAM
     return build(samples)
 
 
-def classify(docs: DataFrame, model: Model, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """Language of every text: the columns named in ``keep``, ``lang_pred`` and ``score``.
+def classify(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
+    """``docs`` with the language of every text: ``lang_pred`` and ``score``, which replace input columns of these names.
 
     ``score`` is the winner's share when each language is as likely as its phrases are short to write down; it is
     near 1 unless the text is very short.  Equal languages go to the first by name.  A text that is null or has
@@ -194,7 +195,7 @@ def classify(docs: DataFrame, model: Model, keep: tuple[str, ...] = ("doc_id",))
                     names.append(m.languages[best])
                     scores.append(float(1 / np.exp2(np.maximum(row[best] - row, -1000.0)).sum()))
 
-            for text in b.column(0):
+            for text in b.column(text_at):
                 text = text.as_py() or ""
                 parts = []
                 for i in range(0, len(text), CHUNK):
@@ -205,15 +206,15 @@ def classify(docs: DataFrame, model: Model, keep: tuple[str, ...] = ("doc_id",))
                     decide()
                     held, size = [], 0
             decide()
-            yield pa.RecordBatch.from_arrays([*b.columns[1:], pa.array(names, pa.string()), pa.array(scores, pa.float64())], [*b.schema.names[1:], "lang_pred", "score"])
+            yield pa.RecordBatch.from_arrays([*b.columns, pa.array(names, pa.string()), pa.array(scores, pa.float64())], [*b.schema.names, "lang_pred", "score"])
 
-    rows = docs.select(F.col("text"), *(F.col(c) for c in keep))
-    kept = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in rows.schema.fields[1:])
-    return rows.mapInArrow(judge, f"{kept}lang_pred string, score double")
+    rows = docs.drop("lang_pred", "score")
+    text_at = rows.columns.index(text_col)
+    return rows.mapInArrow(judge, T.StructType([*rows.schema.fields, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())]))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of every document; a third of the ids is held out from learning."""
     docs = documents(spark, data_dir)
-    found = classify(docs, fit(docs.where(fold("doc_id", 3) != 1)))
+    found = classify(docs.select("doc_id", "text"), fit(docs.where(fold("doc_id", 3) != 1)))
     return found.select("doc_id", (fold("doc_id", 3) == 1).alias("held_out"), "lang_pred", "score")

@@ -34,8 +34,10 @@ STEP_TOKENS = 4096
 HEAD_WORDS = 200_000
 END = b"\n"
 COUNTED_WORDS = 500_000
-#: Odd multipliers that spread word codes over the buckets, one row per feature: previous word, the one before, and the third.
-SPREAD = np.array([[0x9E3779B97F4A7C15, 0, 0], [0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0], [0, 0xD6E8FEB86659FD93, 0], [0, 0, 0xA0761D6478BD642F]], np.uint64)
+#: Code that stands twice before every text.
+START = np.int64(1 << 45)
+#: Odd multipliers that spread codes over the buckets, for the features: last word, the one before it (skipping the last), and both.
+SPREAD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93], np.uint64)
 
 
 def words(text: bytes | None) -> list[bytes]:
@@ -59,32 +61,37 @@ def word_class(word: bytes) -> int:
     return zlib.crc32(word[-3:]) % CLASSES
 
 
-def _contexts(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Feature buckets ``[word, feature]`` and classes of all words after the first three."""
+def _contexts(codes: np.ndarray) -> np.ndarray:
+    """Feature buckets ``[word, feature]`` of all words after the first two."""
     h = (codes >> CLASS_BITS).astype(np.uint64)
-    before = np.stack([h[2:-1], h[1:-2], h[:-3]], 1) + np.uint64(1)
-    mixed = before @ SPREAD.T
-    mixed ^= mixed >> np.uint64(29)
-    mixed *= np.uint64(0xBF58476D1CE4E5B9)
-    return (mixed >> np.uint64(64 - BUCKET_BITS)).astype(np.uint16), codes[3:] & (CLASSES - 1)
+    last, second = h[1:-1] * SPREAD[0], h[:-2] * SPREAD[1]
+    mixed = np.stack([last, second, (last ^ second) * SPREAD[2]], 1)
+    return (mixed >> np.uint64(64 - BUCKET_BITS)).astype(np.uint16)
 
 
 def _steps(texts: Iterator[list[bytes]], codes: _Codes, size: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Buckets, classes and text numbers of all words, about ``size`` words at a time."""
-    held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-    count = 0
-    for k, text in enumerate(texts):
-        own = np.zeros(len(text) + 3, np.int64)
-        own[3:] = np.fromiter(map(codes.__getitem__, text), np.int64, len(text))
-        for i in range(0, len(text), size):
-            part = own[i : i + size + 3]
-            held.append((*_contexts(part), np.full(len(part) - 3, k)))
-            count += len(part) - 3
-            if count >= size:
-                yield tuple(map(np.concatenate, zip(*held)))
-                held, count = [], 0
+    """Buckets, classes and text numbers of all words, ``size`` words or less at a time."""
+
+    def cut(held: list[np.ndarray], first: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        joined = np.concatenate(held)
+        owner = np.repeat(np.arange(first, first + len(held)), [len(h) for h in held])
+        for i in range(0, len(joined) - 2, size):
+            part = joined[i : i + size + 2]
+            real = part[2:] != START
+            yield _contexts(part)[real], part[2:][real] & (CLASSES - 1), owner[i + 2 : i + size + 2][real]
+
+    held: list[np.ndarray] = []
+    first = count = 0
+    for text in texts:
+        own = np.full(len(text) + 2, START)
+        own[2:] = np.fromiter(map(codes.__getitem__, text), np.int64, len(text))
+        held.append(own)
+        count += len(own)
+        if count >= size:
+            yield from cut(held, first)
+            first, held, count = first + len(held), [], 0
     if held:
-        yield tuple(map(np.concatenate, zip(*held)))
+        yield from cut(held, first)
 
 
 def _log_classes(weights: np.ndarray, bias: np.ndarray, buckets: np.ndarray) -> np.ndarray:

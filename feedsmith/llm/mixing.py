@@ -20,6 +20,8 @@ WEIGHTS = (5.0, 2.0, 1.0)
 MAX_EPOCHS = 3
 #: Ranges of the hash key; each is summed first, so no source's rows meet in one task.
 KEY_RANGES = 4096
+#: The place after a word; a text cut there falls into pieces of one word each.
+WORD_END = r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, max_epochs: int = MAX_EPOCHS) -> DataFrame:
@@ -103,6 +105,6 @@ def emit_mix(docs: DataFrame, taken: DataFrame, id_col: str = "doc_id", text_col
     rows = docs.drop("epoch").join(t, F.col(id_col).eqNullSafe(F.col("_taken_id")))
     rows = rows.withColumn("epoch", F.explode(F.sequence(F.lit(1), F.ceil(F.col("_taken") / F.col("_size")).cast("int"))))
     left = F.col("_taken") - (F.col("epoch") - 1) * F.col("_size")
-    start = F.concat(F.lit(r"^(?:[\x20\x09-\x0D]*[^\x20\x09-\x0D]+){"), left.cast("string"), F.lit("}"))
-    text = F.when(left >= F.col("_size"), F.col(text_col)).otherwise(F.regexp_substr(F.col(text_col), start))
+    ended = F.split(F.col(text_col), WORD_END, -1)
+    text = F.when(left >= F.col("_size"), F.col(text_col)).otherwise(F.array_join(F.slice(ended, 1, left.cast("int")), ""))
     return rows.withColumn(text_col, text).drop("_taken_id", "_size", "_taken")

@@ -99,10 +99,10 @@ def scan_unseen(docs: DataFrame, ledger: DataFrame | None = None, rules: tuple[R
     return scan(blobs.dropDuplicates(["blob"]), rules, rule_version)
 
 
-def findings(docs: DataFrame, ledger: DataFrame, rule_version: str = RULE_VERSION) -> DataFrame:
+def findings(docs: DataFrame, ledger: DataFrame, rule_version: str = RULE_VERSION, text_col: str = "text") -> DataFrame:
     """``docs`` with ``blob`` and ``spans`` of their contents; input columns of these names are replaced."""
     found = ledger.where(F.col("rule_version") == rule_version).select("blob", "spans").dropDuplicates(["blob"])
-    return docs.drop("blob", "spans").withColumn("blob", content_id(F.col("text"))).join(found, "blob")
+    return docs.drop("blob", "spans").withColumn("blob", content_id(F.col(text_col))).join(found, "blob")
 
 
 def redacted(text: Column, spans: Column) -> Column:
