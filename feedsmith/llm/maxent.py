@@ -34,10 +34,11 @@ STEP_TOKENS = 4096
 HEAD_WORDS = 200_000
 END = b"\n"
 COUNTED_WORDS = 500_000
+HEAD_SHIFT = 32 + CLASS_BITS
 #: Code that stands twice before every text.
-START = np.int64(1 << 45)
-#: Odd multipliers that spread codes over the buckets, for the features: last word, the one before it (skipping the last), and both.
-SPREAD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93], np.uint64)
+START = np.int64(1 << 60)
+#: Odd multipliers that spread codes over the buckets, one per feature: the last word (an n-gram) and the one before it (a skip).
+SPREAD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
 
 
 def words(text: bytes | None) -> list[bytes]:
@@ -48,12 +49,19 @@ def words(text: bytes | None) -> list[bytes]:
 
 
 class _Codes(dict):
-    """Code of a word: a hash, and its class in the lowest bits.  Words with the same ending share a class."""
+    """Code of a word: a hash, and its class in the lowest bits.  Words with the same ending share a class.
+
+    Above the hash stands the place of a word in ``head``, from 1; other words have none.
+    """
+
+    def __init__(self, head: list[bytes] = ()):
+        super().__init__()
+        self.head = {w: i << HEAD_SHIFT for i, w in enumerate(head, 1)}
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 1_000_000:
+        if len(self) > 500_000:
             self.clear()
-        self[word] = code = zlib.crc32(word) << CLASS_BITS | word_class(word)
+        self[word] = code = self.head.get(word, 0) | zlib.crc32(word) << CLASS_BITS | zlib.crc32(word[-3:]) % CLASSES
         return code
 
 
@@ -63,14 +71,12 @@ def word_class(word: bytes) -> int:
 
 def _contexts(codes: np.ndarray) -> np.ndarray:
     """Feature buckets ``[word, feature]`` of all words after the first two."""
-    h = (codes >> CLASS_BITS).astype(np.uint64)
-    last, second = h[1:-1] * SPREAD[0], h[:-2] * SPREAD[1]
-    mixed = np.stack([last, second, (last ^ second) * SPREAD[2]], 1)
-    return (mixed >> np.uint64(64 - BUCKET_BITS)).astype(np.uint16)
+    h = (codes & (START | (1 << HEAD_SHIFT) - CLASSES)).astype(np.uint64)
+    return (np.stack([h[1:-1], h[:-2]], 1) * SPREAD >> np.uint64(64 - BUCKET_BITS)).astype(np.uint16)
 
 
 def _steps(texts: Iterator[list[bytes]], codes: _Codes, size: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Buckets, classes and text numbers of all words, ``size`` words or less at a time."""
+    """Buckets, codes and text numbers of all words, ``size`` words or less at a time."""
 
     def cut(held: list[np.ndarray], first: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         joined = np.concatenate(held)
@@ -78,7 +84,7 @@ def _steps(texts: Iterator[list[bytes]], codes: _Codes, size: int) -> Iterator[t
         for i in range(0, len(joined) - 2, size):
             part = joined[i : i + size + 2]
             real = part[2:] != START
-            yield _contexts(part)[real], part[2:][real] & (CLASSES - 1), owner[i + 2 : i + size + 2][real]
+            yield _contexts(part)[real], part[2:][real], owner[i + 2 : i + size + 2][real]
 
     held: list[np.ndarray] = []
     first = count = 0
@@ -94,30 +100,41 @@ def _steps(texts: Iterator[list[bytes]], codes: _Codes, size: int) -> Iterator[t
         yield from cut(held, first)
 
 
-def _log_classes(weights: np.ndarray, bias: np.ndarray, buckets: np.ndarray) -> np.ndarray:
-    """Log probabilities ``[word, class]``."""
-    z = weights[buckets[:, 0]] + bias
+def _odds(weights: np.ndarray, bias: np.ndarray, buckets: np.ndarray) -> np.ndarray:
+    """Log odds ``[word, class]``, not normalised."""
+    z = weights[buckets[:, 0]]
     for f in range(1, buckets.shape[1]):
         z += weights[buckets[:, f]]
-    z -= z.max(1, keepdims=True)
-    z -= np.log(np.exp(z).sum(1, keepdims=True))
-    return z
+    z += bias
+    return np.minimum(z, 60, out=z)
+
+
+def class_logs(weights: np.ndarray, bias: np.ndarray, buckets: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """Natural log of the probability of every word's class."""
+    z = _odds(weights, bias, buckets)
+    own = z[np.arange(len(classes)), classes]
+    return own - np.log(np.exp(z, out=z).sum(1))
 
 
 def train_share(weights: np.ndarray, bias: np.ndarray, texts: Iterator[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
     """Buckets that one task's texts touch, and how gradient steps over them change the weights."""
     own, squares, codes = weights.copy(), np.full(BUCKETS, 1e-2, np.float32), _Codes()
-    for buckets, classes, _ in _steps(texts, codes, STEP_TOKENS):
-        error = np.exp(_log_classes(own, bias, buckets))
+    place, columns = np.zeros(BUCKETS, np.int64), np.arange(CLASSES)
+    for buckets, found, _ in _steps(texts, codes, STEP_TOKENS):
+        classes = found & (CLASSES - 1)
+        error = _odds(own, bias, buckets)
+        np.exp(error, out=error)
+        error /= error.sum(1, keepdims=True)
         error[np.arange(len(classes)), classes] -= 1
-        flat = buckets.ravel()
-        order = np.argsort(flat, kind="stable")
-        sorted_buckets = flat[order]
-        first = np.flatnonzero(np.append(True, sorted_buckets[1:] != sorted_buckets[:-1]))
-        gradient = np.add.reduceat(error[order // buckets.shape[1]], first, 0)
-        at = sorted_buckets[first]
-        squares[at] += (gradient**2).sum(1)
-        own[at] -= RATE * gradient / np.sqrt(squares[at])[:, None]
+        place[buckets] = 1
+        at = np.flatnonzero(place)
+        place[at] = np.arange(0, len(at) * CLASSES, CLASSES)
+        cells = [(place[buckets[:, f], None] + columns).ravel() for f in range(buckets.shape[1])]
+        place[at] = 0
+        flat = error.astype(np.float64).ravel()
+        gradient = sum(np.bincount(c, flat, len(at) * CLASSES) for c in cells).astype(np.float32).reshape(-1, CLASSES)
+        squares[at] += np.einsum("ij,ij->i", gradient, gradient)
+        own[at] -= gradient * (RATE / np.sqrt(squares[at]))[:, None]
     touched = np.flatnonzero(squares > 1e-2)
     return touched, own[touched] - weights[touched]
 
@@ -198,33 +215,32 @@ def score_texts(docs: DataFrame, counts: DataFrame, model: Model) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m, head, logs = shared.value
-        place, codes = {w: i for i, w in enumerate(head)}, _Codes()
-        logs = np.append(logs, 0.0)
+        codes, logs = _Codes(head), np.append(0.0, logs)
         within = np.log10(m.tokens + m.distinct + 1)
         for b in batches:
-            sizes, known, sums, rare = [], [], [], []
+            sizes = np.zeros(b.num_rows, np.int64)
+            known, sums, context = np.zeros_like(sizes), np.zeros(b.num_rows), np.zeros(b.num_rows)
+            rare, times, ends = [], [], [0]
 
             def read() -> Iterator[list[bytes]]:
-                for text in b.column(1):
+                for k, text in enumerate(b.column(1)):
                     own = words(text.as_py())
-                    at = np.fromiter((place.get(w, -1) for w in own), np.int64, len(own))
-                    missing = Counter(own[i] for i in np.flatnonzero(at < 0).tolist())
-                    sizes.append(len(own))
-                    known.append(int((at >= 0).sum()))
-                    sums.append(float(logs[at].sum()))
-                    rare.append([{"word": w, "n": n} for w, n in missing.items()])
+                    sizes[k] = len(own)
+                    found = Counter(w for w in own if w not in codes.head)
+                    rare.extend(found)
+                    times.extend(found.values())
+                    ends.append(len(rare))
                     yield own
 
-            context = np.zeros(b.num_rows)
-            for buckets, classes, owner in _steps(read(), codes, 4 * STEP_TOKENS):
-                logp = _log_classes(m.weights, m.bias, buckets)[np.arange(len(classes)), classes] / np.log(10)
-                context += np.bincount(owner, logp - within[classes], b.num_rows)
-            yield pa.RecordBatch.from_arrays(
-                [b.column(0), *(pa.array(x, t) for x, t in zip((sizes, known, sums, context, rare), types))],
-                ["doc_id", "n_tokens", "known", "logs", "context", "rare"],
-            )
+            for buckets, found, owner in _steps(read(), codes, 2 * STEP_TOKENS):
+                classes, place = found & (CLASSES - 1), found >> HEAD_SHIFT
+                context += np.bincount(owner, class_logs(m.weights, m.bias, buckets, classes) / np.log(10) - within[classes], b.num_rows)
+                sums += np.bincount(owner, logs[place], b.num_rows)
+                known += np.bincount(owner, place > 0, b.num_rows).astype(np.int64)
+            pairs = pa.StructArray.from_arrays([pa.array(rare, pa.binary()), pa.array(times, pa.int64())], ["word", "n"])
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pairs)
+            yield pa.RecordBatch.from_arrays([b.column(0), *map(pa.array, (sizes, known, sums, context)), lists], ["doc_id", "n_tokens", "known", "logs", "context", "rare"])
 
-    types = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.struct([("word", pa.binary()), ("n", pa.int64())]))]
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
     read = rows.mapInArrow(score, "doc_id long, n_tokens long, known long, logs double, context double, rare array<struct<word: binary, n: long>>")
     read = stored(read.withColumn("row", F.monotonically_increasing_id()), "text-scores")
