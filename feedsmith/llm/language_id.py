@@ -25,7 +25,7 @@ SAMPLE_CHARS = 40_000
 #: Characters after which a phrase is cut, so that long texts are parsed side by side.
 BLOCK = 512
 #: Characters parsed together.
-CHUNK = 4_000_000
+CHUNK = 500_000
 SPACE, OTHER, PAD = 0, 1, 2
 
 
