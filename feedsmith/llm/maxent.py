@@ -202,6 +202,18 @@ def fit(docs: DataFrame, counts: DataFrame, rounds: int = ROUNDS) -> Model:
     return model
 
 
+def _least_count(counts: DataFrame, words: int) -> int:
+    """A count that at most ``words`` words reach, from a histogram with steps of a sixteenth of an octave."""
+    step = F.floor(16 * F.log2("n")).cast("int").alias("step")
+    total, least = 0, None
+    for r in sorted(counts.groupBy(step).agg(F.count("n").alias("words"), F.min("n").alias("least")).collect(), reverse=True):
+        total += r.words
+        if total > words:
+            break
+        least = r.least
+    return least or 1 << 62
+
+
 def score_texts(docs: DataFrame, counts: DataFrame, model: Model) -> DataFrame:
     """Log10 probability of every text, one row per row of ``docs``.
 
@@ -210,7 +222,7 @@ def score_texts(docs: DataFrame, counts: DataFrame, model: Model) -> DataFrame:
     words, at most ``HEAD_WORDS``, are sent to all tasks; the counts of the others are joined.
     """
     n_words, n_distinct = int(model.tokens.sum()), int(model.distinct.sum())
-    top = counts.orderBy(F.desc("n"), "word").limit(HEAD_WORDS).select("word", "n").toArrow()
+    top = counts.where(F.col("n") >= _least_count(counts, HEAD_WORDS)).select("word", "n").toArrow()
     shared = docs.sparkSession.sparkContext.broadcast((model, top.column(0).to_pylist(), np.log10(top.column(1).to_numpy() + 1.0)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

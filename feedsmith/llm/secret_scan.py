@@ -100,8 +100,11 @@ def scan_unseen(docs: DataFrame, ledger: DataFrame | None = None, rules: tuple[R
 
 
 def findings(docs: DataFrame, ledger: DataFrame, rule_version: str = RULE_VERSION, text_col: str = "text") -> DataFrame:
-    """``docs`` with ``blob`` and ``spans`` of their contents; input columns of these names are replaced."""
-    found = ledger.where(F.col("rule_version") == rule_version).select("blob", "spans").dropDuplicates(["blob"])
+    """``docs`` with ``blob`` and ``spans`` of their contents; input columns of these names are replaced.
+
+    The ledger has one row per content and rule version, as ``scan_unseen`` makes them.
+    """
+    found = ledger.where(F.col("rule_version") == rule_version).select("blob", "spans")
     return docs.drop("blob", "spans").withColumn("blob", content_id(F.col(text_col))).join(found, "blob")
 
 
