@@ -8,10 +8,11 @@ Within a class, words have their smoothed corpus frequencies.
 
 from __future__ import annotations
 
-import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import filterfalse
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +34,8 @@ STEP_TOKENS = 4096
 #: The most frequent words are looked up in the task; the counts of all others are joined.
 HEAD_WORDS = 200_000
 END = b"\n"
-COUNTED_WORDS = 500_000
+#: Distinct words that a task counts, or keeps the codes of, before it hands them on or starts anew.
+COUNTED_WORDS = CODED_WORDS = 500_000
 HEAD_SHIFT = 32 + CLASS_BITS
 #: Code that stands twice before every text.
 START = np.int64(1 << 60)
@@ -59,14 +61,12 @@ class _Codes(dict):
         self.head = {w: i << HEAD_SHIFT for i, w in enumerate(head, 1)}
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 500_000:
-            self.clear()
-        self[word] = code = self.head.get(word, 0) | zlib.crc32(word) << CLASS_BITS | zlib.crc32(word[-3:]) % CLASSES
+        self[word] = code = self.head.get(word, 0) | crc32(word) << CLASS_BITS | crc32(word[-3:]) % CLASSES
         return code
 
 
 def word_class(word: bytes) -> int:
-    return zlib.crc32(word[-3:]) % CLASSES
+    return crc32(word[-3:]) % CLASSES
 
 
 def _contexts(codes: np.ndarray) -> np.ndarray:
@@ -96,6 +96,8 @@ def _steps(texts: Iterator[list[bytes]], codes: _Codes, size: int) -> Iterator[t
         if count >= size:
             yield from cut(held, first)
             first, held, count = first + len(held), [], 0
+            if len(codes) > CODED_WORDS:
+                codes.clear()
     if held:
         yield from cut(held, first)
 
@@ -238,7 +240,7 @@ def score_texts(docs: DataFrame, counts: DataFrame, model: Model) -> DataFrame:
                 for k, text in enumerate(b.column(1)):
                     own = words(text.as_py())
                     sizes[k] = len(own)
-                    found = Counter(w for w in own if w not in codes.head)
+                    found = Counter(filterfalse(codes.head.__contains__, own))
                     rare.extend(found)
                     times.extend(found.values())
                     ends.append(len(rare))
