@@ -11,10 +11,12 @@ from __future__ import annotations
 
 import json
 import sys
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -235,3 +237,18 @@ def schema_drift(body: Column | str, feed: Column | str) -> Column:
 def json_path_types(body: Column | str) -> Column:
     """Array of ``(path, value=json type)`` of every value in a JSON object text."""
     return _path_types(F.col(body) if isinstance(body, str) else body)
+
+
+@contextmanager
+def duplicate_keys_allowed(spark: SparkSession) -> Iterator[None]:
+    """Variants parsed by DataFrames that are built inside accept objects with a repeated key; the last value holds.
+
+    Without it, such an object parses to null.  The session's own setting is restored afterwards.
+    """
+    name = "spark.sql.variant.allowDuplicateKeys"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(name) if before is None else spark.conf.set(name, before)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedsmith.functions.json import json_object_check
+from feedsmith.functions.json import duplicate_keys_allowed, json_object_check
 
 _INTEGER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\(\d+,0\))$"
 _NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))$"
@@ -58,16 +58,18 @@ def parse_bodies(responses: DataFrame) -> DataFrame:
     Variant elements of the list field when that field is an array, else null.
     """
     checked = responses.withColumn("body_reason", json_object_check("body")["reason"])
-    doc = F.when(F.col("body_reason").isNull(), F.try_parse_json("body"))
     records = F.expr("try_variant_get(doc, concat('$.', list_field), 'array<variant>')")
-    return checked.withColumn("doc", doc).withColumn("records", records)
+    with duplicate_keys_allowed(responses.sparkSession):
+        parsed = checked.withColumn("doc", F.when(F.col("body_reason").isNull(), F.try_parse_json("body")))
+    return parsed.withColumn("records", records)
 
 
 def first_record_keys(body: str = "body", list_field: str = "list_field") -> Column:
-    """Keys of the first list element in document order; duplicates keep their first place."""
+    """Keys of the first list element, if it is an object, in document order; duplicates keep their first place."""
     first = F.expr(f"get_json_object({body}, concat('$.', {list_field}, '[0]'))")
     keys = F.json_object_keys(first)
-    return F.coalesce(F.array_distinct(keys), F.array().cast("array<string>"))
+    is_object = F.schema_of_variant(F.get("records", 0)).startswith("OBJECT")
+    return F.coalesce(F.when(is_object, F.array_distinct(keys)), F.array().cast("array<string>"))
 
 
 def declared_total(doc: str = "doc") -> Column:

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedsmith import session
 from feedsmith.functions import columns as C
+from feedsmith.operators.components import connected_components
 from feedsmith.operators.keys import drop_missing_keys, rename_key
 from feedsmith.operators.standardize import standardize
 from feedsmith.plans.listings import review_elements
@@ -53,24 +53,17 @@ def approx_review_score_quantiles(spark: SparkSession, data_dir: str) -> DataFra
     return review_score_quantiles(tables.reviews(spark, data_dir))
 
 
-def hot_review_keys(reviews: DataFrame, threshold: float = 0.01) -> DataFrame:
+def hot_review_keys(reviews: DataFrame, threshold: float = 0.01, tracked: int = 100_000) -> DataFrame:
     """Keys holding at least ``threshold`` of all keyed review records.
 
-    One scan with partial per-key counts: a key that holds a third of all
-    rows is folded inside each task before the shuffle.  The total is a
-    scalar over the per-key counts, so the reported share is exact, which
-    meets any looser error bound.
+    One pass with a frequent-items sketch: each task tracks at most ``tracked`` keys, whatever the number
+    of keys, and a count is off by at most about 1.4 / ``tracked`` of all records.
     """
-    counts = drop_missing_keys(rename_key(reviews)).groupBy(JOIN_KEY).agg(F.count(F.lit(1)).alias("n"))
-    return reviews.sparkSession.sql(
-        """
-        SELECT source_id, n / (SELECT CAST(sum(n) AS DOUBLE) FROM {c}) AS est_share
-        FROM {c}
-        WHERE n >= {th} * (SELECT CAST(sum(n) AS DOUBLE) FROM {c})
-        """,
-        c=counts,
-        th=float(threshold),
-    )
+    keyed = drop_missing_keys(rename_key(reviews))
+    top = F.expr(f"approx_top_k({JOIN_KEY}, {int(1 / threshold) + 1}, {tracked})")
+    found = keyed.agg(top.alias("top"), F.count(F.lit(1)).cast("double").alias("n")).select("n", F.inline("top"))
+    share = F.col("count") / F.col("n")
+    return found.where(share >= threshold).select(F.col("item").alias(JOIN_KEY), share.alias("est_share"))
 
 
 def approx_hot_review_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,38 +73,6 @@ def approx_hot_review_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 # Duplicate-listing clusters ------------------------------------------------------------
 
 
-def connected_components(membership: DataFrame, max_iterations: int = 100) -> DataFrame:
-    """Connected components of nodes linked through shared groups.
-
-    ``membership`` has columns ``node`` and ``grp``; two nodes are linked when
-    they share a group.  Each node starts with its own label; every round a
-    group takes the least label of its members and each node the least label
-    of its groups.  No pair of nodes is ever materialized, so a group of a
-    million members costs a million rows, not a trillion.  Labels are
-    checkpointed each round, which cuts the lineage and survives executor
-    loss.  Returns ``(node, label)`` with label the least node of the component.
-    """
-    spark = membership.sparkSession
-    session.checkpoint_root(spark)
-    membership = membership.select("node", "grp").distinct().checkpoint()
-    labels = membership.select("node").distinct().select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(max_iterations):
-        group_label = membership.join(labels, "node").groupBy("grp").agg(F.min("label").alias("glabel"))
-        best = membership.join(group_label, "grp").groupBy("node").agg(F.min("glabel").alias("best"))
-        updated = (
-            labels.join(best, "node", "left")
-            .select("node", F.least(F.col("label"), F.coalesce(F.col("best"), F.col("label"))).alias("label"))
-            .checkpoint()
-        )
-        changed = (
-            updated.alias("u").join(labels.alias("o"), "node").where(F.col("u.label") != F.col("o.label")).limit(1).count()
-        )
-        labels = updated
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"labels did not settle in {max_iterations} rounds")
-
-
 def cluster_listings(standardized: DataFrame) -> DataFrame:
     """Cluster listing keys that share a non-empty slug and country code."""
     linked = standardized.where(
@@ -120,7 +81,9 @@ def cluster_listings(standardized: DataFrame) -> DataFrame:
         & F.col("country_code").isNotNull()
         & (F.col("country_code") != "")
     ).select(F.col("feed_provider_id").alias("node"), F.struct("property_slug", "country_code").alias("grp"))
-    labels = connected_components(linked)
+    # A group is linked as a star around its least member, so no pairs are made.
+    centre = linked.groupBy("grp").agg(F.min("node").alias("centre"))
+    labels = connected_components(linked.join(centre, "grp"), "node", "centre").withColumnRenamed("component", "label")
     nodes = standardized.select(F.col("feed_provider_id").alias("node")).distinct()
     assigned = nodes.join(labels, "node", "left").select(
         "node", F.coalesce(F.col("label"), F.col("node")).alias("cluster_id")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedsmith.functions.json import json_path_types, schema_drift
+from feedsmith.functions.json import duplicate_keys_allowed, json_path_types, schema_drift
 from feedsmith.operators.payloads import number_value, string_value
 from feedsmith.operators.standardize import standardize
 from feedsmith.sources import feeds, tables
@@ -43,8 +43,9 @@ DECLARED_PATH_TYPES = {
 
 def standardize_lines(lines: DataFrame, fail_fast: bool = False, **options) -> DataFrame:
     """Raw lines of both feeds -> the ten-column table, sorted by id."""
-    checked = feeds.check_lines(lines, fail_fast=fail_fast)
-    return standardize(feeds.property_records(checked), feeds.review_records(checked), **options)
+    # Each feed is filtered before the check, so that no line is checked twice.
+    listings, reviews = (feeds.check_lines(lines.where(F.col("feed") == feed), fail_fast) for feed in ("property", "review"))
+    return standardize(feeds.property_records(listings), feeds.review_records(reviews), **options)
 
 
 def standardize_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,9 +115,9 @@ def conform_property_lines(lines: DataFrame) -> DataFrame:
     when the JSON value is a string, numbers when it is a number or a quoted
     decimal.  Paths missing from a line, or from all lines, are typed nulls.
     """
-    readable = feeds.check_lines(lines).where((F.col("feed") == "property") & F.col("reason").isNull())
-    v = F.try_parse_json("body")
-    parsed = readable.select("line_id", F.col("id_text").alias("source_id"), v.alias("v"))
+    readable = feeds.check_lines(lines.where(F.col("feed") == "property")).where(F.col("reason").isNull())
+    with duplicate_keys_allowed(lines.sparkSession):
+        parsed = readable.select("line_id", F.col("id_text").alias("source_id"), F.try_parse_json("body").alias("v"))
 
     def at(path: str):
         return F.try_variant_get(F.col("v"), path, "variant")

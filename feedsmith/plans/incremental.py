@@ -8,8 +8,7 @@ with the same content instead of appending it twice.
 
 from __future__ import annotations
 
-import os
-
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +20,8 @@ from feedsmith.operators.standardize import left_enrich, project_contract, sort_
 from feedsmith.schemas import JOIN_KEY, PROPERTY_SCHEMA
 from feedsmith.sources import tables
 
+FOLDED = "delivery_date date, upto long"
+
 # Listing record columns kept in merged state (the feed schema with the key renamed).
 RECORD_COLUMNS = [JOIN_KEY if f.name == "id" else f.name for f in PROPERTY_SCHEMA.fields]
 
@@ -45,59 +46,45 @@ def _version_order() -> F.Column:
     return F.struct(F.col("received_at"), F.xxhash64(*[F.col(f"`{c}`") for c in RECORD_COLUMNS]))
 
 
-def latest_versions(records: DataFrame) -> DataFrame:
-    """One record per key: the one with the greatest delivery time."""
-    latest = records.groupBy(JOIN_KEY).agg(
-        F.max_by(F.struct(*[F.col(f"`{c}`") for c in RECORD_COLUMNS]), _version_order()).alias("r")
-    )
-    return latest.select("r.*")
-
-
 def merge_listing_delivery(delivery: DataFrame, target_path: str, buckets: int = 64) -> None:
     """Merge one delivery of listing records into the keyed target.
 
-    The target is bucketed by a hash of the key into ``bucket=`` folders.  A
-    merge rewrites only the buckets the delivery touches: their current rows
-    and the delivery's rows are shuffled once by bucket, reduced to the
-    latest version per key inside each bucket, staged, and then swapped in
-    with a dynamic partition overwrite (a table cannot be overwritten while
-    the same job reads it).  Each bucket is written by one task, so a bucket
-    holds one file.  Merging the same delivery again, or deliveries in
+    The target is bucketed by a hash of the key into ``buckets=N/bucket=B`` folders.  The
+    number of buckets is set by the first merge; later merges use the stored one.  A
+    merge reads and rewrites only the buckets that the delivery touches: their rows and the delivery's
+    are reduced to the latest version per key, staged, and then swapped in with a dynamic partition
+    overwrite (a table cannot be overwritten while the same job reads it).  A large
+    bucket is written by several tasks.  Merging the same delivery again, or deliveries in
     another order, gives the same target.
     """
     spark = delivery.sparkSession
+    current = spark.read.parquet(target_path) if _exists(spark, target_path) else None
+    if current is not None:
+        stored = current.select("buckets").first()
+        buckets = stored[0] if stored else buckets
     bucket = F.pmod(F.xxhash64(JOIN_KEY), F.lit(buckets)).cast("int")
-    keyed = drop_missing_keys(rename_key(delivery)).select(*RECORD_COLUMNS).withColumn("bucket", bucket)
-    exists = _exists(spark, target_path)
-    if exists:
-        current = spark.read.parquet(target_path)
-        touched = keyed.select("bucket").distinct()
-        current = current.join(touched, "bucket", "left_semi").select(*RECORD_COLUMNS, "bucket")
-        merged_input = current.unionByName(keyed)
-    else:
-        merged_input = keyed
-    merged = _latest_in_buckets(merged_input, buckets)
-    if not exists:
-        merged.write.mode("overwrite").partitionBy("bucket").parquet(target_path)
+    keyed = drop_missing_keys(rename_key(delivery)).select(*RECORD_COLUMNS)
+    keyed = keyed.withColumn("buckets", F.lit(buckets)).withColumn("bucket", bucket)
+    parts = ["buckets", "bucket"]
+    if current is None:
+        _latest_in_buckets(keyed).write.mode("overwrite").partitionBy(*parts).parquet(target_path)
+        return
+    touched = [r[0] for r in keyed.select("bucket").distinct().collect()]
+    if not touched:
         return
+    kept = current.where(F.col("bucket").isin(touched)).select(*RECORD_COLUMNS, *parts)
     staging = session.work_path(spark, "merge-staging")
-    merged.write.mode("overwrite").partitionBy("bucket").parquet(staging)
-    (
-        spark.read.parquet(staging)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(target_path)
-    )
+    _latest_in_buckets(kept.unionByName(keyed)).write.partitionBy(*parts).parquet(staging)
+    staged = spark.read.parquet(staging).hint("rebalance", *parts)
+    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(target_path)
 
 
-def _latest_in_buckets(records: DataFrame, buckets: int) -> DataFrame:
-    """Latest version per key; the grouping reuses the shuffle by bucket."""
-    by_bucket = records.repartition(buckets, "bucket")
-    latest = by_bucket.groupBy("bucket", JOIN_KEY).agg(
+def _latest_in_buckets(records: DataFrame) -> DataFrame:
+    """Latest version per key, dealt out by bucket."""
+    latest = records.groupBy("buckets", "bucket", JOIN_KEY).agg(
         F.max_by(F.struct(*[F.col(f"`{c}`") for c in RECORD_COLUMNS]), _version_order()).alias("r")
     )
-    return latest.select("r.*", "bucket")
+    return latest.select("r.*", "buckets", "bucket").hint("rebalance", "buckets", "bucket")
 
 
 def read_merged_listings(spark: SparkSession, target_path: str, reviews: DataFrame) -> DataFrame:
@@ -108,52 +95,63 @@ def read_merged_listings(spark: SparkSession, target_path: str, reviews: DataFra
 
 
 def upsert_latest_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the deliveries before the last day, then those of the last day, into a new target."""
     target = session.work_path(spark, "upsert_latest_listings") + "/target"
-    merge_listing_delivery(tables.listings(spark, data_dir), target)
+    listings = tables.listings(spark, data_dir)
+    for delivery in _before_and_on_last_day(listings):
+        merge_listing_delivery(delivery, target)
     return read_merged_listings(spark, target, tables.reviews(spark, data_dir))
 
 
+def _before_and_on_last_day(feed: DataFrame) -> list[DataFrame]:
+    """A feed as two deliveries; the first holds all rows if there is only one day."""
+    newest = feed.agg(F.date_trunc("day", F.max("received_at"))).first()[0]
+    if newest is None:
+        return [feed]
+    return [feed.where(F.col("received_at") < F.lit(newest)), feed.where(F.col("received_at") >= F.lit(newest))]
+
+
 # Folding review deliveries per date ------------------------------------------------------------
 
 
 def fold_review_deliveries(reviews: DataFrame, state_path: str) -> list:
-    """Fold the deliveries of dates not folded yet into per-date key totals.
+    """Fold the deliveries not folded yet into per-date key totals, and return their dates.
 
-    State: ``totals/delivery_date=D`` holds per-key totals of the deliveries
-    of date D, written with a dynamic partition overwrite, and ``folded``
-    lists the dates already folded.  Dates already listed are skipped, so
-    old deliveries are never read again and a rerun changes nothing.
-    Returns the dates folded by this call.
+    ``folded`` lists, per delivery date, up to which ``received_at`` its rows are folded.  A call folds
+    the rows after that, so a date may arrive in several calls, and rows passed again change
+    nothing.  Each call writes its totals to their own ``delivery_date=D/upto=T`` folders.  Totals count
+    only once ``folded`` lists them, so a run that fails in between leaves nothing behind that counts.  Deliveries
+    arrive in the order of ``received_at``.
     """
     spark = reviews.sparkSession
     dated = drop_missing_keys(rename_key(reviews)).withColumn("delivery_date", C.utc_day("received_at"))
     folded_path = f"{state_path}/folded"
     if _exists(spark, folded_path):
-        done = spark.read.parquet(folded_path)
-        dated = dated.join(done, "delivery_date", "left_anti")
+        done = spark.read.schema(FOLDED).parquet(folded_path).groupBy("delivery_date").agg(F.max("upto").alias("done"))
+        dated = dated.join(done, "delivery_date", "left")
+        dated = dated.where(F.col("done").isNull() | (F.unix_micros("received_at") > F.col("done"))).drop("done")
+    new = dated.groupBy("delivery_date").agg(F.max(F.unix_micros("received_at")).alias("upto")).collect()
+    if not new:
+        return []
+    upto = spark.createDataFrame(new, FOLDED)
     totals = review_totals(dated.withColumn("_k", F.struct("delivery_date", JOIN_KEY)), key="_k").select(
         "_k.delivery_date", F.col(f"_k.{JOIN_KEY}").alias(JOIN_KEY), "records", "scored", "score_sum"
     )
-    totals = totals.persist()
-    try:
-        new_dates = [r[0] for r in totals.select("delivery_date").distinct().collect()]
-        if not new_dates:
-            return []
-        (
-            totals.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("delivery_date")
-            .parquet(f"{state_path}/totals")
-        )
-        spark.createDataFrame([(d,) for d in new_dates], "delivery_date date").write.mode("append").parquet(folded_path)
-    finally:
-        totals.unpersist()
-    return new_dates
+    (
+        totals.join(upto, "delivery_date").hint("rebalance", "delivery_date")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("delivery_date", "upto")
+        .parquet(f"{state_path}/totals")
+    )
+    upto.coalesce(1).write.mode("append").parquet(folded_path)
+    return [r.delivery_date for r in new]
 
 
 def review_score_state(spark: SparkSession, state_path: str) -> DataFrame:
-    """Running per-key totals over every folded date."""
-    totals = spark.read.parquet(f"{state_path}/totals")
+    """Running per-key totals over everything folded."""
+    folded = spark.read.schema(FOLDED).parquet(f"{state_path}/folded")
+    totals = spark.read.parquet(f"{state_path}/totals").join(folded, ["delivery_date", "upto"], "left_semi")
     agg = totals.groupBy(JOIN_KEY).agg(
         F.sum("records").alias("records"), F.sum("scored").alias("scored"), F.sum("score_sum").alias("score_sum")
     )
@@ -168,7 +166,8 @@ def review_score_state(spark: SparkSession, state_path: str) -> DataFrame:
 
 def incremental_review_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     state = session.work_path(spark, "incremental_review_scores")
-    fold_review_deliveries(tables.reviews(spark, data_dir), state)
+    for delivery in _before_and_on_last_day(tables.reviews(spark, data_dir)):
+        fold_review_deliveries(delivery, state)
     return review_score_state(spark, state)
 
 
@@ -180,7 +179,6 @@ def run_resumable(
     listing_source: str,
     reviews: DataFrame,
     root: str,
-    file_glob: str = "*",
     files_per_batch: int | None = None,
     stop_after_batches: int | None = None,
 ) -> DataFrame | None:
@@ -195,19 +193,19 @@ def run_resumable(
     an interruption would; calling again resumes after the last committed
     batch.  Returns the published table when the run completed.
     """
-    reader = spark.readStream.schema(PROPERTY_SCHEMA).option("pathGlobFilter", file_glob)
+    if not _exists(spark, listing_source):
+        raise FileNotFoundError(listing_source)
+    reader = spark.readStream.schema(PROPERTY_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
-    stream = drop_missing_keys(rename_key(reader.parquet(listing_source))).select(*RECORD_COLUMNS)
+    stream = drop_missing_keys(rename_key(reader.parquet(tables.stream_pattern(listing_source)))).select(*RECORD_COLUMNS)
     records_path = f"{root}/records"
-    state = {"batches": 0}
-
-    class Stop(Exception):
-        pass
+    state = {"batches": 0, "stopped": False}
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         if stop_after_batches is not None and state["batches"] >= stop_after_batches:
-            raise Stop()
+            state["stopped"] = True
+            raise InterruptedError("planned stop")
         batch.write.mode("overwrite").parquet(f"{records_path}/batch={batch_id}")
         state["batches"] += 1
 
@@ -219,8 +217,8 @@ def run_resumable(
     )
     try:
         query.awaitTermination()
-    except Exception:
-        if stop_after_batches is None:
+    except StreamingQueryException:
+        if not state["stopped"]:
             raise
         return None
     if _exists(spark, records_path):
@@ -233,10 +231,4 @@ def run_resumable(
 
 def resume_standardize_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     root = session.work_path(spark, "resume_standardize_after_stop")
-    return run_resumable(
-        spark,
-        data_dir,
-        tables.reviews(spark, data_dir),
-        root,
-        file_glob=os.path.basename(tables.table_path(data_dir, "listings")),
-    )
+    return run_resumable(spark, tables.table_path(data_dir, "listings"), tables.reviews(spark, data_dir), root)

@@ -30,6 +30,9 @@ class FetchError(RuntimeError):
     """A page could not be fetched as JSON."""
 
 
+FETCHED_ROWS = 64
+
+
 def fetch_json_text(url: str, timeout: float = DEFAULT_TIMEOUT_S) -> tuple[str, str | None]:
     """GET ``url`` and return ``(body, content_type)``; the body must be JSON."""
     request = urllib.request.Request(url, method="GET", headers={"Accept": "application/json"})
@@ -59,8 +62,12 @@ def fetch_pages(
     address_col: str = "address",
     timeout: float = DEFAULT_TIMEOUT_S,
     threads_per_task: int = 8,
+    tasks: int = 32,
 ) -> DataFrame:
-    """Add ``body`` and ``content_type`` to each request row by fetching its address."""
+    """Add ``body`` and ``content_type`` to each request row by fetching its address.
+
+    The addresses are dealt over ``tasks`` tasks, and a task holds ``FETCHED_ROWS`` bodies at a time.
+    """
     out_schema = T.StructType(
         list(requests.schema.fields)
         + [T.StructField("body", T.StringType()), T.StructField("content_type", T.StringType())]
@@ -68,12 +75,11 @@ def fetch_pages(
 
     def fetch_batches(batches):
         with ThreadPoolExecutor(max_workers=threads_per_task) as pool:
-            for pdf in batches:
+            for pdf in (b.iloc[i : i + FETCHED_ROWS].copy() for b in batches for i in range(0, len(b), FETCHED_ROWS)):
                 results = list(pool.map(lambda u: fetch_json_text(u, timeout), pdf[address_col].tolist()))
-                pdf = pdf.copy()
                 pdf["body"] = [r[0] for r in results]
                 pdf["content_type"] = [r[1] for r in results]
                 yield pdf
 
-    return requests.mapInPandas(fetch_batches, out_schema)
+    return requests.repartition(tasks, address_col).mapInPandas(fetch_batches, out_schema)
 

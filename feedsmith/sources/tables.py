@@ -88,3 +88,11 @@ def api_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "endpoints")
+
+
+def stream_pattern(path: str) -> str:
+    """A pattern that matches just ``path``.
+
+    A file stream takes a plain path only for a folder; a pattern also works for a table stored as one file.
+    """
+    return f"{path[:-1]}[{path[-1]}]"

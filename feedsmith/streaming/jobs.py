@@ -6,8 +6,7 @@ are Parquet folders written per micro-batch with ``foreachBatch``: each batch
 replaces its own ``batch=N`` folder, so a batch replayed after a failure
 rewrites the same rows, and the checkpoint records which batches are done.
 
-Running aggregates (per-key review totals, latest listing versions, daily
-counts) are streaming aggregations in update mode: the state store holds one
+Running aggregates (per-key review totals, daily counts) are streaming aggregations in update mode: the state store holds one
 entry per key, and each batch writes only the keys it changed.  Readers take,
 per key, the row of the latest batch.  Review totals have no watermark on
 purpose: a review record arriving late still counts for its key or day.
@@ -15,8 +14,6 @@ purpose: a review record arriving late still counts for its key or day.
 
 from __future__ import annotations
 
-import os
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,22 +25,19 @@ from feedsmith.operators import payloads as P
 from feedsmith.operators.keys import drop_missing_keys, rename_key
 from feedsmith.operators.reviews import review_totals, score_from_totals
 from feedsmith.operators.standardize import left_enrich, project_contract, sort_by_id
-from feedsmith.plans.incremental import RECORD_COLUMNS, _exists, _version_order
+from feedsmith.plans.incremental import RECORD_COLUMNS, _exists, merge_listing_delivery
 from feedsmith.schemas import JOIN_KEY, PROPERTY_SCHEMA, REVIEW_SCHEMA
 from feedsmith.sources import feeds, tables
 
 
-def file_stream(
-    spark: SparkSession,
-    folder: str,
-    schema: T.StructType,
-    file_glob: str = "*",
-    files_per_batch: int | None = None,
-) -> DataFrame:
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+def file_stream(spark: SparkSession, source: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
+    """Stream the Parquet files of ``source``: one file, or a folder of part files that may still grow."""
+    if not _exists(spark, source):
+        raise FileNotFoundError(source)
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
-    return reader.parquet(folder)
+    return reader.parquet(tables.stream_pattern(source))
 
 
 def _batch_writer(path: str):
@@ -98,9 +92,9 @@ def review_totals_stream(reviews: DataFrame) -> DataFrame:
 
 
 def maintain_review_scores(
-    spark: SparkSession, review_folder: str, root: str, file_glob: str = "*", files_per_batch: int | None = None
+    spark: SparkSession, review_folder: str, root: str, files_per_batch: int | None = None
 ) -> None:
-    stream = file_stream(spark, review_folder, REVIEW_SCHEMA, file_glob, files_per_batch)
+    stream = file_stream(spark, review_folder, REVIEW_SCHEMA, files_per_batch)
     run_to_end(review_totals_stream(stream), f"{root}/totals", f"{root}/checkpoints/totals", "update")
 
 
@@ -111,14 +105,10 @@ def current_review_scores(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_review_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     root = session.work_path(spark, "stream_review_scores")
-    maintain_review_scores(spark, data_dir, root, _glob(data_dir, "reviews"))
+    maintain_review_scores(spark, tables.table_path(data_dir, "reviews"), root)
     return current_review_scores(spark, root)
 
 
-def _glob(data_dir: str, table: str) -> str:
-    return os.path.basename(tables.table_path(data_dir, table))
-
-
 # Standardized listings ----------------------------------------------------------------------------
 
 RECORD_SCHEMA = T.StructType(
@@ -127,9 +117,9 @@ RECORD_SCHEMA = T.StructType(
 
 
 def append_listing_records(
-    spark: SparkSession, listing_folder: str, root: str, file_glob: str = "*", files_per_batch: int | None = None
+    spark: SparkSession, listing_folder: str, root: str, files_per_batch: int | None = None
 ) -> None:
-    stream = file_stream(spark, listing_folder, PROPERTY_SCHEMA, file_glob, files_per_batch)
+    stream = file_stream(spark, listing_folder, PROPERTY_SCHEMA, files_per_batch)
     keyed = drop_missing_keys(rename_key(stream)).select(*RECORD_COLUMNS)
     run_to_end(keyed, f"{root}/records", f"{root}/checkpoints/records")
 
@@ -142,30 +132,29 @@ def standardized_view(spark: SparkSession, records: DataFrame, root: str) -> Dat
 def stream_standardize_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listing records appended as they arrive, scores kept current per key."""
     root = session.work_path(spark, "stream_standardize_listings")
-    append_listing_records(spark, data_dir, root, _glob(data_dir, "listings"))
-    maintain_review_scores(spark, data_dir, root, _glob(data_dir, "reviews"))
+    append_listing_records(spark, tables.table_path(data_dir, "listings"), root)
+    maintain_review_scores(spark, tables.table_path(data_dir, "reviews"), root)
     records = read_batches(spark, f"{root}/records", RECORD_SCHEMA).select(*RECORD_COLUMNS)
     return standardized_view(spark, records, root)
 
 
-def upsert_listing_stream(
-    spark: SparkSession, listing_folder: str, root: str, file_glob: str = "*", files_per_batch: int | None = None
-) -> None:
-    """Keep the latest version per listing key as records arrive."""
-    stream = file_stream(spark, listing_folder, PROPERTY_SCHEMA, file_glob, files_per_batch)
-    keyed = drop_missing_keys(rename_key(stream)).select(*RECORD_COLUMNS)
-    latest = keyed.groupBy(JOIN_KEY).agg(
-        F.max_by(F.struct(*[F.col(f"`{c}`") for c in RECORD_COLUMNS]), _version_order()).alias("r")
+def upsert_listing_stream(spark: SparkSession, listings: str, root: str, files_per_batch: int | None = None) -> None:
+    """Merge each batch of listing records into the keyed target; a replayed batch changes nothing."""
+    stream = file_stream(spark, listings, PROPERTY_SCHEMA, files_per_batch)
+    query = (
+        stream.writeStream.foreachBatch(lambda batch, _: merge_listing_delivery(batch, f"{root}/target"))
+        .option("checkpointLocation", f"{root}/checkpoints/target")
+        .trigger(availableNow=True)
+        .start()
     )
-    run_to_end(latest.select("r.*"), f"{root}/latest", f"{root}/checkpoints/latest", "update")
+    query.awaitTermination()
 
 
 def stream_upsert_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     root = session.work_path(spark, "stream_upsert_listings")
-    upsert_listing_stream(spark, data_dir, root, _glob(data_dir, "listings"))
-    maintain_review_scores(spark, data_dir, root, _glob(data_dir, "reviews"))
-    records = latest_per_key(spark, f"{root}/latest", RECORD_SCHEMA, [JOIN_KEY]).select(*RECORD_COLUMNS)
-    return standardized_view(spark, records, root)
+    upsert_listing_stream(spark, tables.table_path(data_dir, "listings"), root)
+    maintain_review_scores(spark, tables.table_path(data_dir, "reviews"), root)
+    return standardized_view(spark, spark.read.parquet(f"{root}/target").select(*RECORD_COLUMNS), root)
 
 
 # Daily review counts ----------------------------------------------------------------------------------
@@ -191,7 +180,7 @@ def daily_counts_stream(reviews: DataFrame) -> DataFrame:
 
 def stream_daily_review_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     root = session.work_path(spark, "stream_daily_review_counts")
-    stream = file_stream(spark, data_dir, REVIEW_SCHEMA, _glob(data_dir, "reviews"))
+    stream = file_stream(spark, tables.table_path(data_dir, "reviews"), REVIEW_SCHEMA)
     run_to_end(daily_counts_stream(stream), f"{root}/daily", f"{root}/checkpoints/daily", "update")
     return latest_per_key(spark, f"{root}/daily", DAILY_SCHEMA, [JOIN_KEY, "day"])
 
@@ -214,7 +203,7 @@ def profile_stream(responses: DataFrame, endpoints: DataFrame) -> DataFrame:
 
 def stream_extract_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     root = session.work_path(spark, "stream_extract_profiles")
-    responses = file_stream(spark, data_dir, tables.API_RESPONSES_SCHEMA, _glob(data_dir, "api_responses"))
+    responses = file_stream(spark, tables.table_path(data_dir, "api_responses"), tables.API_RESPONSES_SCHEMA)
     run_to_end(profile_stream(responses, tables.endpoints(spark, data_dir)), f"{root}/profiles", f"{root}/checkpoints/profiles")
     return read_batches(spark, f"{root}/profiles", PROFILE_SCHEMA).drop("batch")
 
@@ -232,10 +221,10 @@ QUARANTINE_SCHEMA = T.StructType(
 
 
 def split_lines_stream(
-    spark: SparkSession, lines_folder: str, root: str, file_glob: str = "*", files_per_batch: int | None = None
+    spark: SparkSession, lines_folder: str, root: str, files_per_batch: int | None = None
 ) -> None:
     """Set unreadable lines aside and pass readable ones on, per batch."""
-    stream = file_stream(spark, lines_folder, tables.FEED_LINES_SCHEMA, file_glob, files_per_batch)
+    stream = file_stream(spark, lines_folder, tables.FEED_LINES_SCHEMA, files_per_batch)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         checked = feeds.check_lines(batch).persist(StorageLevel.MEMORY_AND_DISK)
@@ -258,5 +247,5 @@ def split_lines_stream(
 
 def stream_quarantine_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     root = session.work_path(spark, "stream_quarantine_feed_lines")
-    split_lines_stream(spark, data_dir, root, _glob(data_dir, "feed_lines"))
+    split_lines_stream(spark, tables.table_path(data_dir, "feed_lines"), root)
     return read_batches(spark, f"{root}/quarantine", QUARANTINE_SCHEMA).drop("batch")

@@ -67,9 +67,32 @@ def test_resume_after_stop_equals_uninterrupted_run(spark, feeds, tmp_path):
     flat = str(tmp_path / "flat")
     listings.repartition(4).write.parquet(flat)
     root = str(tmp_path / "run")
-    assert inc.run_resumable(spark, flat, reviews, root, file_glob="*.parquet", files_per_batch=1, stop_after_batches=2) is None
-    done = inc.run_resumable(spark, flat, reviews, root, file_glob="*.parquet", files_per_batch=1)
-    again = inc.run_resumable(spark, flat, reviews, root, file_glob="*.parquet", files_per_batch=1)
+    assert inc.run_resumable(spark, flat, reviews, root, files_per_batch=1, stop_after_batches=2) is None
+    done = inc.run_resumable(spark, flat, reviews, root, files_per_batch=1)
+    again = inc.run_resumable(spark, flat, reviews, root, files_per_batch=1)
     expected = spark_rows(standardize(listings, reviews))
     assert same_rows(spark_rows(done), expected)
     assert same_rows(spark_rows(again), expected)
+
+
+def test_a_date_that_arrives_in_two_calls_is_folded_whole(spark, feeds, tmp_path):
+    _, reviews = feeds
+    morning = reviews.where(F.hour("received_at") < 12)
+    split, once = str(tmp_path / "split"), str(tmp_path / "once")
+    assert inc.fold_review_deliveries(morning, split)
+    assert inc.fold_review_deliveries(reviews, split)
+    inc.fold_review_deliveries(reviews, once)
+    assert same_rows(spark_rows(inc.review_score_state(spark, split)), spark_rows(inc.review_score_state(spark, once)))
+
+
+def test_a_merge_keeps_the_stored_bucket_count(spark, feeds, tmp_path):
+    listings, reviews = feeds
+    target, once = str(tmp_path / "t"), str(tmp_path / "once")
+    inc.merge_listing_delivery(listings, target, buckets=16)
+    files = lambda: {str(p) for p in (tmp_path / "t").rglob("part-*.parquet")}
+    before = files()
+    one = listings.where("id IS NOT NULL").limit(1)
+    inc.merge_listing_delivery(one, target, buckets=5)
+    assert len(before - files()) == 1  # other buckets keep their files
+    inc.merge_listing_delivery(listings, once)
+    assert same_rows(spark_rows(inc.read_merged_listings(spark, target, reviews)), spark_rows(inc.read_merged_listings(spark, once, reviews)))

@@ -6,7 +6,10 @@ import datetime as dt
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from feedsmith.operators import payloads as P
+from feedsmith.sources.rest import fetch_pages
 
 T0 = dt.datetime(2026, 2, 1, 0, 0, 0)
 
@@ -81,3 +84,22 @@ def test_latest_catalogue_prefers_later_fetch_then_response(spark):
     (row,) = P.latest_catalogue(records).collect()
     assert (row.title, row.response_id, row.seen) == ("tie-higher-response", 3, 4)
     assert row.price == 3.0
+
+
+def test_repeated_keys_and_text_elements(spark):
+    bodies = [
+        (1, '{"products": [{"id": 1, "a": 2, "id": 3}], "total": 1}'),
+        (2, '{"total": 5, "products": [{"id": 4}], "total": 6}'),
+        (3, '{"products": ["{\\"x\\": 1}", {"id": 5}]}'),
+    ]
+    responses = spark.createDataFrame([(i, 11, "u", T0, 200, b) for i, b in bodies], "response_id long, endpoint_id long, url string, fetched_at timestamp, status int, body string")
+    parsed = P.parse_bodies(P.with_list_field(responses, spark.createDataFrame([(11, "products")], "endpoint_id long, list_field string")))
+    got = {r.response_id: (r.products_rows, r.total, r.products_keys) for r in P.profile(parsed).collect()}
+    assert got == {1: (1, 1, ["id", "a"]), 2: (1, 6, ["id"]), 3: (2, None, [])}
+    assert {(r.response_id, r.id) for r in P.unnest(parsed).collect()} == {(1, 3), (2, 4), (3, None), (3, 5)}
+
+
+def test_pages_are_fetched_by_several_tasks(spark):
+    pages = spark.range(40).selectExpr("id", "concat('data:application/json,', id) AS address").coalesce(1)
+    out = fetch_pages(pages, tasks=8).select("id", "body", F.spark_partition_id().alias("task")).collect()
+    assert {(r.id, r.body) for r in out} == {(i, str(i)) for i in range(40)} and len({r.task for r in out}) > 4

@@ -26,8 +26,8 @@ def landed(spark, sf0001, tmp_path_factory):
 def test_review_scores_survive_a_restart(spark, landed, tmp_path):
     root, _, reviews = landed
     state = str(tmp_path / "scores")
-    S.maintain_review_scores(spark, f"{root}/reviews", state, "*.parquet", files_per_batch=1)
-    S.maintain_review_scores(spark, f"{root}/reviews", state, "*.parquet", files_per_batch=1)
+    S.maintain_review_scores(spark, f"{root}/reviews", state, files_per_batch=1)
+    S.maintain_review_scores(spark, f"{root}/reviews", state, files_per_batch=1)
     got = spark_rows(S.current_review_scores(spark, state))
     assert same_rows(got, spark_rows(avg_review_score(rename_key(reviews))))
 
@@ -35,8 +35,8 @@ def test_review_scores_survive_a_restart(spark, landed, tmp_path):
 def test_standardize_stream_equals_batch(spark, landed, tmp_path):
     root, listings, reviews = landed
     state = str(tmp_path / "std")
-    S.append_listing_records(spark, f"{root}/listings", state, "*.parquet", files_per_batch=1)
-    S.maintain_review_scores(spark, f"{root}/reviews", state, "*.parquet", files_per_batch=2)
+    S.append_listing_records(spark, f"{root}/listings", state, files_per_batch=1)
+    S.maintain_review_scores(spark, f"{root}/reviews", state, files_per_batch=2)
     records = S.read_batches(spark, f"{state}/records", S.RECORD_SCHEMA).select(*inc.RECORD_COLUMNS)
     got = spark_rows(S.standardized_view(spark, records, state))
     assert same_rows(got, spark_rows(standardize(listings, reviews)))
@@ -45,9 +45,9 @@ def test_standardize_stream_equals_batch(spark, landed, tmp_path):
 def test_upsert_stream_equals_batch_merge(spark, landed, tmp_path):
     root, listings, reviews = landed
     state = str(tmp_path / "up")
-    S.upsert_listing_stream(spark, f"{root}/listings", state, "*.parquet", files_per_batch=1)
-    S.maintain_review_scores(spark, f"{root}/reviews", state, "*.parquet")
-    records = S.latest_per_key(spark, f"{state}/latest", S.RECORD_SCHEMA, ["source_id"]).select(*inc.RECORD_COLUMNS)
+    S.upsert_listing_stream(spark, f"{root}/listings", state, files_per_batch=1)
+    S.maintain_review_scores(spark, f"{root}/reviews", state)
+    records = spark.read.parquet(f"{state}/target").select(*inc.RECORD_COLUMNS)
     target = str(tmp_path / "target")
     inc.merge_listing_delivery(listings, target)
     assert same_rows(
@@ -61,8 +61,29 @@ def test_quarantine_stream_passes_readable_lines(spark, sf0001, tmp_path):
     folder = str(tmp_path / "lines")
     lines.repartition(3).write.parquet(folder)
     out = str(tmp_path / "q")
-    S.split_lines_stream(spark, folder, out, "*.parquet", files_per_batch=1)
+    S.split_lines_stream(spark, folder, out, files_per_batch=1)
     quarantined = S.read_batches(spark, f"{out}/quarantine", S.QUARANTINE_SCHEMA).count()
     readable = spark.read.parquet(f"{out}/readable").count()
     assert quarantined + readable == lines.count()
     assert quarantined > 0
+
+
+STREAMS = {
+    "listings": (S.stream_standardize_listings, S.stream_upsert_listings, inc.resume_standardize_after_stop),
+    "reviews": (S.stream_review_scores, S.stream_daily_review_counts),
+    "api_responses": (S.stream_extract_profiles,),
+    "feed_lines": (S.stream_quarantine_feed_lines,),
+}
+
+
+def test_tables_stored_as_folders_give_the_same_result(spark, sf0001, tmp_path):
+    for table in tables.TABLE_SCHEMAS:
+        spark.read.parquet(tables.table_path(sf0001, table)).repartition(3).write.parquet(f"{tmp_path}/{table}.parquet")
+    for job in (job for jobs in STREAMS.values() for job in jobs):
+        one, several = spark_rows(job(spark, sf0001)), spark_rows(job(spark, str(tmp_path)))
+        assert one and same_rows(one, several), job.__name__
+
+
+def test_a_missing_source_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        S.stream_review_scores(spark, str(tmp_path))
