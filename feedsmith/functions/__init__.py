@@ -1,37 +1 @@
 """Column-level functions: naming, slugs, defaults and JSON checks."""
-
-from feedsmith.functions.columns import (
-    DEFAULT_CURRENCY,
-    DEFAULT_ID_PREFIX,
-    compose_name,
-    country_code,
-    default_currency,
-    locale_name,
-    prefixed_id,
-    property_name,
-    provider_id,
-    published,
-    slugify,
-    star_rating,
-    trim_spaces,
-    usd_price,
-    utc_day,
-)
-
-__all__ = [
-    "DEFAULT_CURRENCY",
-    "DEFAULT_ID_PREFIX",
-    "compose_name",
-    "country_code",
-    "default_currency",
-    "locale_name",
-    "prefixed_id",
-    "property_name",
-    "provider_id",
-    "published",
-    "slugify",
-    "star_rating",
-    "trim_spaces",
-    "usd_price",
-    "utc_day",
-]

@@ -91,16 +91,6 @@ def json_object_check(body: Column | str) -> Column:
     return _json_object_check_once(F.col(body) if isinstance(body, str) else body)
 
 
-def is_json_object(body: Column | str) -> Column:
-    return json_object_check(body)["reason"].isNull()
-
-
-def strip_json_ws(body: Column | str) -> Column:
-    """Body without leading and trailing JSON white space."""
-    c = F.col(body) if isinstance(body, str) else body
-    return F.regexp_replace(c, r"^[ \t\n\r]+|[ \t\n\r]+$", "")
-
-
 # Declared shapes of the raw feed lines.  Leaves name the accepted JSON types;
 # dicts are objects; a one-element list is an array of that element shape.
 _STRING = "string"

@@ -9,7 +9,7 @@ with a per-row path built from the endpoint's ``list_field``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedsmith.functions.json import duplicate_keys_allowed, json_object_check
@@ -153,3 +153,11 @@ def latest_catalogue(records: DataFrame) -> DataFrame:
         "v.response_id",
         "seen",
     )
+
+
+def price_changes(records: DataFrame) -> DataFrame:
+    """Records whose price differs from the product's record before; records without a price are passed over."""
+    priced = records.where(F.col("id").isNotNull() & F.col("price").isNotNull())
+    before = F.lag("price").over(Window.partitionBy("id").orderBy("fetched_at", "response_id", "pos"))
+    changed = priced.withColumn("old_price", before).where(F.col("old_price") != F.col("price"))
+    return changed.select("id", "response_id", "pos", "fetched_at", "old_price", F.col("price").alias("new_price"))

@@ -319,3 +319,23 @@ def first_record_key_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiled.groupBy("endpoint_id", "products_keys").agg(
         F.count(F.lit(1)).alias("responses"), F.min("fetched_at").alias("first_fetched_at")
     )
+
+
+def product_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every price change of a product over repeated fetches."""
+    return P.price_changes(P.unnest(_parsed_responses(spark, data_dir), ("fetched_at",)))
+
+
+def feed_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seconds between the newest line of every feed file and the landing of its first complete copy."""
+    return L.feed_delivery_lag(tables.feed_lines(spark, data_dir), tables.feed_files(spark, data_dir))
+
+
+def listing_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which name, country, currency, stars and price of a listing held from when to when."""
+    return L.version_history(tables.listings(spark, data_dir))
+
+
+def rolling_review_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean review score per listing over the 30 days up to each day with reviews."""
+    return L.rolling_scores(tables.reviews(spark, data_dir))

@@ -111,49 +111,3 @@ def nested(path: tuple[str, ...] | list[str], df: DataFrame | None = None) -> Co
     for part in rest:
         col = col.getField(part)
     return col
-
-
-def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Reshape ``df`` to ``schema``: same names, order and types.
-
-    Fields missing at any nesting level become typed nulls, extra fields are
-    dropped, and leaf values are cast with ``try_cast`` so that a quoted number
-    becomes a number and an unreadable one becomes null instead of failing.
-    """
-    return df.select(
-        [_conform_field(_field_or_none(df.schema, f.name), F.col(f"`{f.name}`"), f).alias(f.name) for f in schema.fields]
-    )
-
-
-def _field_or_none(schema: T.DataType, name: str) -> T.StructField | None:
-    if isinstance(schema, T.StructType):
-        for f in schema.fields:
-            if f.name == name:
-                return f
-    return None
-
-
-def _conform_field(have: T.StructField | None, col: Column, want: T.StructField) -> Column:
-    if have is None:
-        return F.lit(None).cast(want.dataType)
-    return _conform_type(have.dataType, col, want.dataType)
-
-
-def _conform_type(have: T.DataType, col: Column, want: T.DataType) -> Column:
-    if isinstance(want, T.StructType):
-        if not isinstance(have, T.StructType):
-            return F.lit(None).cast(want)
-        parts = [
-            _conform_field(_field_or_none(have, f.name), col.getField(f.name), f).alias(f.name)
-            for f in want.fields
-        ]
-        return F.when(col.isNull(), F.lit(None).cast(want)).otherwise(F.struct(*parts))
-    if isinstance(want, T.ArrayType):
-        if not isinstance(have, T.ArrayType):
-            return F.lit(None).cast(want)
-        return F.transform(col, lambda x: _conform_type(have.elementType, x, want.elementType))
-    if have == want:
-        return col
-    if isinstance(have, (T.StructType, T.ArrayType, T.MapType)):
-        return F.lit(None).cast(want)
-    return col.try_cast(want)

@@ -48,7 +48,17 @@ ENDPOINTS_SCHEMA = T.StructType(
     ]
 )
 
+FEED_FILES_SCHEMA = T.StructType(
+    [
+        T.StructField("landing_id", T.LongType()),
+        T.StructField("file_name", T.StringType()),
+        T.StructField("stored_at", T.TimestampType()),
+        T.StructField("line_count", T.IntegerType()),
+    ]
+)
+
 TABLE_SCHEMAS = {
+    "feed_files": FEED_FILES_SCHEMA,
     "listings": PROPERTY_SCHEMA,
     "reviews": REVIEW_SCHEMA,
     "feed_lines": FEED_LINES_SCHEMA,
@@ -90,6 +100,10 @@ def endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "endpoints")
 
 
+def feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "feed_files")
+
+
 def stream_pattern(path: str) -> str:
     """A pattern that matches just ``path``.
 

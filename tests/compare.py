@@ -13,7 +13,7 @@ from collections import Counter
 
 from pyspark.sql import Row
 
-TABLES = ("listings", "reviews", "feed_lines", "api_responses", "endpoints")
+TABLES = ("listings", "reviews", "feed_lines", "feed_files", "api_responses", "endpoints")
 
 
 def norm(v):

@@ -51,6 +51,8 @@ LIBRARY_QUERIES = {
     "currency_values": catalog.currency_values,
     "rating_range_violations": catalog.rating_range_violations,
     "late_reviews": catalog.late_reviews,
+    "feed_delivery_lag": catalog.feed_delivery_lag,
+    "rolling_review_scores": catalog.rolling_review_scores,
     "payload_profile": catalog.payload_profile,
     "preview_records": catalog.preview_records,
     "unnest_envelope": catalog.unnest_envelope,
