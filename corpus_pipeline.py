@@ -43,7 +43,9 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     """Replace every secret in the texts with a placeholder; all documents stay."""
     rows, text = _numbered(docs)
     found = secret_scan.findings(rows, stored(secret_scan.scan_unseen(docs), "secret-ledger"), text_col=text)
-    out = found.withColumn(text, secret_scan.redacted(F.col(text), F.col("spans"))).select(*rows.columns).toDF(*docs.columns)
+    out = found.withColumn(
+        text, secret_scan.redacted(F.col(text), F.col("spans"))
+    ).select(*rows.columns).toDF(*docs.columns)
     return _counted(out)
 
 
@@ -54,7 +56,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def _counted(docs: DataFrame) -> DataFrame:
     """``docs`` with ``n_chars``, where there is such a column, brought up to date."""
-    return docs.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else docs
+    return docs.withColumn(
+        "n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)
+    ) if "n_chars" in docs.columns else docs
 
 
 STAGES = [

@@ -83,7 +83,10 @@ def _count_grams(docs: DataFrame, grams: set[Gram], words: int) -> Counter:
             for text in b.column(0):
                 w = tokens(text.as_py())
                 found.update(filter(wanted.__contains__, zip(*(w[i:] for i in range(words)))))
-        yield pa.RecordBatch.from_arrays([pa.array([" ".join(g) for g in found], pa.string()), pa.array(list(found.values()), pa.int64())], ["gram", "n"])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([" ".join(g) for g in found], pa.string()), pa.array(list(found.values()), pa.int64())],
+            ["gram", "n"],
+        )
 
     rows = docs.select("text").mapInArrow(count, "gram string, n long").groupBy("gram").agg(F.sum("n").alias("n"))
     return Counter({tuple(r.gram.split(" ")): r.n for r in rows.toLocalIterator()})
@@ -116,7 +119,9 @@ def find_leaks(
     The benchmark is searched for in blocks of at most ``block_chars`` characters (a longer item is a block of its own), each in one pass
     over the corpus, so what is sent to the executors stays bounded.
     """
-    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").where("text IS NOT NULL").orderBy("item_id", "text")
+    items = benchmark.select(
+        F.col("item_id").cast("long").alias("item_id"), "text"
+    ).where("text IS NOT NULL").orderBy("item_id", "text")
     found = None
     for block in _blocks(items, block_chars):
         leaks = _search(docs, block, words, stretch, min_similarity)
@@ -135,7 +140,9 @@ def _blocks(items: DataFrame, block_chars: int) -> Iterator[list[tuple[int, list
     yield block
 
 
-def _search(docs: DataFrame, items: list[tuple[int, list[str]]], words: int, stretch: int, min_similarity: float) -> DataFrame:
+def _search(
+    docs: DataFrame, items: list[tuple[int, list[str]]], words: int, stretch: int, min_similarity: float
+) -> DataFrame:
     grams = {g for _, item in items for g in zip(*(item[i:] for i in range(words)))}
     common = _count_grams(docs, grams, words) if grams else Counter()
     seeds: dict[Gram, list[tuple[int, int]]] = defaultdict(list)
@@ -181,12 +188,28 @@ def _search(docs: DataFrame, items: list[tuple[int, list[str]]], words: int, str
                 for k, own in hits.items():
                     names[row] = doc_id.as_py()
                     for low, high in _windows(own, len(coded[k])):
-                        pending.append((row, k, low, min(high, len(w)), np.array([codes.get(x, -3) for x in w[low:high]], np.int64)))
+                        pending.append(
+                            (
+                                row,
+                                k,
+                                low,
+                                min(high, len(w)),
+                                np.array([codes.get(x, -3) for x in w[low:high]], np.int64),
+                            )
+                        )
                 if len(pending) > 20_000:
                     yield scored()
             yield scored()
 
-    schema = pa.schema([("doc_id", pa.int64()), ("item_id", pa.int64()), ("similarity", pa.float64()), ("start_word", pa.int64()), ("end_word", pa.int64())])
+    schema = pa.schema(
+        [
+            ("doc_id", pa.int64()),
+            ("item_id", pa.int64()),
+            ("similarity", pa.float64()),
+            ("start_word", pa.int64()),
+            ("end_word", pa.int64()),
+        ]
+    )
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     return rows.mapInArrow(search, "doc_id long, item_id long, similarity double, start_word long, end_word long")
 

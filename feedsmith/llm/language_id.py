@@ -119,7 +119,13 @@ def build(samples: dict[str, str]) -> Model:
         base += len(moves)
     bits = np.array([np.log2(len(samples[x]) + 2) for x in languages])
     table = np.concatenate(tables).ravel() if tables else np.zeros(0, np.int64)
-    return Model(languages, codes, table.astype(np.int32 if base * alphabet < 1 << 30 else np.int64), np.array(starts, np.int64), bits)
+    return Model(
+        languages,
+        codes,
+        table.astype(np.int32 if base * alphabet < 1 << 30 else np.int64),
+        np.array(starts, np.int64),
+        bits,
+    )
 
 
 def phrases(texts: list[np.ndarray], model: Model) -> np.ndarray:
@@ -155,8 +161,12 @@ def fit(docs: DataFrame, sample_docs: int = SAMPLE_DOCS, sample_chars: int = SAM
     """
     known = docs.where("lang IS NOT NULL AND char_length(text) > 0 AND doc_id IS NOT NULL")
     key = F.xxhash64("doc_id")
-    picked = known.groupBy("lang", F.pmod(key, F.lit(sample_docs)).alias("slot")).agg(F.min_by("doc_id", F.struct(key, "doc_id")).alias("doc_id"))
-    rows = known.join(F.broadcast(picked.select("doc_id").distinct()), "doc_id").select("lang", "doc_id", F.substring("text", 1, sample_chars).alias("text"))
+    picked = known.groupBy("lang", F.pmod(key, F.lit(sample_docs)).alias("slot")).agg(
+        F.min_by("doc_id", F.struct(key, "doc_id")).alias("doc_id")
+    )
+    rows = known.join(F.broadcast(picked.select("doc_id").distinct()), "doc_id").select(
+        "lang", "doc_id", F.substring("text", 1, sample_chars).alias("text")
+    )
     samples: dict[str, str] = {}
     for r in sorted(rows.collect(), key=lambda r: (r.lang, r.doc_id, r.text)):
         own = samples.get(r.lang, "")
@@ -206,11 +216,19 @@ def classify(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame
                     decide()
                     held, size = [], 0
             decide()
-            yield pa.RecordBatch.from_arrays([*b.columns, pa.array(names, pa.string()), pa.array(scores, pa.float64())], [*b.schema.names, "lang_pred", "score"])
+            yield pa.RecordBatch.from_arrays(
+                [*b.columns, pa.array(names, pa.string()), pa.array(scores, pa.float64())],
+                [*b.schema.names, "lang_pred", "score"],
+            )
 
     rows = docs.drop("lang_pred", "score")
     text_at = rows.columns.index(text_col)
-    return rows.mapInArrow(judge, T.StructType([*rows.schema.fields, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())]))
+    return rows.mapInArrow(
+        judge,
+        T.StructType(
+            [*rows.schema.fields, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())]
+        ),
+    )
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

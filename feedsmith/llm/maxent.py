@@ -75,7 +75,9 @@ def _contexts(codes: np.ndarray) -> np.ndarray:
     return (np.stack([h[1:-1], h[:-2]], 1) * SPREAD >> np.uint64(64 - BUCKET_BITS)).astype(np.uint16)
 
 
-def _steps(texts: Iterator[list[bytes]], codes: _Codes, size: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def _steps(
+    texts: Iterator[list[bytes]], codes: _Codes, size: int
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Buckets, codes and text numbers of all words, ``size`` words or less at a time."""
 
     def cut(held: list[np.ndarray], first: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -163,7 +165,11 @@ def count_words(docs: DataFrame) -> DataFrame:
         found: Counter = Counter()
 
         def counted() -> pa.RecordBatch:
-            columns = [pa.array(list(found), pa.binary()), pa.array([word_class(w) for w in found], pa.int32()), pa.array(list(found.values()), pa.int64())]
+            columns = [
+                pa.array(list(found), pa.binary()),
+                pa.array([word_class(w) for w in found], pa.int32()),
+                pa.array(list(found.values()), pa.int64()),
+            ]
             found.clear()
             return pa.RecordBatch.from_arrays(columns, ["word", "class", "n"])
 
@@ -193,13 +199,19 @@ def fit(docs: DataFrame, counts: DataFrame, rounds: int = ROUNDS) -> Model:
             m = shared.value
             at, change = train_share(m.weights, m.bias, (words(t.as_py()) for b in batches for t in b.column(0)))
             flat = pa.FixedSizeListArray.from_arrays(pa.array(change.ravel()), CLASSES)
-            yield pa.RecordBatch.from_arrays([pa.array(at.astype(np.int32)), flat.cast(pa.list_(pa.float32()))], ["bucket", "change"])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(at.astype(np.int32)), flat.cast(pa.list_(pa.float32()))], ["bucket", "change"]
+            )
 
-        rows = docs.where(share == r).select(F.col("text").cast("binary").alias("text")).mapInArrow(train, "bucket int, change array<float>")
+        rows = docs.where(share == r).select(
+            F.col("text").cast("binary").alias("text")
+        ).mapInArrow(train, "bucket int, change array<float>")
         table = rows.groupBy("bucket").agg(*means).toArrow()
         if table.num_rows:
             weights = model.weights.copy()
-            weights[table.column(0).to_numpy()] += np.stack([c.to_numpy() for c in table.columns[1:]], 1).astype(np.float32)
+            weights[table.column(0).to_numpy()] += np.stack(
+                [c.to_numpy() for c in table.columns[1:]], 1
+            ).astype(np.float32)
             model = Model(weights, *sizes)
     return model
 
@@ -208,7 +220,9 @@ def _least_count(counts: DataFrame, words: int) -> int:
     """A count that at most ``words`` words reach, from a histogram with steps of a sixteenth of an octave."""
     step = F.floor(16 * F.log2("n")).cast("int").alias("step")
     total, least = 0, None
-    for r in sorted(counts.groupBy(step).agg(F.count("n").alias("words"), F.min("n").alias("least")).collect(), reverse=True):
+    for r in sorted(
+        counts.groupBy(step).agg(F.count("n").alias("words"), F.min("n").alias("least")).collect(), reverse=True
+    ):
         total += r.words
         if total > words:
             break
@@ -225,7 +239,9 @@ def score_texts(docs: DataFrame, counts: DataFrame, model: Model) -> DataFrame:
     """
     n_words, n_distinct = int(model.tokens.sum()), int(model.distinct.sum())
     top = counts.where(F.col("n") >= _least_count(counts, HEAD_WORDS)).select("word", "n").toArrow()
-    shared = docs.sparkSession.sparkContext.broadcast((model, top.column(0).to_pylist(), np.log10(top.column(1).to_numpy() + 1.0)))
+    shared = docs.sparkSession.sparkContext.broadcast(
+        (model, top.column(0).to_pylist(), np.log10(top.column(1).to_numpy() + 1.0))
+    )
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m, head, logs = shared.value
@@ -248,22 +264,42 @@ def score_texts(docs: DataFrame, counts: DataFrame, model: Model) -> DataFrame:
 
             for buckets, found, owner in _steps(read(), codes, 2 * STEP_TOKENS):
                 classes, place = found & (CLASSES - 1), found >> HEAD_SHIFT
-                context += np.bincount(owner, class_logs(m.weights, m.bias, buckets, classes) / np.log(10) - within[classes], b.num_rows)
+                context += np.bincount(
+                    owner, class_logs(m.weights, m.bias, buckets, classes) / np.log(10) - within[classes], b.num_rows
+                )
                 sums += np.bincount(owner, logs[place], b.num_rows)
                 known += np.bincount(owner, place > 0, b.num_rows).astype(np.int64)
-            pairs = pa.StructArray.from_arrays([pa.array(rare, pa.binary()), pa.array(times, pa.int64())], ["word", "n"])
+            pairs = pa.StructArray.from_arrays(
+                [pa.array(rare, pa.binary()), pa.array(times, pa.int64())], ["word", "n"]
+            )
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pairs)
-            yield pa.RecordBatch.from_arrays([b.column(0), *map(pa.array, (sizes, known, sums, context)), lists], ["doc_id", "n_tokens", "known", "logs", "context", "rare"])
+            yield pa.RecordBatch.from_arrays(
+                [b.column(0), *map(pa.array, (sizes, known, sums, context)), lists],
+                ["doc_id", "n_tokens", "known", "logs", "context", "rare"],
+            )
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-    read = rows.mapInArrow(score, "doc_id long, n_tokens long, known long, logs double, context double, rare array<struct<word: binary, n: long>>")
+    read = rows.mapInArrow(
+        score,
+        "doc_id long, n_tokens long, known long, logs double, context double, rare array<struct<word: binary, n: long>>",
+    )
     read = stored(read.withColumn("row", F.monotonically_increasing_id()), "text-scores")
     rare = read.select("row", F.inline("rare")).withColumnRenamed("n", "times").join(counts.select("word", "n"), "word")
-    rare = rare.groupBy("row").agg(F.sum("times").alias("more"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("more_logs"))
+    rare = rare.groupBy("row").agg(
+        F.sum("times").alias("more"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("more_logs")
+    )
     logs = F.col("logs") + F.coalesce("more_logs", F.lit(0.0))
     return read.drop("rare").join(rare, "row", "left").select(
-        *("doc_id", "n_tokens", (F.col("known") + F.coalesce("more", F.lit(0))).alias("n_known"), F.lit(n_words).cast("long").alias("train_tokens")),
-        *((logs - F.col("n_tokens") * F.log10(F.lit(float(n_words + n_distinct + 1)))).alias("base_score"), (logs + F.col("context")).alias("score")),
+        *(
+            "doc_id",
+            "n_tokens",
+            (F.col("known") + F.coalesce("more", F.lit(0))).alias("n_known"),
+            F.lit(n_words).cast("long").alias("train_tokens"),
+        ),
+        *(
+            (logs - F.col("n_tokens") * F.log10(F.lit(float(n_words + n_distinct + 1)))).alias("base_score"),
+            (logs + F.col("context")).alias("score"),
+        ),
     )
 
 
@@ -273,4 +309,12 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     known = docs.where(fold("doc_id", 7) != 2)
     counts = stored(count_words(known), "word-counts")
     scored = score_texts(docs, counts, fit(known, counts))
-    return scored.select("doc_id", (fold("doc_id", 7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+    return scored.select(
+        "doc_id",
+        (fold("doc_id", 7) == 2).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        "train_tokens",
+        "base_score",
+        "score",
+    )

@@ -38,11 +38,15 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, max_epo
     """
     turn = F.row_number().over(W.orderBy(F.col("source").asc_nulls_last())) - 1
     weight = F.element_at(F.array(*(F.lit(float(w)) for w in weights)), (turn % len(weights)).cast("int") + 1)
-    s = sizes.select("source", "source_size", (F.col("source_size") * float(max_epochs)).alias("cap"), weight.alias("weight"))
+    s = sizes.select(
+        "source", "source_size", (F.col("source_size") * float(max_epochs)).alias("cap"), weight.alias("weight")
+    )
     upto = W.orderBy(F.col("cap") / F.col("weight"), F.col("source").asc_nulls_last())
     before, after = upto.rowsBetween(W.unboundedPreceding, -1), upto.rowsBetween(0, W.unboundedFollowing)
     whole = W.orderBy(F.lit(0)).rowsBetween(W.unboundedPreceding, W.unboundedFollowing)
-    level = (F.sum("source_size").over(whole) - F.coalesce(F.sum("cap").over(before), F.lit(0.0))) / F.sum("weight").over(after)
+    level = (
+        F.sum("source_size").over(whole) - F.coalesce(F.sum("cap").over(before), F.lit(0.0))
+    ) / F.sum("weight").over(after)
     s = s.withColumn("level", level)
     target = F.least("cap", F.max("level").over(whole) * F.col("weight"))
     return s.select("source", "source_size", target.alias("target"))
@@ -74,11 +78,15 @@ def mix(
         "document-sizes",
     )
     ranges = sized.groupBy("source", "key_range").agg(F.sum("size").alias("range_size"))
-    targets = source_targets(ranges.groupBy("source").agg(F.sum("range_size").alias("source_size")), weights, max_epochs)
+    targets = source_targets(
+        ranges.groupBy("source").agg(F.sum("range_size").alias("source_size")), weights, max_epochs
+    )
     earlier = W.partitionBy("source").orderBy("key_range").rowsBetween(W.unboundedPreceding, -1)
     ranges = ranges.withColumn("range_start", F.coalesce(F.sum("range_size").over(earlier), F.lit(0)))
     plan = ranges.join(targets.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s")))
-    plan = plan.select(F.col("source").alias("s"), F.col("key_range").alias("r"), "range_start", "source_size", "target")
+    plan = plan.select(
+        F.col("source").alias("s"), F.col("key_range").alias("r"), "range_start", "source_size", "target"
+    )
 
     placed = sized.join(plan, F.col("source").eqNullSafe(F.col("s")) & (F.col("key_range") == F.col("r")))
     within = W.partitionBy("source", "key_range").orderBy("key", "doc_id", "size").rowsBetween(W.unboundedPreceding, -1)
@@ -86,7 +94,9 @@ def mix(
     budget = F.round("target").cast("long")
     epochs = F.when(F.col("source_size") > 0, F.floor(budget / F.col("source_size"))).otherwise(0)
     last = F.greatest(F.lit(0), F.least("size", budget - epochs * F.col("source_size") - start))
-    return placed.select("doc_id", "size", "source_size", "target", (epochs * F.col("size") + last).cast("long").alias("taken"))
+    return placed.select(
+        "doc_id", "size", "source_size", "target", (epochs * F.col("size") + last).cast("long").alias("taken")
+    )
 
 
 def mixture_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,10 +111,16 @@ def emit_mix(docs: DataFrame, taken: DataFrame, id_col: str = "doc_id", text_col
     mix does not take are left out, as are those without words.  An input column
     named ``epoch`` is replaced.
     """
-    t = taken.where("taken > 0").select(F.col("doc_id").alias("_taken_id"), F.col("size").alias("_size"), F.col("taken").alias("_taken")).dropDuplicates(["_taken_id"])
+    t = taken.where("taken > 0").select(
+        F.col("doc_id").alias("_taken_id"), F.col("size").alias("_size"), F.col("taken").alias("_taken")
+    ).dropDuplicates(["_taken_id"])
     rows = docs.drop("epoch").join(t, F.col(id_col).eqNullSafe(F.col("_taken_id")))
-    rows = rows.withColumn("epoch", F.explode(F.sequence(F.lit(1), F.ceil(F.col("_taken") / F.col("_size")).cast("int"))))
+    rows = rows.withColumn(
+        "epoch", F.explode(F.sequence(F.lit(1), F.ceil(F.col("_taken") / F.col("_size")).cast("int")))
+    )
     left = F.col("_taken") - (F.col("epoch") - 1) * F.col("_size")
     ended = F.split(F.col(text_col), WORD_END, -1)
-    text = F.when(left >= F.col("_size"), F.col(text_col)).otherwise(F.array_join(F.slice(ended, 1, left.cast("int")), ""))
+    text = F.when(left >= F.col("_size"), F.col(text_col)).otherwise(
+        F.array_join(F.slice(ended, 1, left.cast("int")), "")
+    )
     return rows.withColumn(text_col, text).drop("_taken_id", "_size", "_taken")

@@ -48,7 +48,11 @@ def _repeat_words(words: Column) -> Column:
     window = lambda i: F.xxhash64(*(F.get(words, i + k - 1) for k in range(WINDOW)))
 
     def covered(starts: Column) -> Column:
-        gaps = F.zip_with(starts, F.slice(starts, F.lit(2), F.size(starts)), lambda a, b: F.least(F.coalesce(b - a, F.lit(WINDOW)), F.lit(WINDOW)))
+        gaps = F.zip_with(
+            starts,
+            F.slice(starts, F.lit(2), F.size(starts)),
+            lambda a, b: F.least(F.coalesce(b - a, F.lit(WINDOW)), F.lit(WINDOW)),
+        )
         return F.aggregate(gaps, F.lit(0).cast("long"), lambda s, x: s + x)
 
     def repeated(rows: Column) -> Column:
@@ -58,7 +62,9 @@ def _repeat_words(words: Column) -> Column:
 
     def counted(hashes: Column) -> Column:
         rows = F.array_sort(F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
-        return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), F.lit(0).cast("long")).otherwise(let(rows, repeated))
+        return F.when(
+            F.size(F.array_distinct(hashes)) == F.size(hashes), F.lit(0).cast("long")
+        ).otherwise(let(rows, repeated))
 
     return F.when(n <= WINDOW, F.lit(0).cast("long")).otherwise(let(F.transform(places, window), counted))
 
@@ -66,7 +72,12 @@ def _repeat_words(words: Column) -> Column:
 def _lines(text: Column) -> Column:
     """Lines with a word, and how many of them equal an earlier line."""
     lines = F.filter(F.split(text, "\n", -1), lambda x: x.rlike(WORD))
-    return let(lines, lambda x: F.struct(F.size(x).cast("long").alias("n"), (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("dup")))
+    return let(
+        lines,
+        lambda x: F.struct(
+            F.size(x).cast("long").alias("n"), (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("dup")
+        ),
+    )
 
 
 def ledger(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -92,7 +103,12 @@ def ledger(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> D
     )
     measured = measured.select(
         *("doc_id", F.col("words.n").alias("n_words"), "word_chars", "n_symbols"),
-        *(F.col("lines.n").alias("n_lines"), F.col("lines.dup").alias("n_dup_lines"), F.col("words.repeats").alias("n_repeat_words"), "n_exclaimed"),
+        *(
+            F.col("lines.n").alias("n_lines"),
+            F.col("lines.dup").alias("n_dup_lines"),
+            F.col("words.repeats").alias("n_repeat_words"),
+            "n_exclaimed",
+        ),
     )
     bits = sum(F.when(F.expr(rule), F.lit(1 << i)).otherwise(F.lit(0)) for i, rule in enumerate(RULES.values()))
     return measured.withColumn("failed_bits", bits.cast("long"))

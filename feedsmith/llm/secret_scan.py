@@ -31,7 +31,9 @@ class Rule:
 
 
 BASE = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    Rule(
+        "assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6
+    ),
     Rule("access", r"AKIA[A-Z0-9]+", 0, 20),
     Rule("hex", r"[0-9a-f]+", 0, 24, r"[0-9a-f]{24}"),
 )
@@ -56,7 +58,11 @@ def _running(values: Column, combine) -> Column:
     """Running totals of an array under ``combine``, in log(n) passes: each adds what lies 1, 2, 4... places before."""
     passes = F.ceil(F.log2(F.greatest(F.size(values), F.lit(1)))).cast("int")
     shifts = F.transform(F.sequence(F.lit(0), passes), lambda k: F.pow(F.lit(2), k).cast("int"))
-    return F.aggregate(shifts, values, lambda a, s: F.transform(a, lambda x, i: F.when(i >= s, combine(x, F.get(a, i - s))).otherwise(x)))
+    return F.aggregate(
+        shifts,
+        values,
+        lambda a, s: F.transform(a, lambda x, i: F.when(i >= s, combine(x, F.get(a, i - s))).otherwise(x)),
+    )
 
 
 def _spans(text: Column, rule: Rule, kind_no: int) -> Column:
@@ -73,9 +79,19 @@ def _spans(text: Column, rule: Rule, kind_no: int) -> Column:
     def placed(p: Column) -> Column:
         both = F.zip_with(F.slice(p["gap"], F.lit(1), F.size(p["hit"])), p["hit"], lambda g, h: g + h)
         ends = _running(both, lambda a, b: a + b)
-        rows = F.transform(F.arrays_zip(ends.alias("end"), p["hit"].alias("hit"), p["size"].alias("size")), lambda x: F.struct((x["end"] - x["hit"]).alias("start"), F.lit(kind_no).alias("kind_no"), x["end"].alias("end"), x["size"].alias("size")))
+        rows = F.transform(
+            F.arrays_zip(ends.alias("end"), p["hit"].alias("hit"), p["size"].alias("size")),
+            lambda x: F.struct(
+                (x["end"] - x["hit"]).alias("start"),
+                F.lit(kind_no).alias("kind_no"),
+                x["end"].alias("end"),
+                x["size"].alias("size"),
+            ),
+        )
         kept = F.filter(rows, lambda x: x["size"] >= rule.least)
-        return F.transform(kept, lambda x: F.struct(x["start"].alias("start"), x["kind_no"].alias("kind_no"), x["end"].alias("end")))
+        return F.transform(
+            kept, lambda x: F.struct(x["start"].alias("start"), x["kind_no"].alias("kind_no"), x["end"].alias("end"))
+        )
 
     none = F.expr("CAST(array() AS array<struct<start: int, kind_no: int, end: int>>)")
     return F.when(text.rlike(rule.hint or rule.pattern), let(parts, placed)).otherwise(none)
@@ -87,7 +103,9 @@ def scan(blobs: DataFrame, rules: tuple[Rule, ...] = RULES, rule_version: str =
     return blobs.select("blob", F.lit(rule_version).alias("rule_version"), found.alias("spans"))
 
 
-def scan_unseen(docs: DataFrame, ledger: DataFrame | None = None, rules: tuple[Rule, ...] = RULES, rule_version: str = RULE_VERSION) -> DataFrame:
+def scan_unseen(
+    docs: DataFrame, ledger: DataFrame | None = None, rules: tuple[Rule, ...] = RULES, rule_version: str = RULE_VERSION
+) -> DataFrame:
     """Ledger rows for the contents of ``docs`` that ``ledger`` lacks under this rule version, to be appended to it.
 
     Equal contents are scanned once.  A null text is the empty content.
@@ -113,7 +131,10 @@ def redacted(text: Column, spans: Column) -> Column:
 
     def pieces(reach: Column) -> Column:
         before = lambda i: F.coalesce(F.get(reach, i - 1), F.lit(0))
-        part = lambda x, i: F.when(x["start"] >= before(i), F.concat(F.substring(text, before(i) + 1, x["start"] - before(i)), F.lit(PLACEHOLDER))).otherwise("")
+        part = lambda x, i: F.when(
+            x["start"] >= before(i),
+            F.concat(F.substring(text, before(i) + 1, x["start"] - before(i)), F.lit(PLACEHOLDER)),
+        ).otherwise("")
         rest = F.substring(text, F.element_at(reach, -1) + 1, F.char_length(text))
         return F.concat(F.array_join(F.transform(spans, part), ""), rest)
 
@@ -126,10 +147,16 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = documents(spark, data_dir).select("doc_id", "text")
     ledger = stored(scan_unseen(docs), "secret-ledger")
     kinds = F.array(*(F.lit(r.kind) for r in RULES))
-    written = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", F.get(kinds, x["kind_no"]), x["start"], x["end"])), ",")
+    written = lambda spans: F.array_join(
+        F.transform(spans, lambda x: F.concat_ws(":", F.get(kinds, x["kind_no"]), x["start"], x["end"])), ","
+    )
     count = lambda k: F.size(F.filter("spans", lambda x: x["kind_no"] == k)).cast("long")
     base = F.filter("spans", lambda x: x["kind_no"] < len(BASE))
     return findings(docs, ledger).select(
         *("doc_id", count(0).alias("n_assign"), count(1).alias("n_access"), count(2).alias("n_hex")),
-        *(F.sha2(written(base).cast("binary"), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"), "blob"),
+        *(
+            F.sha2(written(base).cast("binary"), 256).alias("base_sha256"),
+            written(F.col("spans")).alias("spans"),
+            "blob",
+        ),
     )

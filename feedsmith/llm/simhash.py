@@ -70,7 +70,9 @@ def fingerprint(text: bytes | None, width: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(2 * ones > total, bitorder="little").view(np.uint64)[0])
 
 
-def fingerprints(docs: DataFrame, width: int = SHINGLE_WORDS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def fingerprints(
+    docs: DataFrame, width: int = SHINGLE_WORDS, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
     """``(doc_id, fp)``, one row per row of ``docs``; ``fp`` holds the 64 bits as a long."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,10 +145,15 @@ def near_links(fps: DataFrame, radius: int = RADIUS, group_rows: int = GROUP_ROW
     cuts = [64 * i // (radius + 1) for i in range(radius + 2)]
     parts = [F.struct(F.lit(i).alias("part"), F.shiftrightunsigned(F.shiftleft("fp", 64 - hi), 64 - hi + lo).alias("bits")) for i, (lo, hi) in enumerate(zip(cuts, cuts[1:]))]
     rows = fps.select("fp", F.inline(F.array(*parts)))
-    large = rows.groupBy("part", "bits").count().where(F.col("count") > group_rows).select("part", "bits", F.ceil(F.col("count") / group_rows).alias("tiles"))
+    large = rows.groupBy("part", "bits").count().where(F.col("count") > group_rows).select(
+        "part", "bits", F.ceil(F.col("count") / group_rows).alias("tiles")
+    )
     own = F.pmod(F.xxhash64("fp"), F.col("tiles"))
     pairs = F.when(F.col("tiles").isNull(), F.array(F.lit(0).cast("long"))).otherwise(
-        F.transform(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1), lambda t: F.least(t, own) * F.col("tiles") + F.greatest(t, own))
+        F.transform(
+            F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1),
+            lambda t: F.least(t, own) * F.col("tiles") + F.greatest(t, own),
+        )
     )
     dealt = rows.join(large, ["part", "bits"], "left").select("fp", "part", "bits", F.explode(pairs).alias("pair"))
     dealt = dealt.select(F.xxhash64("part", "bits", "pair").alias("grp"), "fp")
@@ -171,7 +178,9 @@ def near_links(fps: DataFrame, radius: int = RADIUS, group_rows: int = GROUP_ROW
     return dealt.repartition("grp").sortWithinPartitions("grp").mapInArrow(compare, "a long, b long")
 
 
-def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, radius: int = RADIUS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def near_duplicates(
+    docs: DataFrame, width: int = SHINGLE_WORDS, radius: int = RADIUS, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
     """Component of every document: ``(doc_id, fingerprint, component_id)``.
 
     Documents are linked when their fingerprints differ in at most ``radius`` bits, and
@@ -186,7 +195,9 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, radius: int = R
     placed = classes.join(near, "fp", "left").select("fp", "first_id", F.coalesce("component", "fp").alias("component"))
     smallest = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))
     placed = placed.join(smallest, "component").select("fp", "component_id")
-    return fps.join(placed, "fp").select("doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
+    return fps.join(placed, "fp").select(
+        "doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id"
+    )
 
 
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,9 @@ def measure(docs: DataFrame, site: Column, section: Column) -> DataFrame:
 
     A null text counts as empty.  A null site or section is one of its own.
     """
-    rows = docs.select("doc_id", site.alias("site"), section.alias("section"), F.coalesce("text", F.lit("")).alias("text"))
+    rows = docs.select(
+        "doc_id", site.alias("site"), section.alias("section"), F.coalesce("text", F.lit("")).alias("text")
+    )
     count = lambda pattern: F.regexp_count("text", F.lit(pattern))
     share = lambda part, whole, steps: F.floor(steps * part / F.greatest(whole, F.lit(1))).cast("int")
     unlike = lambda x: F.struct(F.size(x).alias("n"), F.size(F.array_distinct(x)).alias("distinct"))
@@ -46,7 +48,9 @@ def measure(docs: DataFrame, site: Column, section: Column) -> DataFrame:
         share(F.col("words.distinct"), F.sqrt(words.cast("double")), 1),
         share(F.col("lines.distinct"), lines, 10),
     )
-    return rows.select("doc_id", "site", "section", F.transform(levels, lambda x: F.least(x, F.lit(MAX_LEVEL))).alias("levels"))
+    return rows.select(
+        "doc_id", "site", "section", F.transform(levels, lambda x: F.least(x, F.lit(MAX_LEVEL))).alias("levels")
+    )
 
 
 def fit(measured: DataFrame, marks: DataFrame) -> tuple[list[list[float]], float]:
@@ -54,12 +58,18 @@ def fit(measured: DataFrame, marks: DataFrame) -> tuple[list[list[float]], float
 
     ``marks`` holds ``(doc_id, quality)``; null labels are ignored.
     """
-    known = measured.join(marks.where("quality IS NOT NULL").select("doc_id", F.col("quality").cast("int").alias("quality")), "doc_id")
-    counts = known.select("quality", F.posexplode("levels").alias("measure", "level")).groupBy("measure", "level").agg(F.sum("quality").alias("good"), F.count("quality").alias("n"))
+    known = measured.join(
+        marks.where("quality IS NOT NULL").select("doc_id", F.col("quality").cast("int").alias("quality")), "doc_id"
+    )
+    counts = known.select("quality", F.posexplode("levels").alias("measure", "level")).groupBy("measure", "level").agg(
+        F.sum("quality").alias("good"), F.count("quality").alias("n")
+    )
     total = counts.where("measure = 0").agg(F.sum("good"), F.sum("n")).first()
     good, n = total[0] or 0, total[1] or 0
     side = lambda part, whole: F.log((part + SMOOTHING) / (whole + 20 * SMOOTHING))
-    found = counts.select("measure", "level", (side(F.col("good"), good) - side(F.col("n") - F.col("good"), n - good)).alias("weight")).collect()
+    found = counts.select(
+        "measure", "level", (side(F.col("good"), good) - side(F.col("n") - F.col("good"), n - good)).alias("weight")
+    ).collect()
     weights = [[0.0] * (MAX_LEVEL + 1) for _ in MEASURES]
     for r in found:
         weights[r.measure][r.level] = r.weight
@@ -81,7 +91,12 @@ def _strength(groups: DataFrame, parent: Column) -> float:
     Groups that differ no more than chance would have it get a strong parent.
     """
     spread = F.sum((F.col("total") / F.col("n") - parent) ** 2 * F.col("n"))
-    row = groups.agg(spread.alias("spread"), F.sum(parent * (1 - parent)).alias("noise"), F.sum("n").alias("n"), F.sum(parent * (1 - parent) * F.col("n")).alias("within")).first()
+    row = groups.agg(
+        spread.alias("spread"),
+        F.sum(parent * (1 - parent)).alias("noise"),
+        F.sum("n").alias("n"),
+        F.sum(parent * (1 - parent) * F.col("n")).alias("within"),
+    ).first()
     if not row.n or not row.within:
         return 1.0
     between = (row.spread - row.noise) / row.n
@@ -95,7 +110,9 @@ def score_quality(measured: DataFrame, weights: list[list[float]], share: float)
     evidence gives.  A document is left out of the means that judge it.
     """
     table = F.array(*(F.array(*map(F.lit, row)) for row in weights))
-    evidence = F.aggregate(F.transform("levels", lambda level, i: F.get(F.get(table, i), level)), F.lit(0.0), lambda a, x: a + x)
+    evidence = F.aggregate(
+        F.transform("levels", lambda level, i: F.get(F.get(table, i), level)), F.lit(0.0), lambda a, x: a + x
+    )
     rows = measured.select("doc_id", "site", "section", evidence.alias("evidence"))
     rows = stored(rows.withColumn("own", sigmoid(F.col("evidence") + logit(F.lit(share)))), "quality-evidence")
 
@@ -105,13 +122,25 @@ def score_quality(measured: DataFrame, weights: list[list[float]], share: float)
     for_site = _strength(sites, F.lit(overall))
     site_mean = (F.col("total") + for_site * overall) / (F.col("n") + for_site)
     means = sites.select(F.col("site").alias("of_site"), site_mean.alias("site_mean"))
-    sections = sections.join(means, F.col("site").eqNullSafe(F.col("of_site"))).select("of_site", F.col("section").alias("of_section"), "total", "n", "site_mean")
+    sections = sections.join(means, F.col("site").eqNullSafe(F.col("of_site"))).select(
+        "of_site", F.col("section").alias("of_section"), "total", "n", "site_mean"
+    )
     for_section = _strength(sections, F.col("site_mean"))
 
-    placed = rows.join(sections, F.col("site").eqNullSafe(F.col("of_site")) & F.col("section").eqNullSafe(F.col("of_section")))
+    placed = rows.join(
+        sections, F.col("site").eqNullSafe(F.col("of_site")) & F.col("section").eqNullSafe(F.col("of_section"))
+    )
     prior = (F.col("total") - F.col("own") + for_section * F.col("site_mean")) / (F.col("n") - 1 + for_section)
     placed = placed.withColumn("prior", prior).withColumn("score", sigmoid(F.col("evidence") + logit(F.col("prior"))))
-    return placed.select("doc_id", "site", "section", "evidence", "prior", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+    return placed.select(
+        "doc_id",
+        "site",
+        "section",
+        "evidence",
+        "prior",
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,4 +148,13 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     measured = stored(measure(documents(spark, data_dir), F.col("source"), F.col("lang")), "quality-measures")
     weights, share = fit(measured, labels(spark, data_dir).where(fold("doc_id", 5) != 0))
     scored = score_quality(measured, weights, share)
-    return scored.select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score", "predicted", "evidence", "prior", "site", "section")
+    return scored.select(
+        "doc_id",
+        (fold("doc_id", 5) == 0).alias("held_out"),
+        "score",
+        "predicted",
+        "evidence",
+        "prior",
+        "site",
+        "section",
+    )

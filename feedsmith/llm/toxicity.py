@@ -145,9 +145,13 @@ def _counts(sample: DataFrame) -> DataFrame:
                 for p, n in own.items():
                     side[p] += min(n, MAX_REPEATS)
             names = list(set().union(*found))
-            yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), *(pa.array([f[p] for p in names], pa.int64()) for f in found)], COUNTS)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(names, pa.string()), *(pa.array([f[p] for p in names], pa.int64()) for f in found)], COUNTS
+            )
 
-    rows = sample.select("toxic", "half", "text").mapInArrow(count, "piece string, n00 long, n01 long, n10 long, n11 long")
+    rows = sample.select("toxic", "half", "text").mapInArrow(
+        count, "piece string, n00 long, n01 long, n10 long, n11 long"
+    )
     return rows.groupBy("piece").agg(*(F.sum(c).alias(c) for c in COUNTS[1:]))
 
 
@@ -157,11 +161,20 @@ def _odds(counts: DataFrame, totals: dict[str, int], clean: list[str], toxic: li
     y0, y1 = sum(F.col(c) for c in clean), sum(F.col(c) for c in toxic)
     prior = (y0 + y1) * (PRIOR / max(1, n0 + n1))
     side = lambda y, n: F.log((y + prior) / (F.lit(n + PRIOR) - y - prior))
-    rows = counts.where((y1 > 0) & (y0 + y1 < 0.5 * (n0 + n1))).select("piece", y0.alias("clean"), (side(y1, n1) - side(y0, n0)).alias("odds"), F.sqrt(1 / (y1 + prior) + 1 / (y0 + prior)).alias("error"))
-    found = rows.where(F.col("odds") > MIN_Z * F.col("error")).orderBy(F.desc(F.col("odds") / F.col("error")), "piece").limit(MAX_PIECES).collect()
+    rows = counts.where((y1 > 0) & (y0 + y1 < 0.5 * (n0 + n1))).select(
+        "piece",
+        y0.alias("clean"),
+        (side(y1, n1) - side(y0, n0)).alias("odds"),
+        F.sqrt(1 / (y1 + prior) + 1 / (y0 + prior)).alias("error"),
+    )
+    found = rows.where(F.col("odds") > MIN_Z * F.col("error")).orderBy(
+        F.desc(F.col("odds") / F.col("error")), "piece"
+    ).limit(MAX_PIECES).collect()
     scores = {r.piece: r.odds for r in found}
     words = [r for r in found if not r.piece.endswith("-")]
-    return Model(scores, _decay(np.array([r.odds for r in words]), np.array([(r.clean + 0.5) / (n0 + 1) for r in words])))
+    return Model(
+        scores, _decay(np.array([r.odds for r in words]), np.array([(r.clean + 0.5) / (n0 + 1) for r in words]))
+    )
 
 
 def fit(docs: DataFrame, marks: DataFrame, sample_docs: int = SAMPLE_DOCS) -> Model:
@@ -172,10 +185,17 @@ def fit(docs: DataFrame, marks: DataFrame, sample_docs: int = SAMPLE_DOCS) -> Mo
     half for calibration, so that chance words of the sample don't count as evidence.
     Null labels are ignored.  With labels of one kind only, every score is that kind's.
     """
-    picked = marks.where("toxic IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    picked = marks.where("toxic IS NOT NULL AND doc_id IS NOT NULL").select(
+        "doc_id", F.col("toxic").cast("int").alias("toxic")
+    )
     picked = picked.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_docs)
     half = (F.pmod(F.xxhash64(F.lit("half"), "doc_id"), F.lit(2))).cast("int")
-    sample = stored(docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("doc_id", "toxic", half.alias("half"), "text"), "toxicity-sample")
+    sample = stored(
+        docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select(
+            "doc_id", "toxic", half.alias("half"), "text"
+        ),
+        "toxicity-sample",
+    )
     kinds = {r.toxic for r in sample.select("toxic").distinct().collect()}
     if kinds != {0, 1}:
         return Model({}, 1.0, 500.0 if kinds == {1} else -500.0, 0.0)
@@ -228,8 +248,18 @@ def score_passages(docs: DataFrame, model: Model, keep: Sequence[str] = ()) -> D
                     spans = [(0, len(text or ""))] * len(tokens)
                 passages = [{"start": spans[i][0], "end": spans[j][1], "score": s} for i, j, s in segments]
                 score = m.score(surprise)
-                out.append({"score": score, "predicted": int(score >= 0.5), "surprise": surprise, "n_tokens": len(tokens), "passages": passages})
-            yield pa.RecordBatch.from_arrays([*b.columns[1:], *pa.RecordBatch.from_pylist(out, schema).columns], [*b.schema.names[1:], *schema.names])
+                out.append(
+                    {
+                        "score": score,
+                        "predicted": int(score >= 0.5),
+                        "surprise": surprise,
+                        "n_tokens": len(tokens),
+                        "passages": passages,
+                    }
+                )
+            yield pa.RecordBatch.from_arrays(
+                [*b.columns[1:], *pa.RecordBatch.from_pylist(out, schema).columns], [*b.schema.names[1:], *schema.names]
+            )
 
     schema = pa.schema(
         [
@@ -239,7 +269,10 @@ def score_passages(docs: DataFrame, model: Model, keep: Sequence[str] = ()) -> D
     )
     rows = docs.select("text", F.col("doc_id").cast("long").alias("doc_id"), *keep)
     kept = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema.fields[1:])
-    return rows.mapInArrow(scan, f"{kept}, score double, predicted int, surprise double, n_tokens long, passages array<struct<start int, end int, score double>>")
+    return rows.mapInArrow(
+        scan,
+        f"{kept}, score double, predicted int, surprise double, n_tokens long, passages array<struct<start int, end int, score double>>",
+    )
 
 
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -247,4 +280,6 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = documents(spark, data_dir)
     model = fit(docs, labels(spark, data_dir).where(fold("doc_id", 5) != 0))
     scored = score_passages(docs, model)
-    return scored.select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score", "predicted", "n_tokens", "passages")
+    return scored.select(
+        "doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score", "predicted", "n_tokens", "passages"
+    )

@@ -33,7 +33,12 @@ READ_BYTES = 1 << 15
 READ_SCHEMA = pa.schema(
     [
         *(("archive", pa.string()), ("offset", pa.int64()), ("length", pa.int64()), ("problem", pa.string())),
-        *(("record_type", pa.string()), ("record_id", pa.string()), ("target_uri", pa.string()), ("refers_to", pa.string())),
+        *(
+            ("record_type", pa.string()),
+            ("record_id", pa.string()),
+            ("target_uri", pa.string()),
+            ("refers_to", pa.string()),
+        ),
         *(("payload_digest", pa.string()), ("payload_bytes", pa.int64()), ("payload", pa.binary())),
     ]
 )
@@ -78,8 +83,12 @@ def write_pages(pages: DataFrame, path: str, date: str, min_revisit_bytes: int =
     that repeat the response's ``page_id``, and rows without an id that no page with one equals, are responses too.
     """
     html = F.coalesce(F.col("html"), F.lit("")).cast("binary")
-    rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", html.alias("html")).withColumn("digest", F.sha2("html", 256))
-    first = rows.where(F.octet_length("html") >= min_revisit_bytes).groupBy("digest").agg(F.max("page_id").alias("keeper"))
+    rows = pages.select(
+        F.col("page_id").cast("long").alias("page_id"), "url", html.alias("html")
+    ).withColumn("digest", F.sha2("html", 256))
+    first = rows.where(
+        F.octet_length("html") >= min_revisit_bytes
+    ).groupBy("digest").agg(F.max("page_id").alias("keeper"))
     refers = F.when(~F.col("page_id").eqNullSafe(F.col("keeper")), F.col("keeper"))
     dealt = rows.join(first, "digest", "left").select("page_id", "url", "html", refers.alias("refers_to"))
 
@@ -89,13 +98,21 @@ def write_pages(pages: DataFrame, path: str, date: str, min_revisit_bytes: int =
             packed = []
             for page_id, url, payload, refers_to in zip(*b.columns):
                 to = refers_to.as_py()
-                packed.append(gzip_member(record(urn(page_id.as_py()), url.as_py(), payload.as_py(), None if to is None else urn(to), date)))
+                packed.append(
+                    gzip_member(
+                        record(
+                            urn(page_id.as_py()), url.as_py(), payload.as_py(), None if to is None else urn(to), date
+                        )
+                    )
+                )
             yield pa.RecordBatch.from_arrays([pa.array(packed, pa.binary())], ["value"])
 
     # The text writer puts a separator after every row.  An empty gzip member is one that readers pass over.
     writer = dealt.mapInArrow(members, "value binary").select(F.col("value").cast("string")).write
     separator = gzip_member(b"").decode("latin-1")
-    writer.option("lineSep", separator).option("encoding", "ISO-8859-1").option("maxRecordsPerFile", ARCHIVE_RECORDS).text(path)
+    writer.option("lineSep", separator).option("encoding", "ISO-8859-1").option(
+        "maxRecordsPerFile", ARCHIVE_RECORDS
+    ).text(path)
 
 
 def _plain_record(data: bytes, at: int) -> tuple[dict, int]:
@@ -130,7 +147,9 @@ def _plain_record(data: bytes, at: int) -> tuple[dict, int]:
         "record_id": fields.get("warc-record-id", "").strip("<>"),
         "target_uri": fields.get("warc-target-uri"),
         "refers_to": fields["warc-refers-to"].strip("<>") if "warc-refers-to" in fields else None,
-        "payload_digest": fields.get("warc-payload-digest", "").rpartition(":")[2] or None if revisit else digest(payload),
+        "payload_digest": fields.get(
+            "warc-payload-digest", ""
+        ).rpartition(":")[2] or None if revisit else digest(payload),
         "payload_bytes": (int(stated) if stated.isdecimal() else None) if revisit else len(payload),
         "payload": None if revisit else payload,
     }, stop + 4

@@ -21,4 +21,14 @@ def clashing(docs):
     """``docs`` with a null in every column, a repeated row, and more columns that operators use themselves."""
     nulls = docs.sparkSession.createDataFrame([(None, None, None, None, None)], SCHEMA)
     more = docs.unionByName(docs.limit(1)).unionByName(nulls)
-    return more.selectExpr("*", "1 AS score", "'x' AS spans", "'y' AS blob", "2 AS size", "3 AS fp", "4 AS epoch", "5 AS lang_pred", "6 AS component")
+    return more.selectExpr(
+        "*",
+        "1 AS score",
+        "'x' AS spans",
+        "'y' AS blob",
+        "2 AS size",
+        "3 AS fp",
+        "4 AS epoch",
+        "5 AS lang_pred",
+        "6 AS component",
+    )

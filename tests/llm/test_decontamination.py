@@ -33,11 +33,15 @@ def test_finds_copies_and_edited_copies_only(spark):
             item = item[:10] + item[11:25] + ["new"] + item[25:]
         texts[i] = f"{texts[i]} {' '.join(item).upper()}, {texts[i]}"
         want.add((i, i % 12))
-    benchmark = spark.createDataFrame([*enumerate(items), (50, None), (51, ""), (52, "two words"), (None, None)], "item_id long, text string")
+    benchmark = spark.createDataFrame(
+        [*enumerate(items), (50, None), (51, ""), (52, "two words"), (None, None)], "item_id long, text string"
+    )
     for block in (10**9, 300):
         out = decontamination.find_leaks(rows.documents(spark, texts), benchmark, block_chars=block).collect()
         assert {(r.doc_id, r.item_id) for r in out} == want and len(out) == len(want)
-        assert all(r.similarity == 1 for r in out if r.doc_id % 2 == 0) and all(0.7 < r.similarity < 1 for r in out if r.doc_id % 2)
+        assert all(
+            r.similarity == 1 for r in out if r.doc_id % 2 == 0
+        ) and all(0.7 < r.similarity < 1 for r in out if r.doc_id % 2)
 
 
 def test_a_passage_that_most_documents_share_is_still_found(spark):

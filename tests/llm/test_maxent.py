@@ -33,7 +33,9 @@ def test_class_probabilities_add_up():
     weights = rng.normal(size=(maxent.BUCKETS, maxent.CLASSES)).astype(np.float32)
     bias = rng.normal(size=maxent.CLASSES).astype(np.float32)
     buckets = np.repeat(rng.integers(0, maxent.BUCKETS, (1, 2)), maxent.CLASSES, 0)
-    assert np.exp(maxent.class_logs(weights, bias, buckets, np.arange(maxent.CLASSES))).sum() == pytest.approx(1, abs=1e-4)
+    assert np.exp(
+        maxent.class_logs(weights, bias, buckets, np.arange(maxent.CLASSES))
+    ).sum() == pytest.approx(1, abs=1e-4)
 
 
 def test_odd_and_empty_tables(spark):

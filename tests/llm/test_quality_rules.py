@@ -15,12 +15,20 @@ def plain_measures(text):
     often = Counter(windows)
     covered = {i + k for i, w in enumerate(windows) if often[w] > 1 for k in range(5)}
     lines = [x for x in text.split("\n") if WORD.search(x)]
-    return len(words), sum(map(len, words)), sum(text.count(c) for c in "#*$%&|<>"), len(lines) - len(set(lines)), len(covered)
+    return len(words), sum(map(len, words)), sum(
+        text.count(c) for c in "#*$%&|<>"
+    ), len(lines) - len(set(lines)), len(covered)
 
 
 def test_measures_equal_brute_force(spark):
     rng = random.Random(1)
-    texts = ["".join(rng.choices(["a ", "b ", "é", "😀 ", "\n", "\t", " ", "#", "<x>", " ", "a b a b a ", "!"], k=rng.randint(0, 60))) for _ in range(500)]
+    texts = [
+        "".join(
+            rng.choices(
+                ["a ", "b ", "é", "😀 ", "\n", "\t", " ", "#", "<x>", " ", "a b a b a ", "!"], k=rng.randint(0, 60)
+            )
+        ) for _ in range(500)
+    ]
     texts += [None, "", " \n \n", "a b c d e " * 30_000, "x" * 200_000]
     out = {r.doc_id: r for r in quality_rules.ledger(rows.documents(spark, texts)).collect()}
     for i, text in enumerate(texts):
@@ -29,7 +37,9 @@ def test_measures_equal_brute_force(spark):
 
 
 def test_policies_and_ablations_read_the_bits(spark):
-    texts = ["one two"] * 3 + ["%% ## && ** aa bb cc dd ee ff gg hh"] * 2 + ["%%% a"] + [rows.prose(random.Random(2), 60)] * 4
+    texts = ["one two"] * 3 + [
+        "%% ## && ** aa bb cc dd ee ff gg hh"
+    ] * 2 + ["%%% a"] + [rows.prose(random.Random(2), 60)] * 4
     ledger = quality_rules.ledger(rows.documents(spark, texts))
     assert ledger.where(quality_rules.passes("v2")).count() == 4
     assert ledger.where(quality_rules.passes("base")).count() == 6
@@ -40,4 +50,6 @@ def test_policies_and_ablations_read_the_bits(spark):
 def test_odd_and_empty_tables(spark):
     docs = rows.documents(spark, ["a", None])
     assert quality_rules.ledger(rows.clashing(docs)).count() == 4
-    assert quality_rules.ledger(docs.limit(0)).count() == 0 == quality_rules.ablations(quality_rules.ledger(docs.limit(0))).count()
+    assert quality_rules.ledger(docs.limit(0)).count() == 0 == quality_rules.ablations(
+        quality_rules.ledger(docs.limit(0))
+    ).count()

@@ -42,7 +42,9 @@ def test_components_equal_brute_force(spark):
     got = {r.doc_id: r for r in simhash.near_duplicates(rows.documents(spark, texts)).collect()}
     fps = [plain_fingerprint(t) for t in texts]
     want = plain_components(range(len(texts)), fps, 2)
-    assert {i: (r.fingerprint, r.component_id) for i, r in got.items()} == {i: (f"{fps[i]:016x}", want[i]) for i in want}
+    assert {
+        i: (r.fingerprint, r.component_id) for i, r in got.items()
+    } == {i: (f"{fps[i]:016x}", want[i]) for i in want}
     assert len(set(want.values())) < len(texts) - 5
 
 

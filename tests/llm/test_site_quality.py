@@ -10,7 +10,9 @@ def corpus(spark):
     """Clean and junk texts; source s0 holds mostly junk."""
     rng = random.Random(1)
     good = {i: rng.random() < (0.2 if i % 3 == 0 else 0.95) for i in range(600)}
-    texts = [rows.prose(rng, 60) if good[i] else " ".join(w + "%%%" for w in rows.prose(rng, 60).split()) for i in range(600)]
+    texts = [
+        rows.prose(rng, 60) if good[i] else " ".join(w + "%%%" for w in rows.prose(rng, 60).split()) for i in range(600)
+    ]
     for i in range(0, 600, 10):
         texts[i] = "short"  # says nothing about its quality
     return rows.documents(spark, texts), good
@@ -18,9 +20,15 @@ def corpus(spark):
 
 def test_held_out_accuracy_and_site_priors(spark):
     docs, good = corpus(spark)
-    marks = spark.createDataFrame([(i, int(g)) for i, g in good.items()] + [(None, 1), (4, None)], "doc_id long, quality int")
+    marks = spark.createDataFrame(
+        [(i, int(g)) for i, g in good.items()] + [(None, 1), (4, None)], "doc_id long, quality int"
+    )
     measured = site_quality.measure(docs, F.col("source"), F.col("lang"))
-    out = {r.doc_id: r for r in site_quality.score_quality(measured, *site_quality.fit(measured, marks.where("doc_id % 4 <> 0"))).collect()}
+    out = {
+        r.doc_id: r for r in site_quality.score_quality(
+            measured, *site_quality.fit(measured, marks.where("doc_id % 4 <> 0"))
+        ).collect()
+    }
     held = [i for i in out if i % 4 == 0 and i % 10]
     assert sum(out[i].predicted == good[i] for i in held) >= 0.97 * len(held)
     assert out[30].site == "s0" and out[30].prior < 0.5 < out[10].prior and out[30].score < out[10].score
