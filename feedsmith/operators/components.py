@@ -24,7 +24,9 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     spark = links.sparkSession
     pairs = links.select(F.col(a).alias("u"), F.col(b).alias("v")).where("u IS NOT NULL AND v IS NOT NULL")
     alone = pairs.where("u = v").select("u", "v")
-    tree = stored(pairs.where("u <> v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct(), "links")
+    tree = stored(
+        pairs.where("u <> v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct(), "links"
+    )
     seen = _signature(tree)
     while seen[0]:
         tree = stored(_small_star(_large_star(tree)), "links")

@@ -125,7 +125,9 @@ def _features(keyed: DataFrame) -> DataFrame:
             F.struct(F.lit("city").alias("feature"), city.alias("value")),
             F.struct(F.lit("currency").alias("feature"), currency.alias("value")),
         ).alias("f1"),
-        F.transform(F.array_compact(locales), lambda x: F.struct(F.lit("locale").alias("feature"), x.alias("value"))).alias("f2"),
+        F.transform(
+            F.array_compact(locales), lambda x: F.struct(F.lit("locale").alias("feature"), x.alias("value"))
+        ).alias("f2"),
     )
     return base.select(JOIN_KEY, "country", F.explode(F.concat("f1", "f2")).alias("f")).select(
         JOIN_KEY, "country", "f.feature", "f.value"
@@ -215,11 +217,15 @@ def impute_countries(listings: DataFrame) -> DataFrame:
     missing = keyed.where(C.country_code().isNull()).groupBy(JOIN_KEY).agg(F.count(F.lit(1)).alias("rows"))
     targets = features.join(missing.select(JOIN_KEY), JOIN_KEY, "left_semi")
     # Keys with the same features get the same answer, so each combination is scored once.
-    combined = targets.groupBy(JOIN_KEY).agg(F.array_sort(F.collect_set(F.struct("feature", "value"))).alias("features"))
+    combined = targets.groupBy(JOIN_KEY).agg(
+        F.array_sort(F.collect_set(F.struct("feature", "value"))).alias("features")
+    )
     combined = combined.withColumn("combination", F.sha2(F.to_json("features"), 256))
     distinct = combined.groupBy("combination").agg(F.min("features").alias("features"))
     predicted = predict_countries(distinct.select(F.col("combination").alias(JOIN_KEY), F.inline("features")), model)
-    predicted = combined.select(JOIN_KEY, "combination").join(predicted.withColumnRenamed(JOIN_KEY, "combination"), "combination")
+    predicted = combined.select(JOIN_KEY, "combination").join(
+        predicted.withColumnRenamed(JOIN_KEY, "combination"), "combination"
+    )
     return missing.join(predicted, JOIN_KEY, "left").select(
         F.col(JOIN_KEY).alias("feed_provider_id"),
         F.col("rows").cast("long"),

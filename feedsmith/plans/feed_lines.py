@@ -44,7 +44,9 @@ DECLARED_PATH_TYPES = {
 def standardize_lines(lines: DataFrame, fail_fast: bool = False, **options) -> DataFrame:
     """Raw lines of both feeds -> the ten-column table, sorted by id."""
     # Each feed is filtered before the check, so that no line is checked twice.
-    listings, reviews = (feeds.check_lines(lines.where(F.col("feed") == feed), fail_fast) for feed in ("property", "review"))
+    listings, reviews = (
+        feeds.check_lines(lines.where(F.col("feed") == feed), fail_fast) for feed in ("property", "review")
+    )
     return standardize(feeds.property_records(listings), feeds.review_records(reviews), **options)
 
 

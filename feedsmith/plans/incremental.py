@@ -198,7 +198,9 @@ def run_resumable(
     reader = spark.readStream.schema(PROPERTY_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
-    stream = drop_missing_keys(rename_key(reader.parquet(tables.stream_pattern(listing_source)))).select(*RECORD_COLUMNS)
+    stream = drop_missing_keys(
+        rename_key(reader.parquet(tables.stream_pattern(listing_source)))
+    ).select(*RECORD_COLUMNS)
     records_path = f"{root}/records"
     state = {"batches": 0, "stopped": False}
 

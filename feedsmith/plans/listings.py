@@ -224,7 +224,13 @@ def duplicate_listing_keys(listings: DataFrame) -> DataFrame:
             F.max("received_at").alias("last_received_at"),
         )
         .where(F.col("records") > 1)
-        .select(JOIN_KEY, F.col("records").cast("long"), F.col("versions").cast("long"), "first_received_at", "last_received_at")
+        .select(
+            JOIN_KEY,
+            F.col("records").cast("long"),
+            F.col("versions").cast("long"),
+            "first_received_at",
+            "last_received_at",
+        )
     )
 
 
@@ -291,7 +297,13 @@ def late_reviews(reviews: DataFrame, allowed_days: int = 14) -> DataFrame:
     return (
         review_elements(reviews)
         .where(F.col("posted_at").isNotNull() & (lag > F.lit(allowed_days * 86_400_000_000)))
-        .select(JOIN_KEY, "score", "posted_at", "received_at", F.floor(lag / F.lit(3_600_000_000)).cast("long").alias("lag_hours"))
+        .select(
+            JOIN_KEY,
+            "score",
+            "posted_at",
+            "received_at",
+            F.floor(lag / F.lit(3_600_000_000)).cast("long").alias("lag_hours"),
+        )
     )
 
 
@@ -332,7 +344,9 @@ def explode_review_records(reviews: DataFrame) -> DataFrame:
 
 def feed_delivery_lag(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Per feed file: its lines, the newest of them, and how long after that its first complete copy landed."""
-    newest = lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("lines"), F.max("received_at").alias("newest_received_at"))
+    newest = lines.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("lines"), F.max("received_at").alias("newest_received_at")
+    )
     landed = files.groupBy("file_name").agg(F.min("stored_at").alias("landed_at"))
     lag = (F.unix_micros("landed_at") - F.unix_micros("newest_received_at")) / 1e6
     return newest.join(landed, "file_name", "left").withColumn("lag_seconds", lag)
@@ -354,13 +368,25 @@ def version_history(listings: DataFrame) -> DataFrame:
     records = keyed_listings(listings).groupBy(JOIN_KEY, "received_at").agg(F.max(values).alias("v"))
     in_order = Window.partitionBy(JOIN_KEY).orderBy("received_at")
     starts = records.withColumn("before", F.lag("v").over(in_order)).where(~F.col("v").eqNullSafe(F.col("before")))
-    return starts.select(JOIN_KEY, F.col("received_at").alias("valid_from"), F.lead("received_at").over(in_order).alias("valid_to"), "v.*")
+    return starts.select(
+        JOIN_KEY,
+        F.col("received_at").alias("valid_from"),
+        F.lead("received_at").over(in_order).alias("valid_to"),
+        "v.*",
+    )
 
 
 def rolling_scores(reviews: DataFrame, days: int = 30) -> DataFrame:
     """Per key and posting day with scores: scores and their mean over that day and the ``days - 1`` before it."""
     elements = drop_missing_keys(rename_key(reviews)).select(JOIN_KEY, F.explode("reviews").alias("r"))
     scored = elements.where("r.score IS NOT NULL AND r.posted_at IS NOT NULL")
-    daily = scored.groupBy(JOIN_KEY, C.utc_day("r.posted_at").alias("day")).agg(F.count("r.score").alias("n"), F.sum("r.score").alias("total"))
+    daily = scored.groupBy(JOIN_KEY, C.utc_day("r.posted_at").alias("day")).agg(
+        F.count("r.score").alias("n"), F.sum("r.score").alias("total")
+    )
     recent = Window.partitionBy(JOIN_KEY).orderBy(F.unix_date("day")).rangeBetween(1 - days, 0)
-    return daily.select(JOIN_KEY, "day", F.sum("n").over(recent).alias("scored"), (F.sum("total").over(recent) / F.sum("n").over(recent)).alias("review_score"))
+    return daily.select(
+        JOIN_KEY,
+        "day",
+        F.sum("n").over(recent).alias("scored"),
+        (F.sum("total").over(recent) / F.sum("n").over(recent)).alias("review_score"),
+    )

@@ -30,7 +30,9 @@ from feedsmith.schemas import JOIN_KEY, PROPERTY_SCHEMA, REVIEW_SCHEMA
 from feedsmith.sources import feeds, tables
 
 
-def file_stream(spark: SparkSession, source: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
+def file_stream(
+    spark: SparkSession, source: str, schema: T.StructType, files_per_batch: int | None = None
+) -> DataFrame:
     """Stream the Parquet files of ``source``: one file, or a folder of part files that may still grow."""
     if not _exists(spark, source):
         raise FileNotFoundError(source)
@@ -204,7 +206,9 @@ def profile_stream(responses: DataFrame, endpoints: DataFrame) -> DataFrame:
 def stream_extract_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     root = session.work_path(spark, "stream_extract_profiles")
     responses = file_stream(spark, tables.table_path(data_dir, "api_responses"), tables.API_RESPONSES_SCHEMA)
-    run_to_end(profile_stream(responses, tables.endpoints(spark, data_dir)), f"{root}/profiles", f"{root}/checkpoints/profiles")
+    run_to_end(
+        profile_stream(responses, tables.endpoints(spark, data_dir)), f"{root}/profiles", f"{root}/checkpoints/profiles"
+    )
     return read_batches(spark, f"{root}/profiles", PROFILE_SCHEMA).drop("batch")
 
 

@@ -97,7 +97,9 @@ def test_hot_keys_hold_every_heavy_key(spark, sf001):
 def test_country_vote_learns_a_real_signal(spark):
     # Made-up listings whose city and currency tell the country, with noise.
     rows = []
-    cities = {"DE": ["berlin", "köln"], "FR": ["paris", "lyon"], "ES": ["madrid", "sevilla"], "US": ["austin", "boston"]}
+    cities = {
+        "DE": ["berlin", "köln"], "FR": ["paris", "lyon"], "ES": ["madrid", "sevilla"], "US": ["austin", "boston"]
+    }
     currency = {"DE": "EUR", "FR": "EUR", "ES": "EUR", "US": "USD"}
     for i in range(2000):
         country = ["US", "US", "DE", "FR", "ES"][i % 5]

@@ -68,7 +68,9 @@ def test_run_summary_joins_its_parts(spark, sf001):
     assert s.dropped_rows_missing_source_id == d[0]
     assert (s.final_schema, s.exactly_ten_columns) == tuple(k)
     assert s.source_a_path.endswith("listings.parquet") and s.source_b_path.endswith("reviews.parquet")
-    assert s.source_a_columns == ["source_id", "name", "description", "location", "currency", "rating", "price", "received_at"]
+    assert s.source_a_columns == [
+        "source_id", "name", "description", "location", "currency", "rating", "price", "received_at"
+    ]
     assert s.source_a_rows - s.dropped_rows_missing_source_id == s.post_join_rows == s.final_output_rows
 
 

@@ -33,12 +33,23 @@ LINES = [
 @pytest.fixture(scope="module")
 def lines(spark):
     rows = [(i, feed, f"{feed}/2026-01-05/batch-0000.jsonl", i, T0, body) for i, feed, body in LINES]
-    return spark.createDataFrame(rows, "line_id long, feed string, file_name string, line_no int, received_at timestamp, body string")
+    return spark.createDataFrame(
+        rows, "line_id long, feed string, file_name string, line_no int, received_at timestamp, body string"
+    )
 
 
 def test_quarantine_reasons(lines):
     got = {r.line_id: r.reason for r in feeds.quarantine(feeds.check_lines(lines)).collect()}
-    assert got == {3: "malformed", 4: "malformed", 5: "malformed", 6: "empty", 7: "null", 8: "malformed", 9: "malformed", 13: "malformed"}
+    assert got == {
+        3: "malformed",
+        4: "malformed",
+        5: "malformed",
+        6: "empty",
+        7: "null",
+        8: "malformed",
+        9: "malformed",
+        13: "malformed",
+    }
 
 
 def test_quarantine_keeps_body_verbatim(lines):
@@ -61,7 +72,12 @@ def test_fail_fast_names_the_line(lines):
 
 
 def test_drift_reports_first_unknown_level_and_wrong_types():
-    record = {"id": True, "name": {"it": "x", "en-us": 5}, "description": {"trader": {"licence": None}}, "rating": {"stars": "4"}}
+    record = {
+        "id": True,
+        "name": {"it": "x", "en-us": 5},
+        "description": {"trader": {"licence": None}},
+        "rating": {"stars": "4"},
+    }
     assert drift_issues(record, PROPERTY_LINE_SPEC) == {
         ("id", "wrong_type"),
         ("name.it", "unknown"),

@@ -12,13 +12,31 @@ from feedsmith.plans import audit
 from feedsmith.schemas import CONTRACT_COLUMNS, PROPERTY_SCHEMA, REVIEW_SCHEMA
 
 PROPERTIES = [
-    {"id": "1", "name": {"en-us": " Sea View ", "de": "Meerblick"}, "description": {"trader": {"address": {"city": " Miami ", "country": "gb"}}}, "location": {"country": "us"}, "currency": "USD", "rating": {"stars": 4}},
-    {"id": "2", "name": {"de": "Gästehaus Süd", "fr": "Auberge"}, "description": {"trader": {"address": {"city": "München", "country": "de"}}}, "currency": "eur"},
+    {
+        "id": "1",
+        "name": {"en-us": " Sea View ", "de": "Meerblick"},
+        "description": {"trader": {"address": {"city": " Miami ", "country": "gb"}}},
+        "location": {"country": "us"},
+        "currency": "USD",
+        "rating": {"stars": 4},
+    },
+    {
+        "id": "2",
+        "name": {"de": "Gästehaus Süd", "fr": "Auberge"},
+        "description": {"trader": {"address": {"city": "München", "country": "de"}}},
+        "currency": "eur",
+    },
     {"id": "3", "name": {"fr": "Hôtel & Spa!", "es": "Hotel"}, "location": {"country": "fr"}, "rating": {"stars": 3.5}},
     {"id": "4", "name": {"es": "¡Casa_Sol!"}},
     {"id": "5", "name": {"it": "Albergo"}, "description": {"trader": {"address": {"city": "Oslo"}}}},
     {"id": "6"},
-    {"id": "7", "name": {"en-us": "", "de": "Ungenutzt"}, "description": {"trader": {"address": {"city": "Rome", "country": "it"}}}, "location": {"country": ""}, "currency": ""},
+    {
+        "id": "7",
+        "name": {"en-us": "", "de": "Ungenutzt"},
+        "description": {"trader": {"address": {"city": "Rome", "country": "it"}}},
+        "location": {"country": ""},
+        "currency": "",
+    },
     {"id": "8", "name": {"en-us": "東京"}, "location": {"country": "jp"}},
     {"id": "10", "name": {"en-us": "Twin"}},
     {"id": "10", "name": {"en-us": "Twin"}},
@@ -53,7 +71,9 @@ EXPECTED = [
 
 @pytest.fixture(scope="module")
 def feeds(spark):
-    listings = spark.read.schema(PROPERTY_SCHEMA).json(spark.sparkContext.parallelize([json.dumps(r) for r in PROPERTIES]))
+    listings = spark.read.schema(PROPERTY_SCHEMA).json(
+        spark.sparkContext.parallelize([json.dumps(r) for r in PROPERTIES])
+    )
     reviews = spark.read.schema(REVIEW_SCHEMA).json(spark.sparkContext.parallelize([json.dumps(r) for r in REVIEWS]))
     return listings, reviews
 
@@ -115,4 +135,6 @@ def test_slug_laws(spark):
     assert rows["東京"].s == ""
     for r in rows.values():
         assert r.s == r.again
-        assert r.s == "" or all(part and part.isascii() and part.isalnum() and part == part.lower() for part in r.s.split("-"))
+        assert r.s == "" or all(
+            part and part.isascii() and part.isalnum() and part == part.lower() for part in r.s.split("-")
+        )

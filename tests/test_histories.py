@@ -40,7 +40,10 @@ def test_version_history(spark, sf0001):
 def test_inferred_schema_names_every_path_and_type(spark):
     # Made-up feed lines: a quoted number, an unknown field and a line that is not JSON.
     bodies = ['{"id": 1, "price": "5", "pool": true}', '{"id": "a", "price": 5.5}', "{"]
-    lines = spark.createDataFrame([(i, "property", "f", i, b) for i, b in enumerate(bodies)], "line_id long, feed string, file_name string, line_no int, body string")
+    lines = spark.createDataFrame(
+        [(i, "property", "f", i, b) for i, b in enumerate(bodies)],
+        "line_id long, feed string, file_name string, line_no int, body string",
+    )
     out = {r.path: r for r in feed_lines.inferred_path_types(lines).collect()}
     assert (out["pool"].status, out["pool"].lines) == ("undeclared", 1)
     assert (out["price"].status, out["price"].lines) == ("type_differs", 2)

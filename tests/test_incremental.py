@@ -95,4 +95,7 @@ def test_a_merge_keeps_the_stored_bucket_count(spark, feeds, tmp_path):
     inc.merge_listing_delivery(one, target, buckets=5)
     assert len(before - files()) == 1  # other buckets keep their files
     inc.merge_listing_delivery(listings, once)
-    assert same_rows(spark_rows(inc.read_merged_listings(spark, target, reviews)), spark_rows(inc.read_merged_listings(spark, once, reviews)))
+    assert same_rows(
+        spark_rows(inc.read_merged_listings(spark, target, reviews)),
+        spark_rows(inc.read_merged_listings(spark, once, reviews)),
+    )

@@ -18,7 +18,11 @@ BODIES = [
     (1, 200, "{}"),
     (2, 200, '{"products": []}'),
     (3, 200, '{"products": null, "total": 7}'),
-    (4, 200, '{"products": [{"id": 1, "title": "A", "price": "12.50"}, {"id": "2", "title": 3, "price": null}], "total": 2}'),
+    (
+        4,
+        200,
+        '{"products": [{"id": 1, "title": "A", "price": "12.50"}, {"id": "2", "title": 3, "price": null}], "total": 2}',
+    ),
     (5, 200, '{"products": [{"z": 1, "a": null}], "total": 2.5}'),
     (6, 200, '{"products": [7, {"id": 9, "brand": "B", "price": 4}], "total": 100}'),
     (7, 404, '{"message": "not found"}'),
@@ -92,8 +96,13 @@ def test_repeated_keys_and_text_elements(spark):
         (2, '{"total": 5, "products": [{"id": 4}], "total": 6}'),
         (3, '{"products": ["{\\"x\\": 1}", {"id": 5}]}'),
     ]
-    responses = spark.createDataFrame([(i, 11, "u", T0, 200, b) for i, b in bodies], "response_id long, endpoint_id long, url string, fetched_at timestamp, status int, body string")
-    parsed = P.parse_bodies(P.with_list_field(responses, spark.createDataFrame([(11, "products")], "endpoint_id long, list_field string")))
+    responses = spark.createDataFrame(
+        [(i, 11, "u", T0, 200, b) for i, b in bodies],
+        "response_id long, endpoint_id long, url string, fetched_at timestamp, status int, body string",
+    )
+    parsed = P.parse_bodies(
+        P.with_list_field(responses, spark.createDataFrame([(11, "products")], "endpoint_id long, list_field string"))
+    )
     got = {r.response_id: (r.products_rows, r.total, r.products_keys) for r in P.profile(parsed).collect()}
     assert got == {1: (1, 1, ["id", "a"]), 2: (1, 6, ["id"]), 3: (2, None, [])}
     assert {(r.response_id, r.id) for r in P.unnest(parsed).collect()} == {(1, 3), (2, 4), (3, None), (3, 5)}

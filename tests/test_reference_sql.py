@@ -112,7 +112,9 @@ def _check(spark, data_dir, name):
 
 
 def test_every_reference_sql_has_a_query():
-    assert set(NAMES) | {"scan_property_feed", "scan_review_feed", "fetch_rest_pages", "land_raw_payloads", "extract_product_pages"} >= set(SQL)
+    assert set(NAMES) | {
+        "scan_property_feed", "scan_review_feed", "fetch_rest_pages", "land_raw_payloads", "extract_product_pages"
+    } >= set(SQL)
 
 
 @pytest.mark.parametrize("name", NAMES)
