@@ -10,10 +10,10 @@ import argparse
 import inspect
 
 from feedsmith import session
-from feedsmith.plans import approximate, catalog, feed_lines, incremental, publish
+from feedsmith.plans import approximate, catalog, feed_lines, incremental, loads, publish, refine
 from feedsmith.streaming import jobs as streaming
 
-MODULES = (catalog, feed_lines, approximate, publish, incremental, streaming)
+MODULES = (catalog, feed_lines, approximate, refine, publish, incremental, loads, streaming)
 
 
 def named_queries() -> dict:

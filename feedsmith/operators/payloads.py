@@ -161,3 +161,42 @@ def price_changes(records: DataFrame) -> DataFrame:
     before = F.lag("price").over(Window.partitionBy("id").orderBy("fetched_at", "response_id", "pos"))
     changed = priced.withColumn("old_price", before).where(F.col("old_price") != F.col("price"))
     return changed.select("id", "response_id", "pos", "fetched_at", "old_price", F.col("price").alias("new_price"))
+
+
+SKIPPED_URL = r"^(.*?[?&]skip=)([0-9]+)(.*)$"
+
+
+def fetched_pages(parsed: DataFrame) -> DataFrame:
+    """Per requested page: its series (``head`` and ``tail`` of the address around the skip), requests and outcome.
+
+    ``covered`` tells whether a response was usable and held the list field as an array, ``total`` is the greatest
+    one that such a response declared, and ``last_status`` the status of the latest request.
+    """
+    whole = (F.col("status") == 200) & F.col("body_reason").isNull() & F.col("records").isNotNull()
+    part = lambda group: F.regexp_extract("url", SKIPPED_URL, group)
+    seen = parsed.select(
+        *("endpoint_id", "url", "status", "fetched_at", "response_id"),
+        F.coalesce(whole, F.lit(False)).alias("covered"),
+        F.when(whole, declared_total()).alias("total"),
+    )
+    pages = seen.groupBy("endpoint_id", "url").agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.bool_or("covered").alias("covered"),
+        F.max("total").alias("total"),
+        F.max_by("status", F.struct("fetched_at", "response_id")).alias("last_status"),
+    )
+    return pages.select("*", part(1).alias("head"), part(3).alias("tail"))
+
+
+def missing_pages(pages: DataFrame) -> DataFrame:
+    """Pages of every series, up to its total, that no usable response covers; ``pages`` is read twice."""
+    series = pages.where("head <> ''").groupBy("endpoint_id", "head", "tail").agg(F.max("total").alias("total"))
+    limit = F.regexp_extract(F.concat("head", "tail"), r"[?&]limit=([0-9]+)", 1).try_cast("long")
+    sized = series.withColumn("size", limit).where("total > 0 AND size > 0")
+    expected = sized.select(
+        "endpoint_id", "head", "tail", F.explode(F.sequence(F.lit(0).cast("long"), F.col("total") - 1, "size")).alias("skip")
+    ).select("endpoint_id", F.concat("head", F.col("skip").cast("string"), "tail").alias("url"), "skip")
+    found = pages.select("endpoint_id", "url", "attempts", "covered", "last_status")
+    return expected.join(found, ["endpoint_id", "url"], "left").where("covered IS NOT TRUE").select(
+        "endpoint_id", "url", "skip", F.coalesce("attempts", F.lit(0)).cast("long").alias("attempts"), "last_status"
+    )

@@ -51,11 +51,11 @@ def contract_mapping(
     return cols
 
 
-def project_contract(joined: DataFrame, **options) -> DataFrame:
-    """Exactly the ten contract columns, in order and with contract types."""
+def project_contract(joined: DataFrame, keep: Sequence[str] = (), **options) -> DataFrame:
+    """Exactly the ten contract columns, in order and with contract types, then the feed columns named in ``keep``."""
     mapping = contract_mapping(**options)
-    out = joined.select([expr.cast(f.dataType).alias(name) for (name, expr), f in zip(mapping, CONTRACT_SCHEMA.fields)])
-    return out
+    cols = [expr.cast(f.dataType).alias(name) for (name, expr), f in zip(mapping, CONTRACT_SCHEMA.fields)]
+    return joined.select(*cols, *keep)
 
 
 def left_enrich(keyed: DataFrame, scores: DataFrame, key: str = JOIN_KEY) -> DataFrame:

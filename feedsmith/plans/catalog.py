@@ -24,6 +24,7 @@ from feedsmith.operators.standardize import (
 from feedsmith.plans import audit
 from feedsmith.plans import listings as L
 from feedsmith.schemas import JOIN_KEY
+from feedsmith.session import stored
 from feedsmith.sources import tables
 
 
@@ -326,6 +327,11 @@ def product_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.price_changes(P.unnest(_parsed_responses(spark, data_dir), ("fetched_at",)))
 
 
+def plan_catalogue_refetch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalogue pages that no usable response covers yet, with how often they were tried."""
+    return P.missing_pages(stored(P.fetched_pages(_parsed_responses(spark, data_dir)), "fetched-pages"))
+
+
 def feed_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seconds between the newest line of every feed file and the landing of its first complete copy."""
     return L.feed_delivery_lag(tables.feed_lines(spark, data_dir), tables.feed_files(spark, data_dir))

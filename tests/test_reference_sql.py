@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from feedsmith.plans import approximate, catalog, feed_lines, incremental, publish
+from feedsmith.plans import approximate, catalog, feed_lines, incremental, loads, publish, refine
 from feedsmith.plans.sql import load_reference_sql
 from feedsmith.streaming import jobs as streaming
 from tests.compare import diff, duckdb_connection, duckdb_rows, same_rows, spark_rows
@@ -53,6 +53,11 @@ LIBRARY_QUERIES = {
     "late_reviews": catalog.late_reviews,
     "feed_delivery_lag": catalog.feed_delivery_lag,
     "rolling_review_scores": catalog.rolling_review_scores,
+    "plan_catalogue_refetch": catalog.plan_catalogue_refetch,
+    "convert_prices_to_usd": refine.convert_prices_to_usd,
+    "gate_listings_before_publish": refine.gate_listings_before_publish,
+    "load_complete_feed_files": loads.load_complete_feed_files,
+    "sync_changed_listings": loads.sync_changed_listings,
     "payload_profile": catalog.payload_profile,
     "preview_records": catalog.preview_records,
     "unnest_envelope": catalog.unnest_envelope,
@@ -100,6 +105,11 @@ ODD_NAMES = [
     "product_catalogue_latest",
     "endpoint_fetch_health",
     "top_reviewed_listings",
+    "plan_catalogue_refetch",
+    "convert_prices_to_usd",
+    "gate_listings_before_publish",
+    "load_complete_feed_files",
+    "sync_changed_listings",
 ]
 
 
