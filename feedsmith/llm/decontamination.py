@@ -26,7 +26,7 @@ STRETCH = 4
 #: Least similarity of a leak: alignment score over the item's length.
 MIN_SIMILARITY = 0.5
 #: Characters of benchmark text searched for in one pass over the corpus.
-BLOCK_CHARS = 50_000_000
+BLOCK_CHARS = 5_000_000
 #: Cells of alignment rows that are computed together.
 LANE_CELLS = 200_000
 
