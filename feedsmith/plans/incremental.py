@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedsmith import session
 from feedsmith.functions import columns as C
@@ -23,7 +24,10 @@ from feedsmith.sources import tables
 FOLDED = "delivery_date date, upto long"
 
 # Listing record columns kept in merged state (the feed schema with the key renamed).
-RECORD_COLUMNS = [JOIN_KEY if f.name == "id" else f.name for f in PROPERTY_SCHEMA.fields]
+RECORD_SCHEMA = T.StructType(
+    [T.StructField(JOIN_KEY if f.name == "id" else f.name, f.dataType) for f in PROPERTY_SCHEMA.fields]
+)
+RECORD_COLUMNS = RECORD_SCHEMA.fieldNames()
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -46,50 +50,62 @@ def _version_order() -> F.Column:
     return F.struct(F.col("received_at"), F.xxhash64(*[F.col(f"`{c}`") for c in RECORD_COLUMNS]))
 
 
-def merge_listing_delivery(delivery: DataFrame, target_path: str, buckets: int = 64) -> None:
-    """Merge one delivery of listing records into the keyed target.
+def merge_rows(rows: DataFrame, target_path: str, keys: list[str], order: F.Column, buckets: int = 64) -> None:
+    """Merge ``rows`` into a keyed target that keeps, per key, the row with the greatest ``order``.
 
-    The target is bucketed by a hash of the key into ``buckets=N/bucket=B`` folders.  The
-    number of buckets is set by the first merge; later merges use the stored one.  A
-    merge reads and rewrites only the buckets that the delivery touches: their rows and the delivery's
-    are reduced to the latest version per key, staged, and then swapped in with a dynamic partition
+    The target is bucketed by a hash of the keys into ``buckets=N/bucket=B`` folders.  The
+    number of buckets is set by the first merge that has rows; later merges use the stored one.  A
+    merge reads and rewrites only the buckets that the rows touch: their rows and the new
+    ones are reduced to the latest per key, staged, and then swapped in with a dynamic partition
     overwrite (a table cannot be overwritten while the same job reads it).  A large
-    bucket is written by several tasks.  Merging the same delivery again, or deliveries in
+    bucket is written by several tasks.  Merging the same rows again, or in
     another order, gives the same target.
     """
-    spark = delivery.sparkSession
-    current = spark.read.parquet(target_path) if _exists(spark, target_path) else None
-    if current is not None:
-        stored = current.select("buckets").first()
-        buckets = stored[0] if stored else buckets
-    bucket = F.pmod(F.xxhash64(JOIN_KEY), F.lit(buckets)).cast("int")
-    keyed = drop_missing_keys(rename_key(delivery)).select(*RECORD_COLUMNS)
-    keyed = keyed.withColumn("buckets", F.lit(buckets)).withColumn("bucket", bucket)
-    parts = ["buckets", "bucket"]
-    if current is None:
-        _latest_in_buckets(keyed).write.mode("overwrite").partitionBy(*parts).parquet(target_path)
+    spark, parts = rows.sparkSession, ["buckets", "bucket"]
+    current = read_target(spark, target_path, rows.schema) if _exists(spark, target_path) else None
+    stored = current.select("buckets").first() if current is not None else None
+    buckets = stored[0] if stored else buckets
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+    dealt = rows.withColumn("buckets", F.lit(buckets)).withColumn("bucket", bucket)
+
+    def latest(of: DataFrame) -> DataFrame:
+        row = F.max_by(F.struct(*[F.col(f"`{c}`") for c in rows.columns]), order).alias("r")
+        found = of.groupBy(*parts, *[F.col(k).alias(f"_{k}") for k in keys]).agg(row)
+        return found.select("r.*", *parts).hint("rebalance", *parts)
+
+    if not stored:
+        latest(dealt).write.mode("overwrite").partitionBy(*parts).parquet(target_path)
         return
-    touched = [r[0] for r in keyed.select("bucket").distinct().collect()]
+    dealt = session.stored(dealt, "merge-rows")
+    touched = [r[0] for r in dealt.select("bucket").distinct().collect()]
     if not touched:
         return
-    kept = current.where(F.col("bucket").isin(touched)).select(*RECORD_COLUMNS, *parts)
-    staging = session.work_path(spark, "merge-staging")
-    _latest_in_buckets(kept.unionByName(keyed)).write.partitionBy(*parts).parquet(staging)
-    staged = spark.read.parquet(staging).hint("rebalance", *parts)
-    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(target_path)
+    staged = session.stored(latest(current.where(F.col("bucket").isin(touched)).unionByName(dealt)), "merge-staging")
+    staged.hint("rebalance", *parts).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    ).partitionBy(*parts).parquet(target_path)
 
 
-def _latest_in_buckets(records: DataFrame) -> DataFrame:
-    """Latest version per key, dealt out by bucket."""
-    latest = records.groupBy("buckets", "bucket", JOIN_KEY).agg(
-        F.max_by(F.struct(*[F.col(f"`{c}`") for c in RECORD_COLUMNS]), _version_order()).alias("r")
-    )
-    return latest.select("r.*", "buckets", "bucket").hint("rebalance", "buckets", "bucket")
+def read_target(spark: SparkSession, target_path: str, schema: T.StructType) -> DataFrame:
+    """A merged target with its ``buckets`` and ``bucket``; one that never got a row is empty."""
+    parts = [T.StructField("buckets", T.IntegerType()), T.StructField("bucket", T.IntegerType())]
+    return spark.read.schema(T.StructType([*schema.fields, *parts])).parquet(target_path)
+
+
+def merge_listing_delivery(delivery: DataFrame, target_path: str, buckets: int = 64) -> None:
+    """Merge one delivery of listing records into the target, which keeps each key's latest version."""
+    keyed = drop_missing_keys(rename_key(delivery)).select(*RECORD_COLUMNS)
+    merge_rows(keyed, target_path, [JOIN_KEY], _version_order(), buckets)
+
+
+def merged_records(spark: SparkSession, target_path: str) -> DataFrame:
+    """The latest listing record of every key in the merged target."""
+    return read_target(spark, target_path, RECORD_SCHEMA).select(*RECORD_COLUMNS)
 
 
 def read_merged_listings(spark: SparkSession, target_path: str, reviews: DataFrame) -> DataFrame:
     """The merged target standardized, with scores pooled over all reviews."""
-    records = spark.read.parquet(target_path).select(*RECORD_COLUMNS)
+    records = merged_records(spark, target_path)
     scores = avg_review_score(drop_missing_keys(rename_key(reviews)))
     return sort_by_id(standardize_records(records, scores))
 

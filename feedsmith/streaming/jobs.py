@@ -7,8 +7,8 @@ replaces its own ``batch=N`` folder, so a batch replayed after a failure
 rewrites the same rows, and the checkpoint records which batches are done.
 
 Running aggregates (per-key review totals, daily counts) are streaming aggregations in update mode: the state store holds one
-entry per key, and each batch writes only the keys it changed.  Readers take,
-per key, the row of the latest batch.  Review totals have no watermark on
+entry per key, and each batch merges only the keys it changed into a keyed
+target, so reads don't grow with the number of batches.  Review totals have no watermark on
 purpose: a review record arriving late still counts for its key or day.
 """
 
@@ -25,7 +25,15 @@ from feedsmith.operators import payloads as P
 from feedsmith.operators.keys import drop_missing_keys, rename_key
 from feedsmith.operators.reviews import review_totals, score_from_totals
 from feedsmith.operators.standardize import left_enrich, project_contract, sort_by_id
-from feedsmith.plans.incremental import RECORD_COLUMNS, _exists, merge_listing_delivery
+from feedsmith.plans.incremental import (
+    RECORD_COLUMNS,
+    RECORD_SCHEMA,
+    _exists,
+    merge_listing_delivery,
+    merge_rows,
+    merged_records,
+    read_target,
+)
 from feedsmith.schemas import JOIN_KEY, PROPERTY_SCHEMA, REVIEW_SCHEMA
 from feedsmith.sources import feeds, tables
 
@@ -49,11 +57,10 @@ def _batch_writer(path: str):
     return write
 
 
-def run_to_end(df: DataFrame, sink_path: str, checkpoint: str, output_mode: str = "append") -> None:
+def run_to_end(df: DataFrame, sink_path: str, checkpoint: str) -> None:
     """Run a stream over everything available now, one folder per batch."""
     query = (
-        df.writeStream.outputMode(output_mode)
-        .foreachBatch(_batch_writer(sink_path))
+        df.writeStream.foreachBatch(_batch_writer(sink_path))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -68,12 +75,27 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     return spark.read.schema(T.StructType(schema.fields + [T.StructField("batch", T.LongType())])).parquet(path)
 
 
-def latest_per_key(spark: SparkSession, path: str, schema: T.StructType, keys: list[str]) -> DataFrame:
-    """Per key, the row of the most recent batch of an update-mode sink."""
-    rows = read_batches(spark, path, schema)
-    values = [f.name for f in schema.fields if f.name not in keys]
-    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("v"))
-    return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+def merge_to_end(df: DataFrame, target_path: str, checkpoint: str, keys: list[str]) -> None:
+    """Run an aggregating stream over everything available now, merging each batch's changed keys into a target."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        merge_rows(batch.withColumn("batch", F.lit(batch_id).cast("long")), target_path, keys, F.col("batch"))
+
+    query = (
+        df.writeStream.outputMode("update")
+        .foreachBatch(write)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+
+
+def read_merged(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The rows of a merged target; a stream that had no batch yet gives none."""
+    if not _exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return read_target(spark, path, schema).select(*schema.fieldNames())
 
 
 # Review scores ----------------------------------------------------------------------------------
@@ -97,11 +119,11 @@ def maintain_review_scores(
     spark: SparkSession, review_folder: str, root: str, files_per_batch: int | None = None
 ) -> None:
     stream = file_stream(spark, review_folder, REVIEW_SCHEMA, files_per_batch)
-    run_to_end(review_totals_stream(stream), f"{root}/totals", f"{root}/checkpoints/totals", "update")
+    merge_to_end(review_totals_stream(stream), f"{root}/totals", f"{root}/checkpoints/totals", [JOIN_KEY])
 
 
 def current_review_scores(spark: SparkSession, root: str) -> DataFrame:
-    totals = latest_per_key(spark, f"{root}/totals", TOTALS_SCHEMA, [JOIN_KEY])
+    totals = read_merged(spark, f"{root}/totals", TOTALS_SCHEMA)
     return totals.select(JOIN_KEY, score_from_totals().alias("review_score"))
 
 
@@ -113,11 +135,6 @@ def stream_review_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Standardized listings ----------------------------------------------------------------------------
 
-RECORD_SCHEMA = T.StructType(
-    [T.StructField(JOIN_KEY if f.name == "id" else f.name, f.dataType) for f in PROPERTY_SCHEMA.fields]
-)
-
-
 def append_listing_records(
     spark: SparkSession, listing_folder: str, root: str, files_per_batch: int | None = None
 ) -> None:
@@ -156,7 +173,7 @@ def stream_upsert_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     root = session.work_path(spark, "stream_upsert_listings")
     upsert_listing_stream(spark, tables.table_path(data_dir, "listings"), root)
     maintain_review_scores(spark, tables.table_path(data_dir, "reviews"), root)
-    return standardized_view(spark, spark.read.parquet(f"{root}/target").select(*RECORD_COLUMNS), root)
+    return standardized_view(spark, merged_records(spark, f"{root}/target"), root)
 
 
 # Daily review counts ----------------------------------------------------------------------------------
@@ -183,8 +200,8 @@ def daily_counts_stream(reviews: DataFrame) -> DataFrame:
 def stream_daily_review_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     root = session.work_path(spark, "stream_daily_review_counts")
     stream = file_stream(spark, tables.table_path(data_dir, "reviews"), REVIEW_SCHEMA)
-    run_to_end(daily_counts_stream(stream), f"{root}/daily", f"{root}/checkpoints/daily", "update")
-    return latest_per_key(spark, f"{root}/daily", DAILY_SCHEMA, [JOIN_KEY, "day"])
+    merge_to_end(daily_counts_stream(stream), f"{root}/daily", f"{root}/checkpoints/daily", [JOIN_KEY, "day"])
+    return read_merged(spark, f"{root}/daily", DAILY_SCHEMA)
 
 
 # API profiles and raw line quarantine -------------------------------------------------------------------

@@ -99,3 +99,23 @@ def test_a_merge_keeps_the_stored_bucket_count(spark, feeds, tmp_path):
         spark_rows(inc.read_merged_listings(spark, target, reviews)),
         spark_rows(inc.read_merged_listings(spark, once, reviews)),
     )
+
+
+def test_feeds_of_one_day_or_without_rows(spark, feeds, tmp_path):
+    listings, reviews = feeds
+    day = listings.where(utc_day("received_at") == listings.select(F.min(utc_day("received_at"))).first()[0])
+    for name, feed in (("day", day), ("none", listings.limit(0))):
+        feed.write.parquet(f"{tmp_path}/{name}/listings.parquet")
+        reviews.write.parquet(f"{tmp_path}/{name}/reviews.parquet")
+        got = inc.upsert_latest_listings(spark, f"{tmp_path}/{name}")
+        assert got.count() == feed.where("id IS NOT NULL").select("id").distinct().count()
+
+
+def test_merged_rows_keep_null_keys(spark, tmp_path):
+    rows = lambda *values: spark.createDataFrame(values, "k string, v long, n long")
+    target = str(tmp_path / "t")
+    inc.merge_rows(rows((None, 1, 1), ("a", 1, 1)), target, ["k"], F.col("n"), buckets=3)
+    for _ in range(2):
+        inc.merge_rows(rows((None, 2, 2), ("a", 0, 0), ("b", 2, 2)), target, ["k"], F.col("n"))
+    found = inc.read_target(spark, target, rows(("a", 1, 1)).schema).select("k", "v").collect()
+    assert {tuple(r) for r in found} == {(None, 2), ("a", 1), ("b", 2)} and len(found) == 3
