@@ -299,17 +299,13 @@ def endpoint_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed = P.usable(_parsed_responses(spark, data_dir))
-    totals = parsed.groupBy("endpoint_id").agg(F.max(P.declared_total()).alias("declared_total"))
-    ids = P.unnest(parsed, extra=("endpoint_id",)).where(F.col("id").isNotNull())
-    distinct = ids.groupBy("endpoint_id").agg(F.count_distinct("id").alias("distinct_ids"))
-    return totals.join(distinct, "endpoint_id", "left").select(
-        "endpoint_id",
-        F.col("declared_total").cast("long"),
-        F.coalesce(F.col("distinct_ids"), F.lit(0)).cast("long").alias("distinct_ids"),
-        F.when(F.col("declared_total") > 0, F.coalesce(F.col("distinct_ids"), F.lit(0)) / F.col("declared_total")).alias(
-            "coverage"
-        ),
+    ids = F.transform("records", lambda e: P.record_fields(e)["id"])
+    rows = parsed.select("endpoint_id", P.declared_total().alias("total"), F.explode_outer(ids).alias("id"))
+    found = rows.groupBy("endpoint_id").agg(
+        F.max("total").alias("declared_total"), F.count_distinct("id").alias("distinct_ids")
     )
+    share = F.when(F.col("declared_total") > 0, F.col("distinct_ids") / F.col("declared_total"))
+    return found.select("endpoint_id", "declared_total", "distinct_ids", share.alias("coverage"))
 
 
 def first_record_key_variants(spark: SparkSession, data_dir: str) -> DataFrame:
