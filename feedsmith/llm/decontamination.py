@@ -1,8 +1,8 @@
 """Find benchmark items that leaked into a training corpus, edited copies included.
 
-Word n-grams that are rare in the corpus serve as seeds: each stretch of an item gives its
-rarest one.  A document that holds a seed is aligned with the item around that place by
-Smith-Waterman, and the alignment score decides.
+Pairs of neighbouring words serve as seeds.  An edit that breaks a pair costs at least as much score, so an item
+needs only one seed more than the points that a leak may lose; its pairs that are rarest in the corpus are taken.
+A document that holds a seed is aligned with the item around that place by Smith-Waterman, and the alignment score decides.
 """
 
 from __future__ import annotations
@@ -10,6 +10,8 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import count, pairwise
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +21,8 @@ from pyspark.sql import functions as F
 from feedsmith.llm.text import documents
 
 TOKEN = re.compile(r"[^\W_]+")
-#: Words of a seed.
-SEED_WORDS = 3
-#: Consecutive n-grams of an item of which the rarest becomes a seed.
-STRETCH = 4
+#: Least alignment score of a leak: fewer words in common say nothing, however short the item is.
+MIN_WORDS = 3
 #: Least similarity of a leak: alignment score over the item's length.
 MIN_SIMILARITY = 0.5
 #: Characters of benchmark text searched for in one pass over the corpus.
@@ -30,7 +30,7 @@ BLOCK_CHARS = 5_000_000
 #: Cells of alignment rows that are computed together.
 LANE_CELLS = 200_000
 
-Gram = tuple[str, ...]
+Pair = tuple[str, str]
 
 
 def tokens(text: str | None) -> list[str]:
@@ -60,9 +60,11 @@ def align(passages: list[np.ndarray], items: list[np.ndarray]) -> np.ndarray:
     return best
 
 
-def _windows(hits: list[tuple[int, int]], size: int) -> list[tuple[int, int]]:
-    """Word ranges of a document to align, from seed hits ``(place, place in the item)``."""
-    slack = size // 4 + 4
+def _windows(hits: list[tuple[int, int]], size: int, slack: int) -> list[tuple[int, int]]:
+    """Word ranges of a document to align, from seed hits ``(place, place in the item)``.
+
+    ``slack`` words more are taken on both sides, for words that were added.
+    """
     out: list[list[int]] = []
     for start in sorted(p - q for p, q in hits):
         low, high = max(0, start - slack), start + size + slack
@@ -73,48 +75,47 @@ def _windows(hits: list[tuple[int, int]], size: int) -> list[tuple[int, int]]:
     return [(low, high) for low, high, _ in out]
 
 
-def _count_grams(docs: DataFrame, grams: set[Gram], words: int) -> Counter:
-    """How often each of ``grams`` occurs in the corpus."""
-    shared = docs.sparkSession.sparkContext.broadcast(grams)
+def _count_pairs(docs: DataFrame, pairs: set[Pair]) -> Counter:
+    """How often each of ``pairs`` occurs in the corpus."""
+    shared = docs.sparkSession.sparkContext.broadcast(pairs)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted, found = shared.value, Counter()
         for b in batches:
             for text in b.column(0):
-                w = tokens(text.as_py())
-                found.update(filter(wanted.__contains__, zip(*(w[i:] for i in range(words)))))
+                found.update(filter(wanted.__contains__, pairwise(tokens(text.as_py()))))
         yield pa.RecordBatch.from_arrays(
             [pa.array([" ".join(g) for g in found], pa.string()), pa.array(list(found.values()), pa.int64())],
-            ["gram", "n"],
+            ["pair", "n"],
         )
 
-    rows = docs.select("text").mapInArrow(count, "gram string, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    return Counter({tuple(r.gram.split(" ")): r.n for r in rows.toLocalIterator()})
+    rows = docs.select("text").mapInArrow(counted, "pair string, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    return Counter({tuple(r.pair.split(" ")): r.n for r in rows.toLocalIterator()})
 
 
-def _rare_seeds(item: list[str], common: Counter, words: int, stretch: int) -> set[tuple[Gram, int]]:
-    """The rarest n-gram of every stretch of an item, with its place; the first of equals."""
-    grams = list(zip(*(item[i:] for i in range(words))))
-    ranks = [(common[g], i) for i, g in enumerate(grams)]
-    picks = {min(ranks[i : i + stretch])[1] for i in range(max(1, len(grams) - stretch + 1))} if grams else set()
-    return {(grams[i], i) for i in picks}
+def _spare(size: int, min_words: int, min_similarity: float) -> int:
+    """Points of its full score that a leaked item of ``size`` words may lack; below 0, it cannot be one."""
+    return size - max(min_words, ceil(size * min_similarity - 1e-9))
+
+
+def _rare_seeds(item: list[str], common: Counter, spare: int) -> list[tuple[Pair, int]]:
+    """The ``spare + 1`` rarest word pairs of an item, with their places: losing ``spare`` points breaks no more pairs."""
+    return sorted(zip(pairwise(item), count()), key=lambda x: (common[x[0]], x[1]))[: spare + 1]
 
 
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
-    words: int = SEED_WORDS,
-    stretch: int = STRETCH,
+    min_words: int = MIN_WORDS,
     min_similarity: float = MIN_SIMILARITY,
     block_chars: int = BLOCK_CHARS,
 ) -> DataFrame:
     """Leaked items: ``(doc_id, item_id, similarity, start_word, end_word)``, one row per document row and item.
 
-    ``similarity`` is the best alignment score over the item's words: 1 for a verbatim copy; each
-    word changed, added or left out costs up to two words.  An item with an intact run of
-    ``words + stretch - 1`` words is always found, however common the passage is.  The word range is the one
-    that was aligned.  Case and punctuation are ignored.  Null texts and items with fewer than
-    ``words`` words match nothing.
+    ``similarity`` is the best alignment score over the item's words: 1 for a verbatim copy; each word changed,
+    added or left out costs up to two words.  Every item is found that reaches ``min_similarity`` and a score of
+    ``min_words`` (2 or more), wherever its edits are and however common the passage is.  The word range is the one
+    that was aligned.  Case and punctuation are ignored.  Null texts and items with fewer than ``min_words`` words match nothing.
 
     The benchmark is searched for in blocks of at most ``block_chars`` characters (a longer item is a block of its own), each in one pass
     over the corpus, so what is sent to the executors stays bounded.
@@ -124,7 +125,7 @@ def find_leaks(
     ).where("text IS NOT NULL").orderBy("item_id", "text")
     found = None
     for block in _blocks(items, block_chars):
-        leaks = _search(docs, block, words, stretch, min_similarity)
+        leaks = _search(docs, block, min_words, min_similarity)
         found = leaks if found is None else found.unionByName(leaks)
     return found
 
@@ -140,21 +141,20 @@ def _blocks(items: DataFrame, block_chars: int) -> Iterator[list[tuple[int, list
     yield block
 
 
-def _search(
-    docs: DataFrame, items: list[tuple[int, list[str]]], words: int, stretch: int, min_similarity: float
-) -> DataFrame:
-    grams = {g for _, item in items for g in zip(*(item[i:] for i in range(words)))}
-    common = _count_grams(docs, grams, words) if grams else Counter()
-    seeds: dict[Gram, list[tuple[int, int]]] = defaultdict(list)
+def _search(docs: DataFrame, items: list[tuple[int, list[str]]], min_words: int, min_similarity: float) -> DataFrame:
+    spares = [_spare(len(item), min_words, min_similarity) for _, item in items]
+    pairs = {g for (_, item), spare in zip(items, spares) if spare >= 0 for g in pairwise(item)}
+    common = _count_pairs(docs, pairs) if pairs else Counter()
+    seeds: dict[Pair, list[tuple[int, int]]] = defaultdict(list)
     for k, (_, item) in enumerate(items):
-        for gram, place in sorted(_rare_seeds(item, common, words, stretch)):
-            seeds[gram].append((k, place))
+        for pair, place in _rare_seeds(item, common, spares[k]) if spares[k] >= 0 else ():
+            seeds[pair].append((k, place))
     codes = {w: i for i, w in enumerate(sorted({w for _, item in items for w in item}))}
     coded = [np.array([codes[w] for w in item], np.int64) for _, item in items]
-    shared = docs.sparkSession.sparkContext.broadcast((dict(seeds), codes, coded, [i for i, _ in items]))
+    shared = docs.sparkSession.sparkContext.broadcast((dict(seeds), codes, coded, spares, [i for i, _ in items]))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seeds, codes, coded, ids = shared.value
+        seeds, codes, coded, spares, ids = shared.value
         pending: list[tuple[int, int, int, int, np.ndarray]] = []  # row, item, first word, last word, passage
         row = 0
         names: dict[int, int | None] = {}
@@ -169,7 +169,7 @@ def _search(
                 at += len(part)
                 for (r, k, low, high, _), score in zip(part, align([x[4] for x in part], [coded[x[1]] for x in part])):
                     similarity = float(score) / len(coded[k])
-                    if similarity >= min_similarity and similarity > best.get((r, k), (0.0,))[0]:
+                    if score >= len(coded[k]) - spares[k] and similarity > best.get((r, k), (0.0,))[0]:
                         best[r, k] = (similarity, low, high)
             out = [{"doc_id": names[r], "item_id": ids[k], "similarity": s, "start_word": low, "end_word": high} for (r, k), (s, low, high) in best.items()]
             pending.clear()
@@ -181,13 +181,13 @@ def _search(
                 row += 1
                 w = tokens(text.as_py())
                 hits = defaultdict(list)
-                for place, gram in enumerate(zip(*(w[i:] for i in range(words)))):
-                    if gram in seeds:
-                        for k, q in seeds[gram]:
+                for place, pair in enumerate(pairwise(w)):
+                    if pair in seeds:
+                        for k, q in seeds[pair]:
                             hits[k].append((place, q))
                 for k, own in hits.items():
                     names[row] = doc_id.as_py()
-                    for low, high in _windows(own, len(coded[k])):
+                    for low, high in _windows(own, len(coded[k]), spares[k]):
                         pending.append(
                             (
                                 row,

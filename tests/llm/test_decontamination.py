@@ -51,3 +51,25 @@ def test_a_passage_that_most_documents_share_is_still_found(spark):
     assert decontamination.find_leaks(docs, benchmark).select("doc_id").distinct().count() == 80
     assert decontamination.find_leaks(rows.clashing(docs), benchmark.limit(0)).count() == 0
     assert decontamination.find_leaks(docs.limit(0), benchmark).count() == 0
+
+
+def test_finds_every_copy_that_is_similar_enough_wherever_its_edits_are(spark):
+    rng = random.Random(4)
+    items = [rows.prose(rng, n).split() for n in (3, 4, 5, 6, 8, 9, 12, 15, 15, 20, 25, 40)]
+    texts = []
+    for item in items:
+        for step in range(2, 8):  # evenly spread edits: words replaced, added and left out
+            texts.append([f"x{i}" if i % step == step - 1 else w for i, w in enumerate(item)])
+            texts.append([x for i, w in enumerate(item) for x in ([w, f"x{i}"] if i % step == step - 1 else [w])])
+            texts.append([w for i, w in enumerate(item) if i % step != step - 1])
+        texts += [[rng.choice([w, w, w, "x"]) for w in item] for _ in range(10)]
+    texts = [rows.prose(rng, 20).split() + t + rows.prose(rng, 20).split() for t in texts]
+    want = {}
+    for d, text in enumerate(texts):
+        for k, item in enumerate(items):
+            score = plain_score(text, item)
+            if score >= max(3, len(item) / 2):
+                want[d, k] = score / len(item)
+    benchmark = spark.createDataFrame([(k, " ".join(i)) for k, i in enumerate(items)], "item_id long, text string")
+    found = decontamination.find_leaks(rows.documents(spark, [" ".join(t) for t in texts]), benchmark).collect()
+    assert {(r.doc_id, r.item_id): r.similarity for r in found} == want
