@@ -39,8 +39,8 @@ COUNTED_WORDS = CODED_WORDS = 500_000
 HEAD_SHIFT = 32 + CLASS_BITS
 #: Code that stands twice before every text.
 START = np.int64(1 << 60)
-#: Odd multipliers that spread codes over the buckets, one per feature: the last word (an n-gram) and the one before it (a skip).
-SPREAD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
+#: Odd multipliers that spread codes over the buckets, one per feature: the last word, the one before it (a skip), and both together.
+SPREAD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93], np.uint64)
 
 
 def words(text: bytes | None) -> list[bytes]:
@@ -72,7 +72,8 @@ def word_class(word: bytes) -> int:
 def _contexts(codes: np.ndarray) -> np.ndarray:
     """Feature buckets ``[word, feature]`` of all words after the first two."""
     h = (codes & (START | (1 << HEAD_SHIFT) - CLASSES)).astype(np.uint64)
-    return (np.stack([h[1:-1], h[:-2]], 1) * SPREAD >> np.uint64(64 - BUCKET_BITS)).astype(np.uint16)
+    last, second = h[1:-1] * SPREAD[0], h[:-2] * SPREAD[1]
+    return (np.stack([last, second, (last ^ second) * SPREAD[2]], 1) >> np.uint64(64 - BUCKET_BITS)).astype(np.uint16)
 
 
 def _steps(

@@ -46,3 +46,15 @@ def test_odd_and_empty_tables(spark):
     out = maxent.score_texts(rows.clashing(docs), counts, model).collect()
     assert len(out) == 5 and all(r.base_score == 0 and r.n_known == 0 for r in out)
     assert maxent.score_texts(none, counts, model).count() == 0
+
+
+def test_two_words_together_tell_the_next_class():
+    rng = random.Random(3)
+    pairs = [(rng.choice([b"x", b"y"]), rng.choice([b"x", b"y"])) for _ in range(50_000)]
+    text = [w for a, b in pairs for w in (a, b, b"equal" if a == b else b"unlike")]
+    weights, bias = np.zeros((maxent.BUCKETS, maxent.CLASSES), np.float32), np.zeros(maxent.CLASSES, np.float32)
+    touched, change = maxent.train_share(weights, bias, iter([text]))
+    weights[touched] += change
+    buckets, codes, _ = next(maxent._steps(iter([text]), maxent._Codes(), 3000))
+    logs = maxent.class_logs(weights, bias, buckets, codes & (maxent.CLASSES - 1))
+    assert np.exp(logs[2::3].mean()) > 0.7  # neither word alone tells more than half
