@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 from itertools import chain
 
@@ -29,11 +30,11 @@ LENGTH = 2048
 BATCH_SEQUENCES = 64
 END_ID = 1
 #: Bytes of text whose ids go to one file, about; a longer document still goes to one file.
-FILE_BYTES = 32 << 20
+FILE_BYTES = 16 << 20
 #: Words whose ids a Python worker remembers.
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 800_000
 #: Bytes of text encoded at a time.
-BLOCK_BYTES = 1 << 23
+BLOCK_BYTES = 1 << 22
 #: Marks the start of every Arrow message.  As the writer's line separator, it stands before all messages but the first.
 MESSAGE_START = b"\xff\xff\xff\xff"
 STREAM_END = b"\0\0\0\0"
@@ -49,6 +50,8 @@ class Encoder:
     """
 
     def __init__(self, definition: str, by_word: bool) -> None:
+        # Spark runs a task per core; the tokenizer's own threads would only compete for them.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
@@ -56,21 +59,23 @@ class Encoder:
         self.by_word = by_word
         self.known: dict[bytes, bytes] = {}
 
-    def _encoded(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
+    def _encoded(self, texts: list[bytes]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast([t.decode("utf-8", "replace") for t in texts], add_special_tokens=False)
+        return [array("I", e.ids).tobytes() for e in found]
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit integers."""
+        """Ids of each text as unsigned 32-bit integers."""
         if not self.by_word:
-            return self._encoded([t.decode("utf-8", "replace") for t in texts])
-        words = [t.split() for t in texts]
-        new = list(set(chain.from_iterable(words)).difference(self.known))
-        ids = dict(zip(new, self._encoded([w.decode("utf-8", "replace") for w in new])))
-        if len(self.known) + len(ids) <= KNOWN_WORDS:
-            self.known |= ids
-            return [b"".join(map(self.known.__getitem__, w)) for w in words]
-        return [b"".join([ids.get(x) or self.known.get(x, b"") for x in w]) for w in words]
+            return self._encoded(texts)
+        words, known = [t.split() for t in texts], self.known
+        new = list(set(chain.from_iterable(words)).difference(known))
+        full = len(known) > KNOWN_WORDS
+        known.update(zip(new, self._encoded(new)))
+        out = [b"".join(map(known.__getitem__, w)) for w in words]
+        if full:
+            for word in new:
+                del known[word]
+        return out
 
 
 def encoder(definition: str, by_word: bool) -> Encoder:
@@ -122,7 +127,7 @@ def stream_messages(
         doc_ids.append(doc_id)
         counts.append(0)
         for block in blocks:
-            ids = np.frombuffer(block, "<u4")
+            ids = np.frombuffer(block, np.uint32)
             counts[-1] += len(ids)
             waiting.append(ids)
             held += len(ids)
@@ -163,7 +168,7 @@ def write_sequences(
         definition = f.read()
     largest = max(Tokenizer.from_str(definition).get_vocab_size(with_added_tokens=True) - 1, end_id)
     id_type = pa.uint16() if largest < 1 << 16 else pa.uint32()
-    end = np.array([end_id], "<u4").tobytes()
+    end = array("I", [end_id]).tobytes()
     rows = docs.select(
         F.col(id_col).cast("long").alias("doc_id"),
         F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"),
