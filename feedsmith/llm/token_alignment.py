@@ -12,9 +12,10 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import zlib
 from array import array
 from collections.abc import Iterator
-from itertools import chain, repeat
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,12 +30,14 @@ SPACES = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 DUMMY = "\u2581"
 #: The most frequent id pairs, whose counts every task gets; those of all others are joined.
 COMMON_PAIRS = 1 << 20
-#: Units that a task remembers before it starts anew.
+#: Units that a Python worker remembers.
 KNOWN_UNITS = 300_000
+#: Units encoded at a time, so that few of the tokenizers' results are held.
+ADDED_UNITS = 4096
 #: Characters of text aligned at a time.
 BLOCK_CHARS = 1 << 22
-#: Bits of a pair's code that hold the id of B.
-B_BITS = 24
+
+_aligners: dict[int, Aligner] = {}
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -48,13 +51,14 @@ def byte_alphabet() -> dict[str, int]:
 
 
 class Aligner:
-    """Aligns texts unit by unit.
+    """Aligns texts unit by unit, remembering the units that come first.
 
-    Per known unit it holds the counts (tokens of A, tokens of B, groups, links, soundness), the groups
-    as text, and the codes of all linked id pairs.
+    Per known unit it holds the counts (tokens of A, tokens of B, groups, soundness), the groups as text, and
+    the codes of all linked id pairs.
     """
 
     def __init__(self, definition: str, model: bytes) -> None:
+        # Spark runs a task per core; the tokenizers' own threads would only compete for them.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         import sentencepiece
         from tokenizers import Tokenizer
@@ -64,12 +68,18 @@ class Aligner:
         self.b = sentencepiece.SentencePieceProcessor(model_proto=model)
         alphabet = byte_alphabet()
         self.a_bytes = {i: bytes(map(alphabet.get, t)) for t, i in self.a.get_vocab(False).items() if alphabet.keys() >= set(t)}
-        pieces = [self.b.id_to_piece(i) for i in range(self.b.vocab_size())]
+        self.b_size = self.b.vocab_size()
+        pieces = [self.b.id_to_piece(i) for i in range(self.b_size)]
         self.b_bytes = [
             bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace(DUMMY, " ").encode() for i, p in enumerate(pieces)
         ]
         self.units = self._unit_pattern([p for i, p in enumerate(pieces) if not self.b.is_byte(i)])
-        self.clear()
+        self.dummy = {"ids": [self.b.piece_to_id(DUMMY)], "offsets": [(0, 0)]}
+        self.names = list(map(str, range(max(self.b_size, max(self.a_bytes) + 1))))
+        #: Type of a pair's code, which is the id of A times the vocabulary of B, plus the id of B.
+        self.code = "I" if len(self.names) * self.b_size < 1 << 32 else "Q"
+        self.index: dict[str, int] = {}
+        self.counts, self.groups, self.pairs = np.zeros((0, 4), np.int64), [], []
 
     @staticmethod
     def _unit_pattern(pieces: list[str]) -> re.Pattern:
@@ -80,69 +90,86 @@ class Aligner:
         more = f"(?:[{''.join(map(re.escape, sorted(joined)))}][{SPACES}]*[^{SPACES}]*)*" if joined else ""
         return re.compile(f"[{SPACES}]+[^{SPACES}]*{more}")
 
-    def clear(self) -> None:
-        self.index: dict[str, int] = {}
-        self.counts, self.groups, self.pairs = [], [], []
-
-    def _a_ends(self, ids: list[int], spans: list[tuple[int, int]], unit: str) -> list[int]:
-        """Byte at which each token of A ends; the spans cut, and decoded bytes refine what ends inside a character."""
-        if unit.isascii():
-            return [e for _, e in spans]
-        at, ends, size = 0, [], [0]
-        for c in unit:
-            size.append(size[-1] + len(c.encode()))
-        for i, (_, end) in enumerate(spans):
-            inside = i + 1 < len(spans) and spans[i + 1][0] < end
-            at = at + len(self.a_bytes[ids[i]]) if inside else size[end]
-            ends.append(at)
-        return ends
-
-    def _b_ends(self, pieces, shift: int) -> list[int]:
-        """Byte at which each token of B ends; tokens that spell a character byte by byte follow one another."""
-        at, ends = 0, []
-        for p in pieces:
-            at = at + 1 if self.b.is_byte(p.id) else p.end + shift
-            ends.append(at)
-        return ends
-
-    def _align(self, unit: str, encoded) -> None:
-        text = unit.encode()
-        spaced = unit[0] == " "
-        # B puts a space before every text but an empty one.  Where the unit has none, that token is left out again.
-        if unit == " ":
-            b, b_ends = [self.b.piece_to_id(DUMMY)], [1]
-        else:
-            pieces = self.b.encode(unit[1:] if spaced else unit, return_type="proto").pieces[not spaced :]
-            b, b_ends = [p.id for p in pieces], self._b_ends(pieces, int(spaced))
-        a = encoded.ids
-        if b"".join([self.a_bytes[i] for i in a]) != text or b"".join([self.b_bytes[i] for i in b]) != text:
-            self.counts.append((0, 0, 0, 0, 1))
+    def _align(self, unit: str, a: list[int], a_spans: list[tuple], b: list[int], b_spans: list[tuple]) -> tuple:
+        """Align one unit; a unit that its tokens do not give back byte by byte is marked as broken."""
+        text, a_bytes, b_bytes = unit.encode(), [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
+        if b"".join(a_bytes) != text or b"".join(b_bytes) != text:
             self.groups.append("")
-            self.pairs.append(())
-            return
-        a_ends = self._a_ends(a, encoded.offsets, unit)
+            self.pairs.append(b"")
+            return 0, 0, 0, 1
+        a_ends, b_ends = [e for _, e in a_spans], [e for _, e in b_spans]
+        if len(text) > len(unit):
+            at = [0, *accumulate(len(c.encode()) for c in unit)]
+            a_ends, b_ends = refined_ends(a_spans, a_bytes, at), refined_ends(b_spans, b_bytes, at)
+        names, size = self.names, self.b_size
         groups, pairs, i, j, from_i, from_j = [], [], 0, 0, 0, 0
         while i < len(a):
-            pairs.append(a[i] << B_BITS | b[j])
+            pairs.append(a[i] * size + b[j])
             x, y = a_ends[i], b_ends[j]
-            i, j = i + (x <= y), j + (y <= x)
+            if x <= y:
+                i += 1
+            if y <= x:
+                j += 1
             if x == y:
-                groups.append(f"{','.join(map(str, a[from_i:i]))}|{','.join(map(str, b[from_j:j]))}")
+                groups.append(",".join([names[k] for k in a[from_i:i]]) + "|" + ",".join([names[k] for k in b[from_j:j]]))
                 from_i, from_j = i, j
-        self.counts.append((len(a), len(b), len(groups), len(pairs), 0))
         self.groups.append(";".join(groups))
-        self.pairs.append(array("q", pairs))
+        self.pairs.append(array(self.code, pairs).tobytes())
+        return len(a), len(b), len(groups), 0
 
-    def texts(self, texts: list[str | None]) -> list[np.ndarray]:
-        """Per text the numbers of its units; texts that are null, empty or not decoded to themselves have none."""
-        cut = [self.units.findall(" " + t) if t else [] for t in texts]
+    def _add(self, units: list[str]) -> None:
+        # B puts a space before every text but an empty one.  Where the unit has none, that token is left out again.
+        spaced = [u[0] == " " for u in units]
+        b = self.b.encode([u[s:] for u, s in zip(units, spaced)], return_type="offset_mapping", num_threads=1)
+        counts = []
+        for unit, own, found, s in zip(units, self.a.encode_batch(units, add_special_tokens=False), b, spaced):
+            found = self.dummy if unit == " " else found
+            spans = [(x + 1, y + 1) for x, y in found["offsets"]] if s else found["offsets"][1:]
+            self.index[unit] = len(self.groups)
+            counts.append(self._align(unit, own.ids, own.offsets, found["ids"][not s :], spans))
+        self.counts = np.concatenate([self.counts, np.array(counts, np.int64).reshape(-1, 4)])
+
+    def texts(self, texts: list[str | None]) -> tuple[np.ndarray, list[str], list[bytes]]:
+        """Counts, hash of the groups and codes of the linked pairs of each text."""
+        cut, known = [self.units.findall(" " + t) if t else [] for t in texts], len(self.groups)
         new = list(set(chain.from_iterable(cut)).difference(self.index))
-        for unit, encoded in zip(new, self.a.encode_batch(new, add_special_tokens=False)):
-            self.index[unit] = len(self.counts)
-            self._align(unit, encoded)
-        broken = np.array([c[4] for c in self.counts], bool)
+        for at in range(0, len(new), ADDED_UNITS):
+            self._add(new[at : at + ADDED_UNITS])
         found = [np.fromiter(map(self.index.__getitem__, u), np.int64, len(u)) for u in cut]
-        return [u[:0] if broken[u].any() else u for u in found]
+        found = [u[:0] if self.counts[u, 3].any() else u for u in found]
+        sums = np.array([self.counts[u, :3].sum(0) for u in found], np.int64).reshape(-1, 3)
+        found = [u.tolist() for u in found]
+        joined = (";".join(map(self.groups.__getitem__, u)).encode() for u in found)
+        hashes = [hashlib.sha256(g).hexdigest() if g else "" for g in joined]
+        pairs = [b"".join(map(self.pairs.__getitem__, u)) for u in found]
+        if known > KNOWN_UNITS:
+            self.counts = self.counts[:known]
+            del self.groups[known:], self.pairs[known:]
+            for unit in new:
+                del self.index[unit]
+        return sums, hashes, pairs
+
+
+def refined_ends(spans: list[tuple[int, int]], spelled: list[bytes], at: list[int]) -> list[int]:
+    """Byte at which each token ends, where character i starts at byte ``at[i]``.
+
+    The end of a span holds if the next token starts there.  Otherwise both share a character, and the token ends as many
+    bytes after the last one as it spells.
+    """
+    end, ends = 0, []
+    starts = [s for s, _ in spans[1:]] + [len(at)]
+    for (start, stop), token, following in zip(spans, spelled, starts):
+        end = at[stop] if start < stop <= following else end + len(token)
+        ends.append(end)
+    return ends
+
+
+def aligner(definition: str, model: bytes) -> Aligner:
+    """The worker's aligner for two tokenizers; it outlives a task."""
+    key = zlib.crc32(model, zlib.crc32(definition.encode()))
+    if key not in _aligners:
+        _aligners[key] = Aligner(definition, model)
+    return _aligners[key]
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list]]:
@@ -160,35 +187,18 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list]]:
             yield ids, texts
 
 
-def pair_counts(rows: DataFrame, definition: str, model: bytes) -> DataFrame:
+def pair_counts(aligned: DataFrame, code: str, b_size: int) -> DataFrame:
     """``(pair, n, best)``: how many links hold a pair of ids, and whether no other pair with its B id has more."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner, seen = Aligner(definition, model), np.zeros(0, np.int64)
-
-        def counted() -> pa.RecordBatch:
-            pairs = np.fromiter(chain.from_iterable(aligner.pairs), np.int64)
-            times = np.repeat(seen, [len(p) for p in aligner.pairs])
-            found, at = np.unique(pairs, return_inverse=True)
-            n = np.zeros(len(found), np.int64)
-            np.add.at(n, at, times)
-            return pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], ["pair", "n"])
-
-        for _, texts in _blocks(batches):
-            if len(aligner.index) > KNOWN_UNITS:
-                yield counted()
-                aligner.clear()
-                seen = seen[:0]
-            units = aligner.texts(texts)
-            seen = np.concatenate([seen, np.zeros(len(aligner.counts) - len(seen), np.int64)])
-            seen += np.bincount(np.concatenate(units), minlength=len(seen))
-        if len(seen):
-            yield counted()
-
-    counts = rows.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).where("n > 0")
-    counts = stored(counts, "token-pairs").withColumn("b", F.col("pair").bitwiseAND((1 << B_BITS) - 1))
+        for b in batches:
+            found, n = np.unique(np.frombuffer(b"".join(b.column(0).to_pylist()), code), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64)), pa.array(n)], ["pair", "n"])
+
+    counts = aligned.select("pairs").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    counts = stored(counts, "token-pairs").withColumn("b", F.col("pair") % b_size)
     most = counts.groupBy("b").agg(F.max("n").alias("most"))
-    return counts.join(most, "b").select("pair", "n", (F.col("n") == F.col("most")).alias("best"))
+    return stored(counts.join(most, "b").select("pair", "n", (F.col("n") == F.col("most")).alias("best")), "token-pair-counts")
 
 
 def align(
@@ -205,65 +215,55 @@ def align(
         definition = f.read()
     with open(piece_model_file, "rb") as f:
         model = f.read()
+    tokenizers = aligner(definition, model)
+    code, b_size = tokenizers.code, tokenizers.b_size
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = aligner(definition, model)
+        for ids, texts in _blocks(batches):
+            sums, hashes, pairs = known.texts(texts)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids, pa.int64()), *map(pa.array, sums.T), pa.array(hashes), pa.array(pairs, pa.binary())],
+                ["doc_id", "n_a", "n_b", "n_groups", "groups_sha256", "pairs"],
+            )
+
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    counts = stored(pair_counts(rows, definition, model), "token-pair-counts")
+    placed = rows.mapInArrow(place, "doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string, pairs binary")
+    placed = stored(placed.withColumn("row", F.monotonically_increasing_id()), "token-alignment")
+    counts = pair_counts(placed, code, b_size)
     common = counts.orderBy(F.desc("n"), "pair").limit(COMMON_PAIRS).toArrow().sort_by("pair")
-    known = [common.column(c).combine_chunks().to_numpy(zero_copy_only=False) for c in ("pair", "n", "best")]
+    codes, n, best = (common.column(c).combine_chunks().to_numpy(zero_copy_only=False) for c in ("pair", "n", "best"))
+    codes = codes.astype(code)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner, scored = Aligner(definition, model), np.zeros((0, 6), np.int64)
-        pairs, n, best = known
-        rare: dict[int, list[int]] = {}
-
-        def scores(start: int) -> np.ndarray:
-            """Counts, best links and count sum of the units from ``start`` on; their rare pairs are kept apart."""
-            own = aligner.pairs[start:]
-            sizes = np.fromiter(map(len, own), np.int64, len(own))
-            unit = np.repeat(np.arange(len(own)), sizes)
-            codes = np.fromiter(chain.from_iterable(own), np.int64, int(sizes.sum()))
-            at = np.minimum(np.searchsorted(pairs, codes), max(len(pairs) - 1, 0))
-            hit = pairs[at] == codes if len(pairs) else np.zeros(len(codes), bool)
-            for u, code in zip(unit[~hit].tolist(), codes[~hit].tolist()):
-                rare.setdefault(start + u, []).append(code)
-            out = np.zeros((len(own), 6), np.int64)
-            out[:, :4] = np.array(aligner.counts[start:], np.int64).reshape(-1, 5)[:, :4]
-            np.add.at(out[:, 4], unit[hit], best[at[hit]])
-            np.add.at(out[:, 5], unit[hit], n[at[hit]])
-            return out
-
-        for ids, texts in _blocks(batches):
-            if len(aligner.index) > KNOWN_UNITS:
-                aligner.clear()
-                scored = scored[:0]
-                rare.clear()
-            units = aligner.texts(texts)
-            scored = np.concatenate([scored, scores(len(scored))])
-            groups = aligner.groups
-            sums = np.array([scored[u].sum(0) for u in units], np.int64).reshape(-1, 6)
-            hashes = [
-                hashlib.sha256(";".join(map(groups.__getitem__, u.tolist())).encode()).hexdigest() if len(u) else "" for u in units
-            ]
-            left = [list(chain.from_iterable(rare.get(i, ()) for i in u.tolist())) for u in units] if rare else repeat([], len(units))
+        for b in batches:
+            scores, left = [], []
+            for pairs in b.column(1):
+                own = np.frombuffer(pairs.as_buffer(), code)
+                at = np.minimum(np.searchsorted(codes, own), len(codes) - 1)
+                hit = codes[at] == own
+                at = at[hit]
+                scores.append((len(own), int(best[at].sum()), int(n[at].sum())))
+                left.append(own[~hit].astype(np.int64))
+            columns = [pa.array(c, pa.int64()) for c in zip(*scores)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), *map(pa.array, sums.T), pa.array(hashes), pa.array(left, pa.list_(pa.int64()))],
-                SCORED.names,
+                [b.column(0), *columns, pa.array(left, pa.list_(pa.int64()))], ["row", "n_links", "n_best", "count_sum", "rare"]
             )
 
-    found = stored(rows.mapInArrow(score, SCORED_DDL).withColumn("row", F.monotonically_increasing_id()), "token-alignment")
-    links = found.where(F.size("rare") > 0).select("row", F.explode("rare").alias("pair")).groupBy("row", "pair").count()
-    more = links.join(counts, "pair").groupBy("row").agg(
-        F.sum(F.col("count") * F.col("best").cast("long")).alias("more_best"), F.sum(F.col("count") * F.col("n")).alias("more")
+    # The scores stay in the order of the stored rows, but are matched by row number, which does not depend on it.
+    scored = stored(
+        placed.select("row", "pairs").mapInArrow(score, "row long, n_links long, n_best long, count_sum long, rare array<long>"),
+        "token-alignment-scores",
     )
-    return found.join(more, "row", "left").select(
-        *("doc_id", "n_a", "n_b", "n_groups", "n_links"),
-        (F.col("n_best") + F.coalesce("more_best", F.lit(0))).alias("n_best"),
-        (F.col("count_sum") + F.coalesce("more", F.lit(0))).alias("count_sum"),
-        "groups_sha256",
+    rare = scored.where(F.size("rare") > 0).select("row", F.explode("rare").alias("pair")).groupBy("row", "pair").count()
+    more = rare.join(counts, "pair").select(
+        "row", F.lit(0).alias("n_links"), (F.col("count") * F.col("best").cast("long")).alias("n_best"),
+        (F.col("count") * F.col("n")).alias("count_sum"),
+    )
+    sums = scored.drop("rare").unionByName(more).groupBy("row").agg(*(F.sum(c).alias(c) for c in ("n_links", "n_best", "count_sum")))
+    return placed.drop("pairs").join(sums, "row").select(
+        *("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
     )
-
-
-SCORED_DDL = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string, rare array<long>"
-SCORED = pa.schema([(c.split()[0], pa.null()) for c in SCORED_DDL.split(", ")])
 
 
 def document_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
