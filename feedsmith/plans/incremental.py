@@ -8,6 +8,8 @@ with the same content instead of appending it twice.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,12 +18,15 @@ from pyspark.sql import types as T
 from feedsmith import session
 from feedsmith.functions import columns as C
 from feedsmith.operators.keys import drop_missing_keys, rename_key
-from feedsmith.operators.reviews import avg_review_score, review_totals, score_from_totals
+from feedsmith.operators.reviews import avg_review_score, score_from_totals
 from feedsmith.operators.standardize import left_enrich, project_contract, sort_by_id
 from feedsmith.schemas import JOIN_KEY, PROPERTY_SCHEMA
 from feedsmith.sources import tables
 
-FOLDED = "delivery_date date, upto long"
+FOLDED = {
+    "records": "h1 long, h2 int, copies long, delivery_date date, fold string",
+    "totals": f"{JOIN_KEY} string, records long, scored long, score_sum double, delivery_date date, fold string",
+}
 
 # Listing record columns kept in merged state (the feed schema with the key renamed).
 RECORD_SCHEMA = T.StructType(
@@ -131,44 +136,64 @@ def _before_and_on_last_day(feed: DataFrame) -> list[DataFrame]:
 
 
 def fold_review_deliveries(reviews: DataFrame, state_path: str) -> list:
-    """Fold the deliveries not folded yet into per-date key totals, and return their dates.
+    """Fold the review records not folded yet into per-date key totals, and return the dates that got any.
+
+    A record is known by its content, so deliveries may arrive in any order, with equal or earlier times, and may
+    overlap: a record that k deliveries hold is folded once, and one that a single delivery holds k times is folded k
+    times.  The fingerprints of folded records are kept per delivery date, and a call reads those of its own dates only.
 
-    ``folded`` lists, per delivery date, up to which ``received_at`` its rows are folded.  A call folds
-    the rows after that, so a date may arrive in several calls, and rows passed again change
-    nothing.  Each call writes its totals to their own ``delivery_date=D/upto=T`` folders.  Totals count
-    only once ``folded`` lists them, so a run that fails in between leaves nothing behind that counts.  Deliveries
-    arrive in the order of ``received_at``.
+    Every call writes to its own ``fold=F`` folders, which count once ``folds`` lists them.  A run that fails in
+    between leaves nothing behind that counts.
     """
     spark = reviews.sparkSession
-    dated = drop_missing_keys(rename_key(reviews)).withColumn("delivery_date", C.utc_day("received_at"))
-    folded_path = f"{state_path}/folded"
-    if _exists(spark, folded_path):
-        done = spark.read.schema(FOLDED).parquet(folded_path).groupBy("delivery_date").agg(F.max("upto").alias("done"))
-        dated = dated.join(done, "delivery_date", "left")
-        dated = dated.where(F.col("done").isNull() | (F.unix_micros("received_at") > F.col("done"))).drop("done")
-    new = dated.groupBy("delivery_date").agg(F.max(F.unix_micros("received_at")).alias("upto")).collect()
-    if not new:
-        return []
-    upto = spark.createDataFrame(new, FOLDED)
-    totals = review_totals(dated.withColumn("_k", F.struct("delivery_date", JOIN_KEY)), key="_k").select(
-        "_k.delivery_date", F.col(f"_k.{JOIN_KEY}").alias(JOIN_KEY), "records", "scored", "score_sum"
+    keyed = drop_missing_keys(rename_key(reviews)).withColumn("delivery_date", C.utc_day("received_at"))
+    content = [JOIN_KEY, "reviews", "received_at"]
+    scores = F.filter(F.transform("reviews", lambda r: r["score"]), lambda s: s.isNotNull())
+    # Copies are counted first, so that a key with very many records is dealt by their content.
+    records = keyed.groupBy(
+        "delivery_date", JOIN_KEY, F.xxhash64(*content).alias("h1"), F.hash(*content).alias("h2")
+    ).agg(
+        F.count("*").alias("copies"),
+        F.first(F.coalesce(F.size(scores), F.lit(0))).alias("scored"),
+        F.first(F.aggregate(scores, F.lit(0.0), lambda a, s: a + s)).alias("score_sum"),
     )
-    (
-        totals.join(upto, "delivery_date").hint("rebalance", "delivery_date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("delivery_date", "upto")
-        .parquet(f"{state_path}/totals")
+    records = session.stored(records, "review-records")
+    dates = [r[0] for r in records.select("delivery_date").distinct().collect()]
+    if _exists(spark, f"{state_path}/folds"):
+        known = _folded(spark, state_path, "records").where(F.col("delivery_date").isin(dates) | F.col("delivery_date").isNull())
+        known = known.groupBy(F.col("delivery_date").alias("d"), F.col("h1").alias("k1"), F.col("h2").alias("k2")).agg(
+            F.sum("copies").alias("folded")
+        )
+        same = F.col("delivery_date").eqNullSafe(F.col("d")) & (F.col("h1") == F.col("k1")) & (F.col("h2") == F.col("k2"))
+        new = F.col("copies") - F.coalesce("folded", F.lit(0))
+        records = records.join(known, same, "left").withColumn("copies", new).where("copies > 0").drop("d", "k1", "k2", "folded")
+        records = session.stored(records, "new-review-records")
+        dates = [r[0] for r in records.select("delivery_date").distinct().collect()]
+    if not dates:
+        return []
+    totals = records.groupBy("delivery_date", JOIN_KEY).agg(
+        F.sum("copies").alias("records"),
+        F.sum(F.col("copies") * F.col("scored")).alias("scored"),
+        F.sum(F.when(F.col("scored") > 0, F.col("copies") * F.col("score_sum"))).alias("score_sum"),
     )
-    upto.coalesce(1).write.mode("append").parquet(folded_path)
-    return [r.delivery_date for r in new]
+    fold = uuid.uuid4().hex
+    for name, rows in (("records", records.select("delivery_date", "h1", "h2", "copies")), ("totals", totals)):
+        rows.withColumn("fold", F.lit(fold)).hint("rebalance", "delivery_date").write.mode("append").partitionBy(
+            "delivery_date", "fold"
+        ).parquet(f"{state_path}/{name}")
+    spark.createDataFrame([(fold,)], "fold string").coalesce(1).write.mode("append").parquet(f"{state_path}/folds")
+    return dates
+
+
+def _folded(spark: SparkSession, state_path: str, name: str) -> DataFrame:
+    """The stored rows of all completed folds."""
+    folds = spark.read.schema("fold string").parquet(f"{state_path}/folds")
+    return spark.read.schema(FOLDED[name]).parquet(f"{state_path}/{name}").join(folds, "fold", "left_semi")
 
 
 def review_score_state(spark: SparkSession, state_path: str) -> DataFrame:
     """Running per-key totals over everything folded."""
-    folded = spark.read.schema(FOLDED).parquet(f"{state_path}/folded")
-    totals = spark.read.parquet(f"{state_path}/totals").join(folded, ["delivery_date", "upto"], "left_semi")
-    agg = totals.groupBy(JOIN_KEY).agg(
+    agg = _folded(spark, state_path, "totals").groupBy(JOIN_KEY).agg(
         F.sum("records").alias("records"), F.sum("scored").alias("scored"), F.sum("score_sum").alias("score_sum")
     )
     return agg.select(

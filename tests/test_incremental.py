@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -119,3 +121,15 @@ def test_merged_rows_keep_null_keys(spark, tmp_path):
         inc.merge_rows(rows((None, 2, 2), ("a", 0, 0), ("b", 2, 2)), target, ["k"], F.col("n"))
     found = inc.read_target(spark, target, rows(("a", 1, 1)).schema).select("k", "v").collect()
     assert {tuple(r) for r in found} == {(None, 2), ("a", 1), ("b", 2)} and len(found) == 3
+
+
+def test_reviews_with_equal_or_earlier_times_are_folded_once(spark, feeds, tmp_path):
+    schema, state = feeds[1].schema, str(tmp_path / "state")
+    row = lambda key, hour, *scores: (key, [(s, None) for s in scores], datetime(2026, 1, 5, hour))
+    deliveries = [
+        [row("a", 12, 8.0)], [row("b", 12, 6.0, None)], [row("a", 11, 4.0), row("a", 11, 4.0)], [("c", None, datetime(2026, 1, 4))]
+    ]
+    for delivery in [*deliveries, *deliveries[::-1], sum(deliveries, [])]:
+        inc.fold_review_deliveries(spark.createDataFrame([dict(zip(("id", "reviews", "received_at"), r)) for r in delivery], schema), state)
+    got = {r.source_id: (r.records, r.scored, r.score_sum) for r in inc.review_score_state(spark, state).collect()}
+    assert got == {"a": (3, 3, 16.0), "b": (1, 1, 6.0), "c": (1, 0, None)}
