@@ -107,7 +107,8 @@ def score_quality(measured: DataFrame, weights: list[list[float]], share: float)
     """Posterior quality of every document: ``(doc_id, site, section, evidence, prior, score, predicted)``.
 
     Site and section means are taken over all documents, each counting with the probability that its own
-    evidence gives.  A document is left out of the means that judge it.
+    evidence gives.  A document is left out of the means of its site and section that judge it, so the only document
+    of a site has the corpus mean as its prior.  Repeated rows each count and keep a row; no rows give none.
     """
     table = F.array(*(F.array(*map(F.lit, row)) for row in weights))
     evidence = F.aggregate(
@@ -121,16 +122,19 @@ def score_quality(measured: DataFrame, weights: list[list[float]], share: float)
     overall = sites.agg(F.sum("total") / F.sum("n")).first()[0] or share
     for_site = _strength(sites, F.lit(overall))
     site_mean = (F.col("total") + for_site * overall) / (F.col("n") + for_site)
-    means = sites.select(F.col("site").alias("of_site"), site_mean.alias("site_mean"))
+    means = sites.select(
+        F.col("site").alias("of_site"), F.col("total").alias("site_total"), F.col("n").alias("site_n"), site_mean.alias("site_mean")
+    )
     sections = sections.join(means, F.col("site").eqNullSafe(F.col("of_site"))).select(
-        "of_site", F.col("section").alias("of_section"), "total", "n", "site_mean"
+        "of_site", F.col("section").alias("of_section"), "total", "n", "site_total", "site_n", "site_mean"
     )
     for_section = _strength(sections, F.col("site_mean"))
 
     placed = rows.join(
         sections, F.col("site").eqNullSafe(F.col("of_site")) & F.col("section").eqNullSafe(F.col("of_section"))
     )
-    prior = (F.col("total") - F.col("own") + for_section * F.col("site_mean")) / (F.col("n") - 1 + for_section)
+    site_prior = (F.col("site_total") - F.col("own") + for_site * overall) / (F.col("site_n") - 1 + for_site)
+    prior = (F.col("total") - F.col("own") + for_section * site_prior) / (F.col("n") - 1 + for_section)
     placed = placed.withColumn("prior", prior).withColumn("score", sigmoid(F.col("evidence") + logit(F.col("prior"))))
     return placed.select(
         "doc_id",

@@ -1,3 +1,4 @@
+import math
 import random
 
 from pyspark.sql import functions as F
@@ -41,6 +42,28 @@ def test_sparse_sections_shrink_toward_their_site(spark):
     assert 0.5 < out[901].prior < out[0].prior
 
 
+def test_scores_match_a_plain_version(spark, monkeypatch):
+    monkeypatch.setattr(site_quality, "_strength", lambda groups, parent: 3.0)
+    rng = random.Random(4)
+    docs = [(i, rng.choice(["a", "b", None]), rng.choice(["x", "y", None]), [rng.randint(0, 1)]) for i in range(80)]
+    docs += [(80, "alone", "x", [0]), (81, "alone too", None, [1])]
+    measured = spark.createDataFrame(docs, "doc_id long, site string, section string, levels array<int>")
+    sigmoid, logit = lambda x: 1 / (1 + math.exp(-x)), lambda p: math.log(p / (1 - p))
+    evidence = {i: (-2.0, 1.0)[levels[0]] for i, _, _, levels in docs}
+    own = {i: sigmoid(e + logit(0.4)) for i, e in evidence.items()}
+    overall = sum(own.values()) / len(own)
+
+    def mean_of_others(i, parent, same):
+        others = [own[d[0]] for d in docs if d[0] != i and same(d)]
+        return (sum(others) + 3.0 * parent) / (len(others) + 3.0)
+
+    for r in site_quality.score_quality(measured, [[-2.0, 1.0]], 0.4).collect():
+        site = mean_of_others(r.doc_id, overall, lambda d: d[1] == r.site)
+        prior = mean_of_others(r.doc_id, site, lambda d: d[1:3] == (r.site, r.section))
+        assert math.isclose(r.prior, prior) and math.isclose(r.score, sigmoid(evidence[r.doc_id] + logit(prior)))
+        assert r.doc_id < 80 or math.isclose(r.prior, overall)
+
+
 def test_odd_and_empty_tables(spark):
     docs = rows.documents(spark, ["a b", None, ""])
     none = spark.createDataFrame([], "doc_id long, quality int")
