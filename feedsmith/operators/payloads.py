@@ -188,13 +188,30 @@ def fetched_pages(parsed: DataFrame) -> DataFrame:
     return pages.select("*", part(1).alias("head"), part(3).alias("tail"))
 
 
-def missing_pages(pages: DataFrame) -> DataFrame:
-    """Pages of every series, up to its total, that no usable response covers; ``pages`` is read twice."""
+#: Pages that one task lists at a time, and pages beyond which a declared total is taken for a mistake.
+PAGES_AT_ONCE, LARGEST_SERIES = 10_000, 1_000_000_000
+
+
+def page_series(pages: DataFrame) -> DataFrame:
+    """``(endpoint_id, head, tail, size, total, plausible)``: every series of pages with a declared total."""
     series = pages.where("head <> ''").groupBy("endpoint_id", "head", "tail").agg(F.max("total").alias("total"))
     limit = F.regexp_extract(F.concat("head", "tail"), r"[?&]limit=([0-9]+)", 1).try_cast("long")
     sized = series.withColumn("size", limit).where("total > 0 AND size > 0")
-    expected = sized.select(
-        "endpoint_id", "head", "tail", F.explode(F.sequence(F.lit(0).cast("long"), F.col("total") - 1, "size")).alias("skip")
+    return sized.withColumn("plausible", F.col("total") / F.col("size") <= LARGEST_SERIES)
+
+
+def missing_pages(pages: DataFrame) -> DataFrame:
+    """Pages of every series, up to its total, that no usable response covers; ``pages`` is read twice.
+
+    A long series is dealt over many tasks.  Series whose total is not plausible are left out; ``page_series`` lists them.
+    """
+    zero, stride = F.lit(0).cast("long"), F.col("size") * PAGES_AT_ONCE
+    ranges = page_series(pages).where("plausible").select(
+        "endpoint_id", "head", "tail", "size", "total", F.explode(F.sequence(zero, F.col("total") - 1, stride)).alias("first")
+    ).repartition("endpoint_id", "head", "tail", "first")
+    last = F.least(F.col("total") - 1, F.col("first") + stride - 1)
+    expected = ranges.select(
+        "endpoint_id", "head", "tail", F.explode(F.sequence("first", last, "size")).alias("skip")
     ).select("endpoint_id", F.concat("head", F.col("skip").cast("string"), "tail").alias("url"), "skip")
     found = pages.select("endpoint_id", "url", "attempts", "covered", "last_status")
     return expected.join(found, ["endpoint_id", "url"], "left").where("covered IS NOT TRUE").select(

@@ -112,3 +112,12 @@ def test_pages_are_fetched_by_several_tasks(spark):
     pages = spark.range(40).selectExpr("id", "concat('data:application/json,', id) AS address").coalesce(1)
     out = fetch_pages(pages, tasks=8).select("id", "body", F.spark_partition_id().alias("task")).collect()
     assert {(r.id, r.body) for r in out} == {(i, str(i)) for i in range(40)} and len({r.task for r in out}) > 4
+
+
+def test_long_and_implausible_series_of_pages(spark):
+    schema = "endpoint_id long, url string, attempts long, covered boolean, total long, last_status int, head string, tail string"
+    page = lambda endpoint, total: (endpoint, "/p?skip=0&limit=30", 1, True, total, 200, "/p?skip=", "&limit=30")
+    pages = spark.createDataFrame([page(1, 900_001), page(2, 10**18)], schema)
+    missing = P.missing_pages(pages)
+    assert missing.agg(F.count("*"), F.min("skip"), F.max("skip"), F.max("endpoint_id")).first()[:] == (30_000, 30, 900_000, 1)
+    assert [r.endpoint_id for r in P.page_series(pages).where("NOT plausible").collect()] == [2]
