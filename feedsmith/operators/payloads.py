@@ -200,19 +200,22 @@ def page_series(pages: DataFrame) -> DataFrame:
     return sized.withColumn("plausible", F.col("total") / F.col("size") <= LARGEST_SERIES)
 
 
+def with_page_starts(series: DataFrame) -> DataFrame:
+    """A row for every page of a series of ``total`` records, ``size`` a page, with the records to ``skip``."""
+    zero, stride = F.lit(0).cast("long"), F.col("size") * PAGES_AT_ONCE
+    ranges = series.withColumn("first", F.explode(F.sequence(zero, F.col("total") - 1, stride)))
+    last = F.least(F.col("total") - 1, F.col("first") + stride - 1)
+    return ranges.repartition(*series.columns, "first").withColumn("skip", F.explode(F.sequence("first", last, "size"))).drop("first")
+
+
 def missing_pages(pages: DataFrame) -> DataFrame:
     """Pages of every series, up to its total, that no usable response covers; ``pages`` is read twice.
 
     A long series is dealt over many tasks.  Series whose total is not plausible are left out; ``page_series`` lists them.
     """
-    zero, stride = F.lit(0).cast("long"), F.col("size") * PAGES_AT_ONCE
-    ranges = page_series(pages).where("plausible").select(
-        "endpoint_id", "head", "tail", "size", "total", F.explode(F.sequence(zero, F.col("total") - 1, stride)).alias("first")
-    ).repartition("endpoint_id", "head", "tail", "first")
-    last = F.least(F.col("total") - 1, F.col("first") + stride - 1)
-    expected = ranges.select(
-        "endpoint_id", "head", "tail", F.explode(F.sequence("first", last, "size")).alias("skip")
-    ).select("endpoint_id", F.concat("head", F.col("skip").cast("string"), "tail").alias("url"), "skip")
+    expected = with_page_starts(page_series(pages).where("plausible")).select(
+        "endpoint_id", F.concat("head", F.col("skip").cast("string"), "tail").alias("url"), "skip"
+    )
     found = pages.select("endpoint_id", "url", "attempts", "covered", "last_status")
     return expected.join(found, ["endpoint_id", "url"], "left").where("covered IS NOT TRUE").select(
         "endpoint_id", "url", "skip", F.coalesce("attempts", F.lit(0)).cast("long").alias("attempts"), "last_status"

@@ -35,13 +35,6 @@ RECORD_SCHEMA = T.StructType(
 RECORD_COLUMNS = RECORD_SCHEMA.fieldNames()
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
-
-
 def standardize_records(records: DataFrame, scores: DataFrame) -> DataFrame:
     """Keyed listing records (``source_id``) plus per-key scores -> ten columns."""
     return project_contract(left_enrich(records, scores))
@@ -67,7 +60,7 @@ def merge_rows(rows: DataFrame, target_path: str, keys: list[str], order: F.Colu
     another order, gives the same target.
     """
     spark, parts = rows.sparkSession, ["buckets", "bucket"]
-    current = read_target(spark, target_path, rows.schema) if _exists(spark, target_path) else None
+    current = read_target(spark, target_path, rows.schema) if session.exists(spark, target_path) else None
     stored = current.select("buckets").first() if current is not None else None
     buckets = stored[0] if stored else buckets
     bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
@@ -159,7 +152,7 @@ def fold_review_deliveries(reviews: DataFrame, state_path: str) -> list:
     )
     records = session.stored(records, "review-records")
     dates = [r[0] for r in records.select("delivery_date").distinct().collect()]
-    if _exists(spark, f"{state_path}/folds"):
+    if session.exists(spark, f"{state_path}/folds"):
         known = _folded(spark, state_path, "records").where(F.col("delivery_date").isin(dates) | F.col("delivery_date").isNull())
         known = known.groupBy(F.col("delivery_date").alias("d"), F.col("h1").alias("k1"), F.col("h2").alias("k2")).agg(
             F.sum("copies").alias("folded")
@@ -234,7 +227,7 @@ def run_resumable(
     an interruption would; calling again resumes after the last committed
     batch.  Returns the published table when the run completed.
     """
-    if not _exists(spark, listing_source):
+    if not session.exists(spark, listing_source):
         raise FileNotFoundError(listing_source)
     reader = spark.readStream.schema(PROPERTY_SCHEMA)
     if files_per_batch:
@@ -264,7 +257,7 @@ def run_resumable(
         if not state["stopped"]:
             raise
         return None
-    if _exists(spark, records_path):
+    if session.exists(spark, records_path):
         records = spark.read.schema(stream.schema).parquet(records_path).select(*RECORD_COLUMNS)
     else:
         records = spark.createDataFrame([], stream.schema)

@@ -10,7 +10,6 @@ from pyspark.sql import types as T
 
 from feedsmith import session
 from feedsmith.operators.standardize import standardize
-from feedsmith.plans.incremental import _exists
 from feedsmith.schemas import CONTRACT_COLUMNS, CONTRACT_SCHEMA, PROPERTY_SCHEMA, REVIEW_SCHEMA
 from feedsmith.sources import feeds, tables
 
@@ -73,7 +72,7 @@ def load_files(lines: DataFrame, files: DataFrame, root: str) -> DataFrame:
 def _loaded_files(spark: SparkSession, root: str) -> DataFrame | None:
     """Files loaded by earlier runs, copied so that the run at hand does not show in them."""
     path = f"{root}/loaded"
-    if not _exists(spark, path):
+    if not session.exists(spark, path):
         return None
     return session.stored(spark.read.schema(LOADED_COLUMNS).parquet(path), "loaded-files")
 
@@ -153,7 +152,7 @@ def publish_changes(listings: DataFrame, reviews: DataFrame, root: str, upto: in
     spark = listings.sparkSession
     listings, reviews = _before(listings, upto), _before(reviews, upto)
     last = None
-    if _exists(spark, f"{root}/publishes"):
+    if session.exists(spark, f"{root}/publishes"):
         last = spark.read.schema("upto long").parquet(f"{root}/publishes").agg(F.max("upto")).first()[0]
     if last is not None and last >= upto:
         return _sent(spark, root).where("false").drop("upto")

@@ -10,6 +10,7 @@ GET requests are safe to repeat, so a retried task gives the same rows.
 
 from __future__ import annotations
 
+import http.client
 import json
 import socket
 import sys
@@ -17,8 +18,10 @@ import urllib.error
 import urllib.request
 from concurrent.futures import ThreadPoolExecutor
 
+import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -57,6 +60,34 @@ def fetch_json_text(url: str, timeout: float = DEFAULT_TIMEOUT_S) -> tuple[str,
     return body, content_type
 
 
+def ask(url: str, timeout: float) -> tuple[int | None, str | None]:
+    """GET ``url`` once and return its status and body as they are; both are null after a timeout or a lost connection."""
+    request = urllib.request.Request(url, method="GET", headers={"Accept": "application/json"})
+    try:
+        with urllib.request.urlopen(request, timeout=timeout) as response:
+            return getattr(response, "status", None) or 200, response.read().decode("utf-8", "replace")
+    except urllib.error.HTTPError as e:
+        return e.code, e.read().decode("utf-8", "replace")
+    except (OSError, http.client.HTTPException):
+        return None, None
+
+
+def ask_pages(requests: DataFrame, threads_per_task: int = 8) -> DataFrame:
+    """Add ``response_id``, ``status`` and ``body`` to request rows with ``url``, ``attempt`` and ``timeout_s``; nothing fails the job."""
+
+    def answer(batches):
+        with ThreadPoolExecutor(max_workers=threads_per_task) as pool:
+            for pdf in (b.iloc[i : i + FETCHED_ROWS].copy() for b in batches for i in range(0, len(b), FETCHED_ROWS)):
+                found = list(pool.map(ask, pdf["url"].tolist(), pdf["timeout_s"].fillna(DEFAULT_TIMEOUT_S).tolist()))
+                pdf["status"] = pd.array([status for status, _ in found], "Int32")
+                pdf["body"] = [body for _, body in found]
+                yield pdf
+
+    numbered = requests.withColumn("response_id", F.xxhash64("url", "attempt"))
+    schema = T.StructType([*numbered.schema.fields, T.StructField("status", T.IntegerType()), T.StructField("body", T.StringType())])
+    return numbered.mapInPandas(answer, schema)
+
+
 def fetch_pages(
     requests: DataFrame,
     address_col: str = "address",

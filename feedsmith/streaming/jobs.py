@@ -28,7 +28,6 @@ from feedsmith.operators.standardize import left_enrich, project_contract, sort_
 from feedsmith.plans.incremental import (
     RECORD_COLUMNS,
     RECORD_SCHEMA,
-    _exists,
     merge_listing_delivery,
     merge_rows,
     merged_records,
@@ -42,7 +41,7 @@ def file_stream(
     spark: SparkSession, source: str, schema: T.StructType, files_per_batch: int | None = None
 ) -> DataFrame:
     """Stream the Parquet files of ``source``: one file, or a folder of part files that may still grow."""
-    if not _exists(spark, source):
+    if not session.exists(spark, source):
         raise FileNotFoundError(source)
     reader = spark.readStream.schema(schema)
     if files_per_batch:
@@ -70,7 +69,7 @@ def run_to_end(df: DataFrame, sink_path: str, checkpoint: str) -> None:
 
 def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """All rows written by a per-batch sink, with their ``batch`` number."""
-    if not _exists(spark, path):
+    if not session.exists(spark, path):
         return spark.createDataFrame([], T.StructType(schema.fields + [T.StructField("batch", T.LongType())]))
     return spark.read.schema(T.StructType(schema.fields + [T.StructField("batch", T.LongType())])).parquet(path)
 
@@ -93,7 +92,7 @@ def merge_to_end(df: DataFrame, target_path: str, checkpoint: str, keys: list[st
 
 def read_merged(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The rows of a merged target; a stream that had no batch yet gives none."""
-    if not _exists(spark, path):
+    if not session.exists(spark, path):
         return spark.createDataFrame([], schema)
     return read_target(spark, path, schema).select(*schema.fieldNames())
 
