@@ -155,49 +155,87 @@ def _plain_record(data: bytes, at: int) -> tuple[dict, int]:
     }, stop + 4
 
 
+class BrokenMember(ValueError):
+    """A gzip member that fails a check, with the sound records found in what could be unpacked."""
+
+    def __init__(self, problem: str, records: list[dict]) -> None:
+        super().__init__(problem)
+        self.records = records
+
+
 def _member(data: bytes, at: int) -> tuple[list[dict], int]:
     """The records of the gzip member that starts at ``at``, and where it ends."""
-    packer, parts, end = zlib.decompressobj(31), [], at
-    while not packer.eof:
+    packer, parts, end, problem = zlib.decompressobj(31), [], at, None
+    while not packer.eof and not problem:
         piece = data[end : end + READ_BYTES]
-        if not piece:
-            raise ValueError("gzip member without end")
         try:
             parts.append(packer.decompress(piece))
-        except zlib.error as e:
-            raise ValueError("broken gzip member") from e
+        except zlib.error:
+            problem = "broken gzip member"
+            parts = [_unpacked(data, at, end + len(piece))]
         end += len(piece)
-    text, found, inner = b"".join(parts), [], 0
+        if not piece:
+            problem = "gzip member without end"
+    text, found, inner, unsound, located = b"".join(parts), [], 0, None, False
     while inner < len(text):
-        row, inner = _plain_record(text, inner)
-        found.append(row)
+        try:
+            row, inner = _plain_record(text, inner)
+            found.append(row)
+        except ValueError as e:
+            unsound = unsound or str(e)
+            located = located or VERSION.match(text, inner) is not None
+            following = VERSION.search(text, inner + 1)
+            inner = following.start() if following else len(text)
+    if problem and not located:
+        # The member is damaged, but no record that starts in it is: the damage is taken to be in the last one.
+        found = found[:-1]
+    problem = problem or unsound
+    if problem:
+        raise BrokenMember(problem, found)
     return found, end - len(packer.unused_data)
 
 
+def _unpacked(data: bytes, at: int, end: int) -> bytes:
+    """What a broken gzip member gives before the byte at which unpacking fails."""
+    packer, parts = zlib.decompressobj(31), []
+    try:
+        for i in range(at, end):
+            parts.append(packer.decompress(data[i : i + 1]))
+    except zlib.error:
+        pass
+    return b"".join(parts)
+
+
 def salvage(data: bytes) -> Iterator[dict]:
     """All sound records of an archive in order, and a row with ``problem`` for every gap between them.
 
-    Offsets and lengths are bytes of the archive as stored.  Gaps and records cover the
-    archive without overlap, but for empty gzip members.
+    Offsets and lengths are bytes of the archive as stored.  Gaps and intact members cover the archive without overlap, but for
+    empty gzip members.  The sound records of a damaged or cut-off member follow its gap, with its offset and length.
     """
-    at, lost, problem = 0, None, None
+    at, lost, problem, saved = 0, None, None, []
     while at < len(data):
         try:
             found, end = _member(data, at) if data[at : at + 2] == b"\x1f\x8b" else _one(data, at)
         except ValueError as e:
             if lost is None:
                 lost, problem = at, str(e)
+            saved += getattr(e, "records", [])
             following = START.search(data, at + 1)
             at = following.start() if following else len(data)
             continue
-        if lost is not None:
-            yield {"offset": lost, "length": at - lost, "problem": problem}
-            lost = None
+        yield from _gap(lost, at, problem, saved)
+        lost, saved = None, []
         for row in found:
             yield {"offset": at, "length": end - at, **row}
         at = end
+    yield from _gap(lost, at, problem, saved)
+
+
+def _gap(lost: int | None, at: int, problem: str | None, saved: list[dict]) -> Iterator[dict]:
     if lost is not None:
-        yield {"offset": lost, "length": len(data) - lost, "problem": problem}
+        yield {"offset": lost, "length": at - lost, "problem": problem}
+        for row in saved:
+            yield {"offset": lost, "length": at - lost, **row}
 
 
 def _one(data: bytes, at: int) -> tuple[list[dict], int]:

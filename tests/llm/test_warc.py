@@ -67,3 +67,22 @@ def test_salvage_goes_on_after_damage():
                 assert [(g["offset"], g["length"]) for g in gap] == [(sum(map(len, parts[:hurt])), len(parts[hurt]))]
     assert list(warc.salvage(b"")) == []
     assert [r["problem"] for r in warc.salvage(b"no archive at all")] == ["no version line"]
+
+
+def test_salvage_inside_members():
+    payloads = [bytes(random.Random(i).choices(b"abcdefgh ", k=3000)) for i in range(5)]
+    records = archive(payloads, packed=False)
+    after = warc.gzip_member(archive([b"next"], packed=False)[0])
+
+    def kept(data):
+        found = list(warc.salvage(data))
+        assert sum("problem" in r for r in found) == 1
+        return [r["payload"] for r in found if "problem" not in r]
+
+    for hurt in range(5):  # deliberately corrupted
+        parts = [r[:1500] + r[1500:].replace(b"a", b"z") if i == hurt else r for i, r in enumerate(records)]
+        assert kept(warc.gzip_member(b"".join(parts)) + after) == payloads[:hurt] + payloads[hurt + 1 :] + [b"next"]
+    packed = warc.gzip_member(b"".join(records))
+    cut = kept(packed[: len(packed) // 2] + after)
+    assert cut == payloads[: len(cut) - 1] + [b"next"] and len(cut) >= 3
+    assert kept(packed[: len(packed) // 2])[:2] == payloads[:2]
