@@ -1,9 +1,8 @@
 """Incremental jobs: merge listing deliveries, fold review deliveries, resume runs.
 
-Stored state lives in Parquet folders below a caller-given root.  Every
-write replaces a well-defined unit (a bucket of ids, a delivery date, a
-stream batch), so repeating a step after a failure rewrites the same unit
-with the same content instead of appending it twice.
+Stored state lives in Parquet folders below a caller-given root.  Repeating
+a step after a failure changes nothing: it replaces what it wrote before (a
+stream batch), or adds rows that count once however often they are there.
 """
 
 from __future__ import annotations
@@ -48,57 +47,68 @@ def _version_order() -> F.Column:
     return F.struct(F.col("received_at"), F.xxhash64(*[F.col(f"`{c}`") for c in RECORD_COLUMNS]))
 
 
-def merge_rows(rows: DataFrame, target_path: str, keys: list[str], order: F.Column, buckets: int = 64) -> None:
+def merge_rows(
+    rows: DataFrame, target_path: str, keys: list[str], order: F.Column, share: float = 0.5, merges: int = 1000
+) -> None:
     """Merge ``rows`` into a keyed target that keeps, per key, the row with the greatest ``order``.
 
-    The target is bucketed by a hash of the keys into ``buckets=N/bucket=B`` folders.  The
-    number of buckets is set by the first merge that has rows; later merges use the stored one.  A
-    merge reads and rewrites only the buckets that the rows touch: their rows and the new
-    ones are reduced to the latest per key, staged, and then swapped in with a dynamic partition
-    overwrite (a table cannot be overwritten while the same job reads it).  A large
-    bucket is written by several tasks.  Merging the same rows again, or in
-    another order, gives the same target.
+    A merge appends the latest row per key of ``rows`` and rewrites nothing, so it costs what the delivery costs.
+    ``read_target`` takes the latest row per key of all merges.  Once the appended files reach ``share`` of the bytes written by
+    the last compaction, or ``merges`` deliveries, the target is compacted: its current rows are written as a new
+    ``generation=G`` folder.  So reads stay near 1 + ``share`` times the target at most.  Readers use the newest complete generation; older ones stay for readers that still use them and may
+    be deleted afterwards.
+
+    Merging the same rows again, or in another order, gives the same target.  One merge at a time may write to a target.
     """
-    spark, parts = rows.sparkSession, ["buckets", "bucket"]
-    current = read_target(spark, target_path, rows.schema) if session.exists(spark, target_path) else None
-    stored = current.select("buckets").first() if current is not None else None
-    buckets = stored[0] if stored else buckets
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
-    dealt = rows.withColumn("buckets", F.lit(buckets)).withColumn("bucket", bucket)
-
-    def latest(of: DataFrame) -> DataFrame:
-        row = F.max_by(F.struct(*[F.col(f"`{c}`") for c in rows.columns]), order).alias("r")
-        found = of.groupBy(*parts, *[F.col(k).alias(f"_{k}") for k in keys]).agg(row)
-        return found.select("r.*", *parts).hint("rebalance", *parts)
-
-    if not stored:
-        latest(dealt).write.mode("overwrite").partitionBy(*parts).parquet(target_path)
-        return
-    dealt = session.stored(dealt, "merge-rows")
-    touched = [r[0] for r in dealt.select("bucket").distinct().collect()]
-    if not touched:
+    spark, generation = rows.sparkSession, _generation(rows.sparkSession, target_path)
+    if generation is None:
+        _latest(rows, keys, order).write.parquet(_next_generation(spark, target_path))
         return
-    staged = session.stored(latest(current.where(F.col("bucket").isin(touched)).unionByName(dealt)), "merge-staging")
-    staged.hint("rebalance", *parts).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy(*parts).parquet(target_path)
+    folder = f"{target_path}/generation={generation}"
+    _latest(rows, keys, order).write.parquet(f"{folder}/merge={uuid.uuid4().hex}")
+    base = session.size_of(spark, f"{folder}/merge=base")
+    appended = session.size_of(spark, folder) - base
+    if appended >= share * base or len(session.matching(spark, f"{folder}/merge=*")) > merges:
+        current = read_target(spark, target_path, rows.schema, keys, order)
+        current.write.parquet(_next_generation(spark, target_path))
+
+
+def _latest(rows: DataFrame, keys: list[str], order: F.Column) -> DataFrame:
+    row = F.max_by(F.struct(*[F.col(f"`{c}`") for c in rows.columns]), order).alias("r")
+    return rows.groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(row).select("r.*")
+
+
+def _generation(spark: SparkSession, target_path: str, complete: str = "/merge=base/_SUCCESS") -> int | None:
+    """The newest generation, by default of those whose compacted rows are complete."""
+    found = session.matching(spark, f"{target_path}/generation=*{complete}")
+    return max((int(p.split("/generation=")[-1].split("/")[0]) for p in found), default=None)
+
+
+def _next_generation(spark: SparkSession, target_path: str) -> str:
+    """Where the next compaction writes; what a failed one left is passed over."""
+    last = _generation(spark, target_path, complete="")
+    return f"{target_path}/generation={0 if last is None else last + 1}/merge=base"
 
 
-def read_target(spark: SparkSession, target_path: str, schema: T.StructType) -> DataFrame:
-    """A merged target with its ``buckets`` and ``bucket``; one that never got a row is empty."""
-    parts = [T.StructField("buckets", T.IntegerType()), T.StructField("bucket", T.IntegerType())]
-    return spark.read.schema(T.StructType([*schema.fields, *parts])).parquet(target_path)
+def read_target(spark: SparkSession, target_path: str, schema: T.StructType, keys: list[str], order: F.Column) -> DataFrame:
+    """The latest row per key of a merged target; one that no merge has written yet is empty."""
+    generation = _generation(spark, target_path)
+    if generation is None:
+        return spark.createDataFrame([], schema)
+    parts = session.matching(spark, f"{target_path}/generation={generation}/merge=*/_SUCCESS")
+    rows = spark.read.schema(schema).parquet(*[p.removesuffix("/_SUCCESS") for p in parts])
+    return _latest(rows, keys, order)
 
 
-def merge_listing_delivery(delivery: DataFrame, target_path: str, buckets: int = 64) -> None:
+def merge_listing_delivery(delivery: DataFrame, target_path: str) -> None:
     """Merge one delivery of listing records into the target, which keeps each key's latest version."""
     keyed = drop_missing_keys(rename_key(delivery)).select(*RECORD_COLUMNS)
-    merge_rows(keyed, target_path, [JOIN_KEY], _version_order(), buckets)
+    merge_rows(keyed, target_path, [JOIN_KEY], _version_order())
 
 
 def merged_records(spark: SparkSession, target_path: str) -> DataFrame:
     """The latest listing record of every key in the merged target."""
-    return read_target(spark, target_path, RECORD_SCHEMA).select(*RECORD_COLUMNS)
+    return read_target(spark, target_path, RECORD_SCHEMA, [JOIN_KEY], _version_order())
 
 
 def read_merged_listings(spark: SparkSession, target_path: str, reviews: DataFrame) -> DataFrame:

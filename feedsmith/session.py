@@ -53,14 +53,30 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/feedsmith/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def _store(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path as it takes it."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there, in any store that Spark reads."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hadoop_path = _store(spark, path)
     return fs.exists(hadoop_path)
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths of the files and folders that match a pattern with ``*``."""
+    fs, hadoop_path = _store(spark, pattern)
+    return [str(found.getPath()) for found in fs.globStatus(hadoop_path) or ()]
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    """Bytes of all files below ``path``."""
+    fs, hadoop_path = _store(spark, path)
+    return fs.getContentSummary(hadoop_path).getLength()
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once as Parquet below the shared work folder and read back.
 

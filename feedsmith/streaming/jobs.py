@@ -90,11 +90,10 @@ def merge_to_end(df: DataFrame, target_path: str, checkpoint: str, keys: list[st
     query.awaitTermination()
 
 
-def read_merged(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_merged(spark: SparkSession, path: str, schema: T.StructType, keys: list[str]) -> DataFrame:
     """The rows of a merged target; a stream that had no batch yet gives none."""
-    if not session.exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return read_target(spark, path, schema).select(*schema.fieldNames())
+    batched = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
+    return read_target(spark, path, batched, keys, F.col("batch")).drop("batch")
 
 
 # Review scores ----------------------------------------------------------------------------------
@@ -122,7 +121,7 @@ def maintain_review_scores(
 
 
 def current_review_scores(spark: SparkSession, root: str) -> DataFrame:
-    totals = read_merged(spark, f"{root}/totals", TOTALS_SCHEMA)
+    totals = read_merged(spark, f"{root}/totals", TOTALS_SCHEMA, [JOIN_KEY])
     return totals.select(JOIN_KEY, score_from_totals().alias("review_score"))
 
 
@@ -200,7 +199,7 @@ def stream_daily_review_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     root = session.work_path(spark, "stream_daily_review_counts")
     stream = file_stream(spark, tables.table_path(data_dir, "reviews"), REVIEW_SCHEMA)
     merge_to_end(daily_counts_stream(stream), f"{root}/daily", f"{root}/checkpoints/daily", [JOIN_KEY, "day"])
-    return read_merged(spark, f"{root}/daily", DAILY_SCHEMA)
+    return read_merged(spark, f"{root}/daily", DAILY_SCHEMA, [JOIN_KEY, "day"])
 
 
 # API profiles and raw line quarantine -------------------------------------------------------------------

@@ -30,8 +30,8 @@ def test_upsert_in_batches_equals_all_at_once(spark, feeds, tmp_path):
     inc.merge_listing_delivery(listings, once)
     batched = str(tmp_path / "batched")
     for part in reversed(_split_by_day(listings, 3)):
-        inc.merge_listing_delivery(part, batched, buckets=8)
-    inc.merge_listing_delivery(_split_by_day(listings, 3)[0], batched, buckets=8)
+        inc.merge_listing_delivery(part, batched)
+    inc.merge_listing_delivery(_split_by_day(listings, 3)[0], batched)
     a = spark_rows(inc.read_merged_listings(spark, once, reviews))
     b = spark_rows(inc.read_merged_listings(spark, batched, reviews))
     assert same_rows(a, b)
@@ -43,7 +43,7 @@ def test_upsert_keeps_a_latest_version(spark, feeds, tmp_path):
     listings, reviews = feeds
     target = str(tmp_path / "t")
     inc.merge_listing_delivery(listings, target)
-    merged = spark.read.parquet(target)
+    merged = inc.merged_records(spark, target)
     latest = listings.groupBy("id").agg(F.max("received_at").alias("m"))
     joined = merged.join(latest, merged.source_id == latest.id)
     assert joined.where("received_at <> m").count() == 0
@@ -87,15 +87,15 @@ def test_a_date_that_arrives_in_two_calls_is_folded_whole(spark, feeds, tmp_path
     assert same_rows(spark_rows(inc.review_score_state(spark, split)), spark_rows(inc.review_score_state(spark, once)))
 
 
-def test_a_merge_keeps_the_stored_bucket_count(spark, feeds, tmp_path):
+def test_a_merge_writes_in_proportion_to_its_rows(spark, feeds, tmp_path):
     listings, reviews = feeds
     target, once = str(tmp_path / "t"), str(tmp_path / "once")
-    inc.merge_listing_delivery(listings, target, buckets=16)
-    files = lambda: {str(p) for p in (tmp_path / "t").rglob("part-*.parquet")}
+    inc.merge_listing_delivery(listings, target)
+    files = lambda: {p: p.stat().st_size for p in (tmp_path / "t").rglob("part-*.parquet")}
     before = files()
-    one = listings.where("id IS NOT NULL").limit(1)
-    inc.merge_listing_delivery(one, target, buckets=5)
-    assert len(before - files()) == 1  # other buckets keep their files
+    inc.merge_listing_delivery(listings.where("id IS NOT NULL").limit(1), target)
+    added = {p: n for p, n in files().items() if p not in before}
+    assert files().keys() > before.keys() and sum(added.values()) < sum(before.values()) / 5
     inc.merge_listing_delivery(listings, once)
     assert same_rows(
         spark_rows(inc.read_merged_listings(spark, target, reviews)),
@@ -103,6 +103,22 @@ def test_a_merge_keeps_the_stored_bucket_count(spark, feeds, tmp_path):
     )
 
 
+def test_a_target_is_compacted_when_much_was_appended(spark, tmp_path):
+    target, order = str(tmp_path / "t"), F.col("n")
+    rows = lambda first, n: spark.range(first, first + 200).select(F.col("id").alias("k"), F.lit(n).alias("n"))
+    merge = lambda first, n, **limits: inc.merge_rows(rows(first, n), target, ["k"], order, **limits)
+    generations = lambda: sorted(p.name for p in (tmp_path / "t").iterdir())
+    merge(0, 1)
+    merge(100, 2, share=9.0)
+    assert generations() == ["generation=0"]
+    (tmp_path / "t" / "generation=1" / "merge=base").mkdir(parents=True)  # a compaction that failed
+    merge(200, 0, share=9.0, merges=2)
+    assert generations() == ["generation=0", "generation=1", "generation=2"]
+    assert len(list((tmp_path / "t" / "generation=2").iterdir())) == 1
+    found = {r.k: r.n for r in inc.read_target(spark, target, rows(0, 1).schema, ["k"], order).collect()}
+    assert found == {k: 1 if k < 100 else 2 if k < 300 else 0 for k in range(400)}
+
+
 def test_feeds_of_one_day_or_without_rows(spark, feeds, tmp_path):
     listings, reviews = feeds
     day = listings.where(utc_day("received_at") == listings.select(F.min(utc_day("received_at"))).first()[0])
@@ -116,10 +132,10 @@ def test_feeds_of_one_day_or_without_rows(spark, feeds, tmp_path):
 def test_merged_rows_keep_null_keys(spark, tmp_path):
     rows = lambda *values: spark.createDataFrame(values, "k string, v long, n long")
     target = str(tmp_path / "t")
-    inc.merge_rows(rows((None, 1, 1), ("a", 1, 1)), target, ["k"], F.col("n"), buckets=3)
+    inc.merge_rows(rows((None, 1, 1), ("a", 1, 1)), target, ["k"], F.col("n"))
     for _ in range(2):
         inc.merge_rows(rows((None, 2, 2), ("a", 0, 0), ("b", 2, 2)), target, ["k"], F.col("n"))
-    found = inc.read_target(spark, target, rows(("a", 1, 1)).schema).select("k", "v").collect()
+    found = inc.read_target(spark, target, rows(("a", 1, 1)).schema, ["k"], F.col("n")).select("k", "v").collect()
     assert {tuple(r) for r in found} == {(None, 2), ("a", 1), ("b", 2)} and len(found) == 3
 
 

@@ -47,7 +47,7 @@ def test_upsert_stream_equals_batch_merge(spark, landed, tmp_path):
     state = str(tmp_path / "up")
     S.upsert_listing_stream(spark, f"{root}/listings", state, files_per_batch=1)
     S.maintain_review_scores(spark, f"{root}/reviews", state)
-    records = spark.read.parquet(f"{state}/target").select(*inc.RECORD_COLUMNS)
+    records = inc.merged_records(spark, f"{state}/target")
     target = str(tmp_path / "target")
     inc.merge_listing_delivery(listings, target)
     assert same_rows(
