@@ -6,8 +6,9 @@ import os
 
 import pytest
 
-from feedsmith.plans import approximate, catalog, feed_lines, incremental, loads, publish, refine
+from feedsmith.plans import approximate, catalog, feed_lines, incremental, loads, matching, publish, refine
 from feedsmith.plans.sql import load_reference_sql
+from feedsmith.streaming import bursts
 from feedsmith.streaming import jobs as streaming
 from tests.compare import diff, duckdb_connection, duckdb_rows, same_rows, spark_rows
 
@@ -85,6 +86,9 @@ LIBRARY_QUERIES = {
     "stream_daily_review_counts": streaming.stream_daily_review_counts,
     "stream_extract_profiles": streaming.stream_extract_profiles,
     "stream_quarantine_feed_lines": streaming.stream_quarantine_feed_lines,
+    "similar_listing_names": matching.similar_listing_names,
+    "match_reviews_by_clean_key": matching.match_reviews_by_clean_key,
+    "review_bursts": bursts.review_bursts,
 }
 
 SQL = load_reference_sql()
@@ -110,6 +114,9 @@ ODD_NAMES = [
     "gate_listings_before_publish",
     "load_complete_feed_files",
     "sync_changed_listings",
+    "similar_listing_names",
+    "match_reviews_by_clean_key",
+    "review_bursts",
 ]
 
 
