@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedsmith.functions.columns import utc_day
 from feedsmith.functions.json import duplicate_keys_allowed, json_object_check
+from feedsmith.session import stored
 
 _INTEGER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\(\d+,0\))$"
 _NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))$"
@@ -156,10 +158,22 @@ def latest_catalogue(records: DataFrame) -> DataFrame:
 
 
 def price_changes(records: DataFrame) -> DataFrame:
-    """Records whose price differs from the product's record before; records without a price are passed over."""
+    """Records whose price differs from the product's record before; records without a price are passed over.
+
+    The records of a product are put in order per UTC day.  Of each day only the first record and the last price are
+    compared with other days, so a product with very many records is dealt over many tasks.
+    """
     priced = records.where(F.col("id").isNotNull() & F.col("price").isNotNull())
-    before = F.lag("price").over(Window.partitionBy("id").orderBy("fetched_at", "response_id", "pos"))
-    changed = priced.withColumn("old_price", before).where(F.col("old_price") != F.col("price"))
+    priced = priced.select("id", "response_id", "pos", "fetched_at", "price", utc_day("fetched_at").alias("day"))
+    priced = stored(priced, "priced-records")
+    order = ("fetched_at", "response_id", "pos")
+    in_day = F.lag("price").over(Window.partitionBy("id", "day").orderBy(*order))
+    record, place = F.struct("response_id", "pos", "fetched_at", "price"), F.struct(*order)
+    days = priced.groupBy("id", "day").agg(F.min_by(record, place).alias("r"), F.max_by("price", place).alias("last"))
+    day_before = F.lag("last").over(Window.partitionBy("id").orderBy("day"))
+    first = days.withColumn("old_price", day_before).select("id", "r.*", "old_price")
+    seen = priced.withColumn("old_price", in_day).drop("day").unionByName(first)
+    changed = seen.where(F.col("old_price") != F.col("price"))
     return changed.select("id", "response_id", "pos", "fetched_at", "old_price", F.col("price").alias("new_price"))
 
 

@@ -115,6 +115,46 @@ def country_code_normalization(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows
 
 
+# Prices that can't be right ---------------------------------------------------------------------------
+
+
+def group_medians(rows: DataFrame, group: str, value: str) -> DataFrame:
+    """``(group, median)``: the exact median of positive values per group, that of an even number being the middle two's mean.
+
+    Values are counted in narrow bins first.  Only the bins that hold the middle are then put in order, so a group
+    with most of the rows is neither sorted nor held by one task.
+    """
+    counts = rows.groupBy(group, F.col(value).alias("v")).agg(F.count(F.lit(1)).alias("n"))
+    counts = session.stored(counts.withColumn("bin", F.floor(F.ln("v") * 1000)), "value-counts")
+    upto = Window.partitionBy(group).orderBy("bin").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    bins = counts.groupBy(group, "bin").agg(F.sum("n").alias("held")).withColumn("upto", F.sum("held").over(upto))
+    total = F.max("upto").over(Window.partitionBy(group))
+    bins = bins.withColumn("before", F.col("upto") - F.col("held")).withColumn("low", F.floor((total + 1) / 2))
+    bins = bins.withColumn("high", F.floor(total / 2) + 1)
+    middle = bins.where("(before < low AND low <= upto) OR (before < high AND high <= upto)")
+    middle = middle.select(F.col(group).alias("g"), F.col("bin").alias("b"), "before", "low", "high")
+    near = counts.join(middle, F.col(group).eqNullSafe(F.col("g")) & (F.col("bin") == F.col("b"))).drop("g", "b")
+    inner = Window.partitionBy(group, "bin").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = near.withColumn("end", F.col("before") + F.sum("n").over(inner)).withColumn("start", F.col("end") - F.col("n"))
+    at = lambda k: F.max(F.when((F.col("start") < F.col(k)) & (F.col(k) <= F.col("end")), F.col("v")))
+    return placed.groupBy(group).agg(((at("low") + at("high")) / 2).alias("median"))
+
+
+def price_outliers(rows: DataFrame, factor: float = 10.0) -> DataFrame:
+    """Rows whose ``usd_price`` is over ``factor`` times the median of their country, or below that part of it."""
+    priced = rows.where("usd_price > 0").select("id", "property_name", "country_code", "currency", "usd_price")
+    medians = group_medians(priced, "country_code", "usd_price").select(F.col("country_code").alias("_of"), F.col("median").alias("peer_median"))
+    beside = priced.join(medians, F.col("country_code").eqNullSafe(F.col("_of"))).drop("_of")
+    price, median = F.col("usd_price"), F.col("peer_median")
+    return beside.where((price > median * factor) | (price < median / factor))
+
+
+def listing_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prices ten times above or below those of the same country: a wrong currency, or a shifted decimal point."""
+    rows = normalize_countries(convert_prices_to_usd(spark, data_dir), country_codes(spark))
+    return price_outliers(session.stored(rows, "priced-listings"))
+
+
 # Gate before publishing ----------------------------------------------------------------------------
 
 BLANK = rf"\A{SPACE}*\z"

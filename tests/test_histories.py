@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from datetime import datetime
 
-from feedsmith.plans import catalog, feed_lines, listings as L
+from feedsmith.plans import catalog, feed_lines, history, listings as L
+from feedsmith.schemas import REVIEW_SCHEMA
 from feedsmith.sources import tables
 from tests.compare import same_rows, spark_rows
 
@@ -23,6 +25,37 @@ def test_price_changes(spark, sf0001):
     assert want and sorted(got) == sorted(want)
 
 
+def test_scores_by_version(spark, sf0001):
+    listings, reviews = tables.listings(spark, sf0001), tables.reviews(spark, sf0001)
+    posts = defaultdict(list)
+    for r in reviews.where("id IS NOT NULL").collect():
+        posts[r.id] += [e for e in r.reviews or [] if e.score is not None and e.posted_at is not None]
+    want, before = [], {}
+    for v in L.version_history(listings).orderBy("source_id", "valid_from").collect():
+        held = [
+            e.score for e in posts[v.source_id]
+            if e.posted_at >= v.valid_from and (v.valid_to is None or e.posted_at < v.valid_to)
+        ]
+        mean = sum(held) / len(held) if held else None
+        want.append((v.source_id, v.valid_from, v.valid_to, len(held), mean, before.get(v.source_id)))
+        before[v.source_id] = mean
+    got = history.review_score_by_listing_version(spark, sf0001)
+    assert same_rows([tuple(r) for r in got.collect()], want) and sum(r[3] > 0 for r in want) > 10
+
+
+def test_version_that_begins_when_a_review_is_posted(spark):
+    # Made-up versions and reviews of one listing: two versions within a day, one of them from midnight.
+    at = lambda day, hour: datetime(2026, 1, day, hour)
+    starts = [at(2, 0), at(2, 9), at(4, 12)]
+    versions = spark.createDataFrame(
+        [("a", s, e) for s, e in zip(starts, [*starts[1:], None])], "source_id string, valid_from timestamp, valid_to timestamp"
+    )
+    posted = [at(1, 23), at(2, 0), at(2, 8), at(2, 9), at(3, 5), at(4, 11), at(4, 12), at(9, 0), None]
+    reviews = spark.createDataFrame([("a", [(1.0, t) for t in posted], at(9, 1)), ("b", None, at(9, 1))], REVIEW_SCHEMA)
+    got = {r.valid_from: r.scored for r in history.scores_by_version(versions, reviews).collect()}
+    assert got == dict(zip(starts, [2, 3, 2]))
+
+
 def test_version_history(spark, sf0001):
     feed = tables.listings(spark, sf0001)
     again = spark_rows(L.version_history(feed.unionByName(feed).repartition(5)))

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
+import statistics
 
 from pyspark.sql import functions as F
 
 from feedsmith.plans import refine
+from tests.compare import same_rows
 
 UTC = dt.timezone.utc
 
@@ -60,3 +63,27 @@ def test_gate_publishes_only_sound_rows(spark, sf0001, tmp_path):
     assert published.count() + bad.count() == rows.count() and 0 < bad.count() < rows.count()
     counts = {r.problem: r.rows for r in spark.read.parquet(f"{tmp_path}/problem_counts").collect()}
     assert counts["country"] == bad.where(F.array_contains("problems", "country")).count()
+
+
+def test_medians_and_outliers_equal_plain_ones(spark):
+    rng = random.Random(2)
+    groups = {c: [rng.choice([5.0, 7.5, rng.uniform(0.001, 9e6)]) for _ in range(n)] for c, n in (("A", 1), ("B", 2), ("", 301), (None, 500))}
+    data = [(str(i), "n", c, "USD", p) for c, prices in groups.items() for i, p in enumerate(prices)]
+    data += [("z", "n", "A", "USD", 0.0), ("z", "n", "C", "USD", None), ("y", None, "B", None, -1.0)]
+    rows = spark.createDataFrame(data, "id string, property_name string, country_code string, currency string, usd_price double")
+    medians = {c: statistics.median(prices) for c, prices in groups.items()}
+    assert {r[0]: r[1] for r in refine.group_medians(rows.where("usd_price > 0"), "country_code", "usd_price").collect()} == medians
+    far = lambda p, m: p > 10 * m or p < m / 10
+    want = [(*r, medians[r[2]]) for r in data if r[4] and r[4] > 0 and far(r[4], medians[r[2]])]
+    assert want and same_rows([tuple(r) for r in refine.price_outliers(rows).collect()], want)
+    assert refine.price_outliers(rows.limit(0)).count() == 0
+
+
+def test_outliers_of_the_feed(spark, sf0001):
+    priced = refine.normalize_countries(refine.convert_prices_to_usd(spark, sf0001), refine.country_codes(spark))
+    peers = {}
+    for r in priced.where("usd_price > 0").collect():
+        peers.setdefault(r.country_code, []).append(r.usd_price)
+    medians = {c: statistics.median(p) for c, p in peers.items()}
+    want = sum(p > 10 * medians[c] or p < medians[c] / 10 for c, prices in peers.items() for p in prices)
+    assert refine.listing_price_outliers(spark, sf0001).count() == want
