@@ -1,6 +1,6 @@
 """Quality rules as a bitmask ledger.
 
-Every rule is evaluated once per document.  The ledger stores the measurements and
+Every rule is evaluated once per document and version of the rules.  The stored ledger holds the measurements and
 one failure bit per rule; a policy is a named mask of rules.  Applying another policy, or asking what
 a rule alone removes, reads the ledger and never the texts again.
 """
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedsmith.llm.text import WORD, documents, let
+from feedsmith.session import exists, work_path
 
 SPACE = r"[\x20\x09-\x0D]"
 #: Words of the windows whose repeats are counted.
@@ -27,6 +28,8 @@ RULES = {
     "repeated_lines": "n_lines >= 4 AND 2 * n_dup_lines > n_lines",
     "shouting": "2 * n_exclaimed > n_words",
 }
+#: To be raised whenever a rule or a measurement changes, so that stored documents are measured anew.
+RULE_VERSION = "1"
 #: Versions of the policy: the rules that a document must not fail.
 POLICIES = {
     "base": ("few_words", "repeated_windows"),
@@ -114,6 +117,44 @@ def ledger(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> D
     return measured.withColumn("failed_bits", bits.cast("long"))
 
 
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_exclaimed", "failed_bits")
+
+
+def _addressed(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and ``content``, the hash that tells whether a document has changed."""
+    return docs.select("doc_id", "text", F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("content"))
+
+
+def _same_document(a: DataFrame, b: DataFrame) -> Column:
+    return a["doc_id"].eqNullSafe(b["doc_id"]) & (a["content"] == b["content"])
+
+
+def update_ledger(docs: DataFrame, path: str, rule_version: str = RULE_VERSION) -> DataFrame:
+    """Measure the documents that the ledger at ``path`` lacks under this rule version, and append them there.
+
+    Returns the ledger rows of ``docs``, one per row.  A document is known by ``doc_id`` and text, so a changed text is
+    measured anew.  One call at a time may write to a ledger.
+    """
+    spark, rows = docs.sparkSession, _addressed(docs)
+    kind = rows.schema["doc_id"].dataType.simpleString()
+    schema = f"doc_id {kind}, content string, rule_version string, {', '.join(f'{m} long' for m in MEASURES)}"
+
+    def known() -> DataFrame:
+        # Repeated documents are stored once for each row, all with the same measurements.
+        stored = spark.read.schema(schema).parquet(path).where(F.col("rule_version") == rule_version)
+        return stored.dropDuplicates(["doc_id", "content"])
+
+    new = rows
+    if exists(spark, path):
+        seen = known().select("doc_id", "content")
+        new = rows.join(seen, _same_document(rows, seen), "left_anti")
+    keyed = new.select(F.struct("doc_id", "content").alias("key"), "text")
+    measured = ledger(keyed, "key").select("doc_id.*", F.lit(rule_version).alias("rule_version"), *MEASURES)
+    measured.write.mode("append").parquet(path)
+    asked, found = rows.drop("text"), known()
+    return asked.join(found, _same_document(asked, found)).select(asked["doc_id"], *MEASURES)
+
+
 def passes(policy: str) -> Column:
     """Whether a ledger row fails none of the policy's rules."""
     return F.col("failed_bits").bitwiseAND(F.lit(mask(policy))) == 0
@@ -136,10 +177,14 @@ def ablations(rows: DataFrame, policy: str = CURRENT) -> DataFrame:
     )
 
 
-def rule_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measurements of every document, and whether the base and the current policy keep it."""
+def rule_ledger(spark: SparkSession, data_dir: str, ledger_path: str | None = None) -> DataFrame:
+    """Measurements of every document, and whether the base and the current policy keep it.
+
+    With a ``ledger_path`` kept from run to run, only new and changed documents are measured.
+    """
     base = ~passes("base")
-    return ledger(documents(spark, data_dir)).select(
+    found = update_ledger(documents(spark, data_dir), ledger_path or work_path(spark, "quality-ledger"))
+    return found.select(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
         *(base.alias("base_failed"), (~base & passes(CURRENT)).alias("kept"), "n_lines", "n_exclaimed", "failed_bits"),
     )

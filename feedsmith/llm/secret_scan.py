@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedsmith.llm.text import documents, let
-from feedsmith.session import stored
+from feedsmith.session import exists, work_path
 
 
 @dataclass(frozen=True)
@@ -47,6 +47,7 @@ MORE = (
 RULES = BASE + MORE
 RULE_VERSION = "1"
 PLACEHOLDER = "[secret]"
+LEDGER = "blob string, rule_version string, spans array<struct<start: int, kind_no: int, end: int>>"
 
 
 def content_id(text: Column) -> Column:
@@ -117,6 +118,20 @@ def scan_unseen(
     return scan(blobs.dropDuplicates(["blob"]), rules, rule_version)
 
 
+def update_ledger(
+    docs: DataFrame, path: str, rules: tuple[Rule, ...] = RULES, rule_version: str = RULE_VERSION
+) -> DataFrame:
+    """Scan what the ledger at ``path`` lacks, append it there, and return the whole ledger.
+
+    The ledger begins with the first call.  Contents that a failed call had appended are not scanned again.  One call at a
+    time may write to a ledger.
+    """
+    spark = docs.sparkSession
+    read = lambda: spark.read.schema(LEDGER).parquet(path)
+    scan_unseen(docs, read() if exists(spark, path) else None, rules, rule_version).write.mode("append").parquet(path)
+    return read()
+
+
 def findings(docs: DataFrame, ledger: DataFrame, rule_version: str = RULE_VERSION, text_col: str = "text") -> DataFrame:
     """``docs`` with ``blob`` and ``spans`` of their contents; input columns of these names are replaced.
 
@@ -142,10 +157,13 @@ def redacted(text: Column, spans: Column) -> Column:
     return F.when(F.size(spans) > 0, let(reach, pieces)).otherwise(text)
 
 
-def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Secrets of every document: counts per base kind, a digest of the base spans, and all spans."""
+def document_secrets(spark: SparkSession, data_dir: str, ledger_path: str | None = None) -> DataFrame:
+    """Secrets of every document: counts per base kind, a digest of the base spans, and all spans.
+
+    With a ``ledger_path`` kept from run to run, only contents that no earlier run scanned are scanned.
+    """
     docs = documents(spark, data_dir).select("doc_id", "text")
-    ledger = stored(scan_unseen(docs), "secret-ledger")
+    ledger = update_ledger(docs, ledger_path or work_path(spark, "secret-ledger"))
     kinds = F.array(*(F.lit(r.kind) for r in RULES))
     written = lambda spans: F.array_join(
         F.transform(spans, lambda x: F.concat_ws(":", F.get(kinds, x["kind_no"]), x["start"], x["end"])), ","

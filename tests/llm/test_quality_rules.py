@@ -2,6 +2,8 @@ import random
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from feedsmith.llm import quality_rules
 from tests.llm import rows
 
@@ -53,3 +55,21 @@ def test_odd_and_empty_tables(spark):
     assert quality_rules.ledger(docs.limit(0)).count() == 0 == quality_rules.ablations(
         quality_rules.ledger(docs.limit(0))
     ).count()
+
+
+def test_a_second_run_measures_only_new_and_changed_documents(spark, tmp_path):
+    path = tmp_path / "ledger"
+    appended = lambda: spark.read.parquet(str(path)).count()
+    first = rows.documents(spark, ["a b", "c", None, "a b"])
+    assert quality_rules.update_ledger(first, str(path)).count() == 4 == appended()
+    assert quality_rules.update_ledger(first, str(path)).count() == 4 == appended()
+    # A changed text, a new document, and a repeated row without an id.
+    loose = rows.documents(spark, ["x y z"]).withColumn("doc_id", F.lit(None).cast("long"))
+    grown = rows.documents(spark, ["a b", "c d", None, "a b", "e"]).unionByName(loose).unionByName(loose)
+    out = quality_rules.update_ledger(grown, str(path))
+    assert sorted((r.doc_id is None, r.doc_id or 0, r.n_words) for r in out.collect()) == [
+        (False, 0, 2), (False, 1, 2), (False, 2, 0), (False, 3, 2), (False, 4, 1), (True, 0, 3), (True, 0, 3)
+    ]
+    assert appended() == 8
+    assert quality_rules.update_ledger(first, str(path), rule_version="2").count() == 4 and appended() == 12
+    assert quality_rules.ablations(out).where("rule = 'few_words'").first().failed == 7
