@@ -10,10 +10,11 @@ import argparse
 import inspect
 
 from feedsmith import session
-from feedsmith.plans import approximate, catalog, feed_lines, incremental, loads, publish, refine
+from feedsmith.plans import approximate, catalog, feed_lines, history, incremental, loads, matching, publish, refine
+from feedsmith.streaming import bursts
 from feedsmith.streaming import jobs as streaming
 
-MODULES = (catalog, feed_lines, approximate, refine, publish, incremental, loads, streaming)
+MODULES = (catalog, feed_lines, approximate, refine, publish, incremental, loads, matching, history, streaming, bursts)
 
 
 def named_queries() -> dict:
