@@ -2,9 +2,9 @@
 
 Spark's JSON readers accept trailing content (``{"a": 1} xyz`` parses as an
 object) and single-quoted strings, so they cannot decide whether a text is
-exactly one RFC 8259 object.  The strict check is a small Arrow-batched pandas
-UDF around the C-accelerated ``json`` module; every other extraction uses
-Spark's own ``from_json`` and Variant functions.
+exactly one RFC 8259 object.  The strict check is a small Python UDF around
+the C-accelerated ``json`` module; every other extraction uses Spark's own
+``from_json`` and Variant functions.
 """
 
 from __future__ import annotations
@@ -68,15 +68,10 @@ def _check_one(body):
     return (None, id_text)
 
 
-@F.pandas_udf(CHECK_TYPE)
-def _json_object_check(bodies: pd.Series) -> pd.DataFrame:
-    out = [_check_one(b) for b in bodies]
-    return pd.DataFrame(out, columns=["reason", "id_text"])
-
-
 # Marked non-deterministic only to keep the optimizer from copying the call
 # into every filter pushed below it; its result depends on the body alone.
-_json_object_check_once = _json_object_check.asNondeterministic()
+# Not Arrow: its batches count rows, not bytes, and API bodies can be large.
+_json_object_check_once = F.udf(_check_one, CHECK_TYPE, useArrow=False).asNondeterministic()
 
 
 def json_object_check(body: Column | str) -> Column:

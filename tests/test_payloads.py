@@ -55,6 +55,13 @@ def test_profile(parsed):
     assert 8 not in got and 9 not in got
 
 
+def test_bodies_are_checked_a_few_at_a_time(spark):
+    # Arrow batches hold thousands of rows, however large; plain ones a hundred.
+    bodies = spark.range(0, 3000, 1, 1).select(F.lit('{"products": []}').alias("body"), F.lit("products").alias("list_field"))
+    plan = P.parse_bodies(bodies)._jdf.queryExecution().executedPlan().toString()
+    assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan
+
+
 def test_preview(parsed):
     got = {r.response_id: (r.preview_count, r.preview_ids) for r in P.preview(parsed).collect()}
     assert got[4] == (2, [1, None])
