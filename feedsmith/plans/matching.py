@@ -29,17 +29,55 @@ def listings_by_name(standardized: DataFrame) -> DataFrame:
 
 
 def similar_names(by_name: DataFrame, fifths: int = 4) -> DataFrame:
-    """Pairs of names that share at least ``fifths`` fifths of their words, with the listings of each.
+    """Pairs of names that share at least ``fifths`` fifths of their words, with the listings of each."""
+    names = by_name.groupBy("words").agg(F.count(F.lit(1)).alias("listings"))
+    names = names.withColumn("w", F.split("words", " ")).withColumn("n", F.size("w"))
+    # A name of n words can only resemble one with a word more or less if n / (n + 1) is similar enough.
+    names = session.stored(names.where(F.col("n") * 5 >= fifths * (F.col("n") + 1)), "listing-names")
+    # The most words of which a similar name lacks two at most.
+    short = 14 // max(1, 5 - fifths)
+    met = _short_names_met(names.where(F.col("n") <= short), fifths, short).unionByName(
+        _long_names_met(names.where(F.col("n") * 5 >= fifths * (short + 1)), fifths, short)
+    )
+    shared = F.size(F.array_intersect(F.split("words_a", " "), F.split("words_b", " ")))
+    counted = met.distinct().withColumn("shared", shared)
+    counted = counted.withColumn("either", F.col("n_a") + F.col("n_b") - F.col("shared"))
+    return counted.where(F.col("shared") * 5 >= fifths * F.col("either")).select(
+        "words_a", "words_b", (F.col("shared") / F.col("either")).alias("similarity"), "listings_a", "listings_b"
+    )
+
+
+def _short_names_met(names: DataFrame, fifths: int, short: int) -> DataFrame:
+    """Pairs of names of up to ``short`` words that are equal once each has lost its own few words.
+
+    A name that loses p words and a name that loses q are similar if the c words left are enough: 5c is at least
+    ``fifths`` times c + p + q.  Names meet on the words left, p and q, so only similar names are ever compared,
+    however many names there are and however few words they are made of.
+    """
+    # Words i and j are left out; n stands for none.
+    cut = names.withColumn("i", F.explode(F.sequence(F.lit(0), "n"))).withColumn("j", F.explode(F.sequence("i", "n")))
+    cut = cut.where("i < j OR i = n").withColumn("p", (F.col("i") < F.col("n")).cast("int") + (F.col("j") < F.col("n")).cast("int"))
+    cut = cut.withColumn("c", F.col("n") - F.col("p")).withColumn("q", F.explode(F.sequence(F.lit(0), F.lit(2))))
+    cut = cut.where((F.col("p") + F.col("q") > 0) & (F.col("c") + F.col("q") <= short))
+    cut = cut.where(F.col("c") * 5 >= fifths * (F.col("c") + F.col("p") + F.col("q")))
+    left = F.xxhash64(F.filter("w", lambda _, k: (k != F.col("i")) & (k != F.col("j"))))
+    keyed = cut.select("words", "listings", "n", "p", "q", left.alias("left"))
+    name = F.struct("words", "listings", "n")
+    a = keyed.where("p <= q").select("left", "p", "q", name.alias("a"))
+    b = keyed.where("p >= q").select("left", F.col("q").alias("p"), F.col("p").alias("q"), name.alias("b"))
+    met = a.join(b, ["left", "p", "q"]).where("p < q OR a.words < b.words")
+    first, last = F.least("a", "b"), F.greatest("a", "b")
+    return met.select(*[v[c].alias(f"{c}_{s}") for s, v in (("a", first), ("b", last)) for c in ("words", "listings", "n")])
+
+
+def _long_names_met(names: DataFrame, fifths: int, short: int) -> DataFrame:
+    """Pairs of names that may be similar, one of them of more than ``short`` words.
 
     A set-similarity join with prefix filtering.  Words are ordered from rare to frequent.  Two similar names of n and
     m words share at least s(n) and s(m) words, s(n) being n times the least similarity, rounded up.  So they have two
     words in common among the first n - s(n) + 2 of the one and the first m - s(m) + 2 of the other, and only names that
     have such a pair of rare words in common are compared.  A frequent word alone never brings names together.
     """
-    names = by_name.groupBy("words").agg(F.count(F.lit(1)).alias("listings"))
-    names = names.withColumn("w", F.split("words", " ")).withColumn("n", F.size("w"))
-    # A name of n words can only resemble one with a word more or less if n / (n + 1) is similar enough.
-    names = session.stored(names.where(F.col("n") * 5 >= fifths * (F.col("n") + 1)), "listing-names")
     uses = names.select(F.explode("w").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("uses"))
     ranked = names.select("words", "listings", "n", F.explode("w").alias("word")).join(uses, "word")
     ordered = ranked.groupBy("words", "listings", "n").agg(F.array_sort(F.collect_list(F.struct("uses", "word"))).alias("w"))
@@ -50,12 +88,7 @@ def similar_names(by_name: DataFrame, fifths: int = 4) -> DataFrame:
     keyed = ordered.select("words", "listings", "n", F.explode(pairs).alias("pair"))
     a, b = (keyed.select("pair", *[F.col(c).alias(f"{c}_{s}") for c in ("words", "listings", "n")]) for s in "ab")
     near = (F.least("n_a", "n_b") * 5 >= fifths * F.greatest("n_a", "n_b")) & (F.col("words_a") < F.col("words_b"))
-    met = a.join(b, (a["pair"] == b["pair"]) & near).drop("pair").distinct()
-    shared = F.size(F.array_intersect(F.split("words_a", " "), F.split("words_b", " ")))
-    counted = met.withColumn("shared", shared).withColumn("either", F.col("n_a") + F.col("n_b") - F.col("shared"))
-    return counted.where(F.col("shared") * 5 >= fifths * F.col("either")).select(
-        "words_a", "words_b", (F.col("shared") / F.col("either")).alias("similarity"), "listings_a", "listings_b"
-    )
+    return a.join(b, (a["pair"] == b["pair"]) & near & (F.greatest("n_a", "n_b") > short)).drop("pair")
 
 
 def similar_listing_names(spark: SparkSession, data_dir: str) -> DataFrame:

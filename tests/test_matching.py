@@ -40,6 +40,17 @@ def test_similar_names_equal_a_comparison_of_all_pairs(spark):
     assert {k: v[0] for k, v in got.items()} == want and len(want) > 50
 
 
+def test_short_names_are_compared_only_if_similar(spark):
+    # Made-up names of four words: all share two rare words, and only the longer one resembles another.
+    names = [f"rare seldom w{i} v{i % 7}" for i in range(300)] + ["rare seldom w0 v0 more"]
+    rows = spark.createDataFrame([(n, str(i)) for i, n in enumerate(names)], "property_name string, feed_provider_id string")
+    by_name = M.listings_by_name(rows).groupBy("words").agg(F.count(F.lit(1)).alias("listings"))
+    split = by_name.withColumn("w", F.split("words", " ")).withColumn("n", F.size("w"))
+    met = M._short_names_met(split, 4, 14).collect()
+    assert [(r.words_a, r.words_b) for r in met] == [("more rare seldom v0 w0", "rare seldom v0 w0")]
+    assert M._long_names_met(split, 4, 14).count() == 0
+
+
 def test_names_that_are_null_without_words_or_very_long(spark):
     long = [f"x{i}" for i in range(300)]
     names = [None, "", "--", "Grand Hotel Zoé Lyon", "zoé, GRAND hotel lyon lyon", "Grand Hotel Zoé Lyon Centre", " ".join(long), " ".join(long[5:])]
