@@ -62,6 +62,12 @@ def test_bodies_are_checked_a_few_at_a_time(spark):
     assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan
 
 
+def test_catalogue_checks_bodies_a_few_at_a_time(parsed):
+    records = P.unnest(P.parse_bodies(parsed.select("response_id", "fetched_at", "status", "body", "list_field")), ("fetched_at",))
+    plan = P.latest_catalogue(records)._jdf.queryExecution().executedPlan().toString()
+    assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan
+
+
 def test_preview(parsed):
     got = {r.response_id: (r.preview_count, r.preview_ids) for r in P.preview(parsed).collect()}
     assert got[4] == (2, [1, None])
