@@ -35,6 +35,8 @@ FILE_BYTES = 16 << 20
 KNOWN_WORDS = 800_000
 #: Bytes of text encoded at a time.
 BLOCK_BYTES = 1 << 22
+#: Words or texts encoded at a time, so that few of the tokenizer's results, which are far larger than their ids, are held.
+ENCODED_AT_ONCE = 4096
 #: Marks the start of every Arrow message.  As the writer's line separator, it stands before all messages but the first.
 MESSAGE_START = b"\xff\xff\xff\xff"
 STREAM_END = b"\0\0\0\0"
@@ -60,8 +62,11 @@ class Encoder:
         self.known: dict[bytes, bytes] = {}
 
     def _encoded(self, texts: list[bytes]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast([t.decode("utf-8", "replace") for t in texts], add_special_tokens=False)
-        return [array("I", e.ids).tobytes() for e in found]
+        out = []
+        for at in range(0, len(texts), ENCODED_AT_ONCE):
+            some = [t.decode("utf-8", "replace") for t in texts[at : at + ENCODED_AT_ONCE]]
+            out += [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+        return out
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Ids of each text as unsigned 32-bit integers."""

@@ -41,6 +41,21 @@ def test_words_encode_like_whole_texts(tokenizer):
         assert np.frombuffer(known.encode([text.encode()])[0], "<u4").tolist() == want, repr(text)
 
 
+def test_few_words_are_encoded_at_once(tokenizer):
+    known, sizes = token_sequences.Encoder(tokenizer.to_str(), by_word=True), []
+
+    class Counted:
+        def encode_batch_fast(self, texts, **options):
+            sizes.append(len(texts))
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    known.tokenizer = Counted()
+    text = " ".join(f"w{i}" for i in range(10_000))
+    want = tokenizer.encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(known.encode([text.encode()])[0], "<u4").tolist() == want
+    assert sum(sizes) == 10_000 and max(sizes) <= 4096
+
+
 @pytest.mark.parametrize("limit", [token_sequences.KNOWN_WORDS, 3])
 def test_memory_limit_changes_nothing(tokenizer, monkeypatch, limit):
     monkeypatch.setattr(token_sequences, "KNOWN_WORDS", limit)
