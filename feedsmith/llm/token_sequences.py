@@ -13,7 +13,7 @@ from __future__ import annotations
 import os
 import zlib
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -32,7 +32,7 @@ END_ID = 1
 #: Bytes of text whose ids go to one file, about; a longer document still goes to one file.
 FILE_BYTES = 16 << 20
 #: Words whose ids a Python worker remembers.
-KNOWN_WORDS = 800_000
+KNOWN_WORDS = 1_000_000
 #: Bytes of text encoded at a time.
 BLOCK_BYTES = 1 << 22
 #: Words or texts encoded at a time, so that few of the tokenizer's results, which are far larger than their ids, are held.
@@ -48,7 +48,8 @@ class Encoder:
     """Encodes texts to ids, remembering those of common words.
 
     With ``by_word``, words between white space are encoded one by one.  That gives the ids of the whole text if the
-    tokenizer drops white space.
+    tokenizer drops white space.  The known words are an Arrow array, which takes far less memory than Python's objects;
+    the ids of word i are ``ids[ends[i] : ends[i + 1]]``.
     """
 
     def __init__(self, definition: str, by_word: bool) -> None:
@@ -59,28 +60,55 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.by_word = by_word
-        self.known: dict[bytes, bytes] = {}
-
-    def _encoded(self, texts: list[bytes]) -> list[bytes]:
+        self.normalizer = None
+        if by_word and all(t.special for t in self.tokenizer.get_added_tokens_decoder().values()):
+            # Many words are normalized in one call, which takes far less time than a call for each.
+            self.normalizer, self.tokenizer.normalizer = self.tokenizer.normalizer, None
+        self.known = pa.array([], pa.string())
+        self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+
+    def _normalized(self, words: list[str]) -> list[str]:
+        if self.normalizer is None:
+            return words
+        joined = " ".join(words)
+        if joined.split() == words:
+            found = self.normalizer.normalize_str(joined).split(" ")
+            if len(found) == len(words):
+                return found
+        return [self.normalizer.normalize_str(w) for w in words]
+
+    def _encoded(self, texts: list[bytes]) -> list[array]:
         out = []
         for at in range(0, len(texts), ENCODED_AT_ONCE):
-            some = [t.decode("utf-8", "replace") for t in texts[at : at + ENCODED_AT_ONCE]]
-            out += [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+            some = self._normalized([t.decode("utf-8", "replace") for t in texts[at : at + ENCODED_AT_ONCE]])
+            out += [array("I", e.ids) for e in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
         return out
 
-    def encode(self, texts: list[bytes]) -> list[bytes]:
+    def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         """Ids of each text as unsigned 32-bit integers."""
         if not self.by_word:
-            return self._encoded(texts)
-        words, known = [t.split() for t in texts], self.known
-        new = list(set(chain.from_iterable(words)).difference(known))
-        full = len(known) > KNOWN_WORDS
-        known.update(zip(new, self._encoded(new)))
-        out = [b"".join(map(known.__getitem__, w)) for w in words]
-        if full:
-            for word in new:
-                del known[word]
-        return out
+            return [np.array(ids, np.uint32) for ids in self._encoded(texts)]
+        words = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string()))
+        each = words.values.dictionary_encode()
+        place = pc.index_in(each.dictionary, value_set=self.known)
+        is_new = place.is_null()
+        new = each.dictionary.filter(is_new)
+        place = place.fill_null(0).to_numpy().astype(np.int64)
+        place[is_new.to_numpy(zero_copy_only=False)] = np.arange(len(self.known), len(self.known) + len(new))
+
+        encoded = self._encoded(new.view(pa.binary()).to_pylist())
+        ids = np.concatenate([self.ids, np.frombuffer(b"".join(encoded), np.uint32)])
+        ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(np.fromiter(map(len, encoded), np.int64, len(new)))])
+        if len(self.known) <= KNOWN_WORDS:
+            self.known, self.ids, self.ends = pa.concat_arrays([self.known, new]), ids, ends
+
+        # The ids of all words in a row: each word's stand in ``ids`` at a fixed distance from where they go.
+        place = place[each.indices.to_numpy()]
+        sizes = ends[place + 1] - ends[place]
+        to = np.concatenate([[0], np.cumsum(sizes)])
+        at = np.repeat(ends[place] - to[:-1], sizes)
+        at += np.arange(len(at))
+        return np.split(ids[at], to[words.offsets.to_numpy()][1:-1])
 
 
 def encoder(definition: str, by_word: bool) -> Encoder:
@@ -118,7 +146,7 @@ def _batch(ids: np.ndarray, schema: pa.Schema) -> pa.RecordBatch:
 
 
 def stream_messages(
-    encoded: Iterator[tuple[int | None, Iterator[bytes]]], part: int, length: int, id_type: pa.DataType
+    encoded: Iterator[tuple[int | None, Iterable[np.ndarray]]], part: int, length: int, id_type: pa.DataType
 ) -> Iterator[bytes]:
     """The messages of one file for documents given as their id and blocks of token ids.
 
@@ -132,10 +160,9 @@ def stream_messages(
         doc_ids.append(doc_id)
         counts.append(0)
         for block in blocks:
-            ids = np.frombuffer(block, np.uint32)
-            counts[-1] += len(ids)
-            waiting.append(ids)
-            held += len(ids)
+            counts[-1] += len(block)
+            waiting.append(block)
+            held += len(block)
             if held >= size:
                 ids = np.concatenate(waiting)
                 for at in range(0, held - size + 1, size):
@@ -173,7 +200,7 @@ def write_sequences(
         definition = f.read()
     largest = max(Tokenizer.from_str(definition).get_vocab_size(with_added_tokens=True) - 1, end_id)
     id_type = pa.uint16() if largest < 1 << 16 else pa.uint32()
-    end = array("I", [end_id]).tobytes()
+    end = np.array([end_id], np.uint32)
     rows = docs.select(
         F.col(id_col).cast("long").alias("doc_id"),
         F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"),
@@ -184,7 +211,7 @@ def write_sequences(
     def messages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = encoder(definition, by_word)
 
-        def encoded() -> Iterator[tuple[int | None, Iterator[bytes]]]:
+        def encoded() -> Iterator[tuple[int | None, Iterable[np.ndarray]]]:
             for b in batches:
                 start, held, sizes = 0, 0, pc.binary_length(b.column(1)).to_pylist()
                 for i, size in enumerate(sizes, 1):

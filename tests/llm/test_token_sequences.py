@@ -110,3 +110,20 @@ def test_document_token_ids(spark, tokenizer, sf0001):
     docs = [tuple(r) for r in spark.read.parquet(f"{sf0001}/documents.parquet").select("doc_id", "text").collect()]
     got = token_sequences.document_token_ids(spark, sf0001).orderBy("doc_id").collect()
     assert [tuple(r) for r in got] == plain(tokenizer, docs)
+
+
+def test_words_are_normalized_together(tokenizer):
+    known, sizes = token_sequences.Encoder(tokenizer.to_str(), by_word=True), []
+    normalizer = known.normalizer
+
+    class Counted:
+        def normalize_str(self, text):
+            sizes.append(len(text))
+            return normalizer.normalize_str(text)
+
+    known.normalizer = Counted()
+    # Made-up words; those of the second text hold white space that only the tokenizer sees.
+    for text in (" ".join(f"Wört{i}" for i in range(3000)), "A B\xa0C \x85 É"):
+        want = tokenizer.encode(text, add_special_tokens=False).ids
+        assert known.encode([text.encode()])[0].tolist() == want
+    assert len(sizes) < 10
