@@ -1,7 +1,6 @@
 """Alignment of the tokens that two tokenizers make of the same texts.
 
-The tokenizers give spans of characters (A) and of bytes (B).  They are coarse cuts: a token that ends inside a
-character, or one of several tokens that spell a character byte by byte, is placed by its decoded bytes.
+Tokens are placed by the bytes that they spell, so that one may end inside a character.
 
 Texts are aligned in units: a run of white space with what follows it.  No token of either tokenizer reaches
 over the start of a unit, so equal units are aligned once and every text is put together from its units.
@@ -13,9 +12,8 @@ import hashlib
 import os
 import re
 import zlib
-from array import array
 from collections.abc import Iterator
-from itertools import accumulate, chain
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -66,18 +64,25 @@ class Aligner:
         self.a = Tokenizer.from_str(definition)
         self.a.encode_special_tokens = True
         self.b = sentencepiece.SentencePieceProcessor(model_proto=model)
-        alphabet = byte_alphabet()
-        self.a_bytes = {i: bytes(map(alphabet.get, t)) for t, i in self.a.get_vocab(False).items() if alphabet.keys() >= set(t)}
+        alphabet, vocabulary = byte_alphabet(), self.a.get_vocab(False)
+        self.a_bytes = [b""] * (max(vocabulary.values()) + 1)
+        for token, i in vocabulary.items():
+            if alphabet.keys() >= set(token):
+                self.a_bytes[i] = bytes(map(alphabet.get, token))
         self.b_size = self.b.vocab_size()
         pieces = [self.b.id_to_piece(i) for i in range(self.b_size)]
         self.b_bytes = [
             bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace(DUMMY, " ").encode() for i, p in enumerate(pieces)
         ]
+        self.a_lengths, self.b_lengths = (np.array(list(map(len, t))) for t in (self.a_bytes, self.b_bytes))
         self.units = self._unit_pattern([p for i, p in enumerate(pieces) if not self.b.is_byte(i)])
-        self.dummy = {"ids": [self.b.piece_to_id(DUMMY)], "offsets": [(0, 0)]}
-        self.names = list(map(str, range(max(self.b_size, max(self.a_bytes) + 1))))
+        self.dummy = [self.b.piece_to_id(DUMMY)]
+        #: Every id as text with what may follow it: another id of its group, the ids of B, or the next group.
+        self.n_ids = max(self.b_size, len(self.a_bytes))
+        self.names = [b"%d%s" % (i, mark) for mark in (b",", b"|", b";") for i in range(self.n_ids)]
+        self.name_lengths = np.array(list(map(len, self.names)))
         #: Type of a pair's code, which is the id of A times the vocabulary of B, plus the id of B.
-        self.code = "I" if len(self.names) * self.b_size < 1 << 32 else "Q"
+        self.code = "I" if self.n_ids * self.b_size < 1 << 32 else "Q"
         self.index: dict[str, int] = {}
         self.counts, self.groups, self.pairs = np.zeros((0, 4), np.int64), [], []
 
@@ -90,44 +95,49 @@ class Aligner:
         more = f"(?:[{''.join(map(re.escape, sorted(joined)))}][{SPACES}]*[^{SPACES}]*)*" if joined else ""
         return re.compile(f"[{SPACES}]+[^{SPACES}]*{more}")
 
-    def _align(self, unit: str, a: list[int], a_spans: list[tuple], b: list[int], b_spans: list[tuple]) -> tuple:
-        """Align one unit; a unit that its tokens do not give back byte by byte is marked as broken."""
-        text, a_bytes, b_bytes = unit.encode(), [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
-        if b"".join(a_bytes) != text or b"".join(b_bytes) != text:
-            self.groups.append("")
-            self.pairs.append(b"")
-            return 0, 0, 0, 1
-        a_ends, b_ends = [e for _, e in a_spans], [e for _, e in b_spans]
-        if len(text) > len(unit):
-            at = [0, *accumulate(len(c.encode()) for c in unit)]
-            a_ends, b_ends = refined_ends(a_spans, a_bytes, at), refined_ends(b_spans, b_bytes, at)
-        names, size = self.names, self.b_size
-        groups, pairs, i, j, from_i, from_j = [], [], 0, 0, 0, 0
-        while i < len(a):
-            pairs.append(a[i] * size + b[j])
-            x, y = a_ends[i], b_ends[j]
-            if x <= y:
-                i += 1
-            if y <= x:
-                j += 1
-            if x == y:
-                groups.append(",".join([names[k] for k in a[from_i:i]]) + "|" + ",".join([names[k] for k in b[from_j:j]]))
-                from_i, from_j = i, j
-        self.groups.append(";".join(groups))
-        self.pairs.append(array(self.code, pairs).tobytes())
-        return len(a), len(b), len(groups), 0
+    def _sound(self, units: list[str], a: np.ndarray, n_a: np.ndarray, b: np.ndarray, n_b: np.ndarray) -> np.ndarray:
+        """Whether the tokens of each unit give it back byte by byte."""
+        spelled = [u.encode() for u in units]
+        sound = np.ones(len(units), bool)
+        for ids, n, known in ((a, n_a, self.a_bytes), (b, n_b, self.b_bytes)):
+            tokens, at = list(map(known.__getitem__, ids.tolist())), np.cumsum(n).tolist()
+            sound &= [b"".join(tokens[x:y]) == u for x, y, u in zip([0, *at], at, spelled)]
+        return sound
 
     def _add(self, units: list[str]) -> None:
+        """Align units, all at once as one row of bytes; those that their tokens do not give back are marked as broken."""
+        own = [e.ids for e in self.a.encode_batch_fast(units, add_special_tokens=False)]
         # B puts a space before every text but an empty one.  Where the unit has none, that token is left out again.
-        spaced = [u[0] == " " for u in units]
-        b = self.b.encode([u[s:] for u, s in zip(units, spaced)], return_type="offset_mapping", num_threads=1)
-        counts = []
-        for unit, own, found, s in zip(units, self.a.encode_batch(units, add_special_tokens=False), b, spaced):
-            found = self.dummy if unit == " " else found
-            spans = [(x + 1, y + 1) for x, y in found["offsets"]] if s else found["offsets"][1:]
-            self.index[unit] = len(self.groups)
-            counts.append(self._align(unit, own.ids, own.offsets, found["ids"][not s :], spans))
-        self.counts = np.concatenate([self.counts, np.array(counts, np.int64).reshape(-1, 4)])
+        found = self.b.encode([u[1:] if u[0] == " " else u for u in units], num_threads=1)
+        found = [self.dummy if u == " " else ids if u[0] == " " else ids[1:] for u, ids in zip(units, found)]
+        a, b = (np.fromiter(chain.from_iterable(t), np.int64) for t in (own, found))
+        n_a, n_b = (np.fromiter(map(len, t), np.int64, len(units)) for t in (own, found))
+        sound = self._sound(units, a, n_a, b, n_b)
+        a, b, n_a, n_b = a[np.repeat(sound, n_a)], b[np.repeat(sound, n_b)], n_a * sound, n_b * sound
+
+        a_ends, b_ends = np.cumsum(self.a_lengths[a]), np.cumsum(self.b_lengths[b])
+        ends = np.concatenate([[0], a_ends])[np.cumsum(n_a)]
+        in_a, in_b = np.zeros((2, ends[-1] + 1), bool)
+        in_a[a_ends] = in_b[b_ends] = True
+        # Between two neighbouring ends of either tokenizer lies one token of each, and every linked pair shares one such stretch.
+        cuts = np.flatnonzero(in_a | in_b)
+        pairs = a[np.searchsorted(a_ends, cuts)] * self.b_size + b[np.searchsorted(b_ends, cuts)]
+        pairs, pair_to = pairs.astype(self.code).tobytes(), np.searchsorted(cuts, ends, "right") * np.dtype(self.code).itemsize
+
+        # Where tokens of both end, so does a group: its ids of A are written first, then those of B.
+        last_a, last_b = in_b[a_ends], in_a[b_ends]
+        a_to, b_to = np.flatnonzero(last_a) + 1, np.flatnonzero(last_b) + 1
+        names = np.empty(len(a) + len(b), np.int64)
+        names[np.arange(len(a)) + np.concatenate([[0], b_to])[np.cumsum(last_a) - last_a]] = a + self.n_ids * last_a
+        names[np.arange(len(b)) + a_to[np.cumsum(last_b) - last_b]] = b + 2 * self.n_ids * last_b
+        groups = b"".join(map(self.names.__getitem__, names.tolist()))
+        group_to = np.concatenate([[0], np.cumsum(self.name_lengths[names])])[np.cumsum(n_a + n_b)]
+
+        n_groups = np.diff(np.searchsorted(np.flatnonzero(in_a & in_b), ends, "right"), prepend=0)
+        self.index.update(zip(units, range(len(self.groups), len(self.groups) + len(units))))
+        for out, joined, to in ((self.groups, groups, group_to.tolist()), (self.pairs, pairs, pair_to.tolist())):
+            out += [joined[x:y] for x, y in zip([0, *to], to)]
+        self.counts = np.concatenate([self.counts, np.stack([n_a, n_b, n_groups, ~sound], 1)])
 
     def texts(self, texts: list[str | None]) -> tuple[np.ndarray, list[str], list[bytes]]:
         """Counts, hash of the groups and codes of the linked pairs of each text."""
@@ -139,8 +149,8 @@ class Aligner:
         found = [u[:0] if self.counts[u, 3].any() else u for u in found]
         sums = np.array([self.counts[u, :3].sum(0) for u in found], np.int64).reshape(-1, 3)
         found = [u.tolist() for u in found]
-        joined = (";".join(map(self.groups.__getitem__, u)).encode() for u in found)
-        hashes = [hashlib.sha256(g).hexdigest() if g else "" for g in joined]
+        joined = (b"".join(map(self.groups.__getitem__, u)) for u in found)
+        hashes = [hashlib.sha256(g[:-1]).hexdigest() if g else "" for g in joined]
         pairs = [b"".join(map(self.pairs.__getitem__, u)) for u in found]
         if known > KNOWN_UNITS:
             self.counts = self.counts[:known]
@@ -150,20 +160,6 @@ class Aligner:
         return sums, hashes, pairs
 
 
-def refined_ends(spans: list[tuple[int, int]], spelled: list[bytes], at: list[int]) -> list[int]:
-    """Byte at which each token ends, where character i starts at byte ``at[i]``.
-
-    The end of a span holds if the next token starts there.  Otherwise both share a character, and the token ends as many
-    bytes after the last one as it spells.
-    """
-    end, ends = 0, []
-    starts = [s for s, _ in spans[1:]] + [len(at)]
-    for (start, stop), token, following in zip(spans, spelled, starts):
-        end = at[stop] if start < stop <= following else end + len(token)
-        ends.append(end)
-    return ends
-
-
 def aligner(definition: str, model: bytes) -> Aligner:
     """The worker's aligner for two tokenizers; it outlives a task."""
     key = zlib.crc32(model, zlib.crc32(definition.encode()))

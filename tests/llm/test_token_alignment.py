@@ -89,3 +89,24 @@ def test_document_alignment(spark, sf0001):
     for doc_id, text in docs:
         if text and got[doc_id].n_a:
             assert (got[doc_id].n_a, got[doc_id].n_b) == (len(a.encode(" " + text).ids), len(b.encode(text)))
+
+
+def test_units_are_aligned_together_by_their_tokens_alone():
+    with open(A_FILE, encoding="utf-8") as a, open(B_FILE, "rb") as b:
+        known = token_alignment.Aligner(a.read(), b.read())
+    a, b, calls = known.a, known.b, []
+
+    class Ids:
+        """Tokenizers that give ids, but no spans."""
+
+        def encode_batch_fast(self, units, **options):
+            calls.append(len(units))
+            return a.encode_batch_fast(units, **options)
+
+        def encode(self, units, num_threads):
+            return b.encode(units, num_threads=num_threads)
+
+    known.a = known.b = Ids()
+    # Made-up text; tokenizer B gives the block character back as a space.
+    counts, hashes, _ = known.texts(["one two 😀", "▁n", None])
+    assert calls == [4] and counts[0].min() > 0 and not counts[1:].any() and hashes[0] and hashes[1:] == ["", ""]
