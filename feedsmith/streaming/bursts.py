review_bursts: store only runs that are open or a burst

Symptom: Each batch of reviews was read many times over: 13.57 million rows read for 1.62 million review records.
Evidence: All spans of all runs were written and read back twice, although most runs are closed and too small for a burst, so nothing needs them again.
Fix: The number of reviews of a run is taken in the same window as its end, and closed runs below the least size are dropped before the batch is stored.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 710 -> 447 s, shuffle 4.43 -> 3.51 GB, spill 0.00 -> 0.00 GB, read 4.14 -> 2.34 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 3312 -> 2312 s, shuffle 26.62 -> 21.01 GB, spill 6.58 -> 5.76 GB, read 24.93 -> 14.15 GB, longest task 23 -> 20 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 620 -> 577 s, shuffle 3.85 -> 3.08 GB, spill 0.00 -> 0.00 GB, read 3.79 -> 2.26 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -65,12 +65,13 @@ def review_spans(records: DataFrame, rule: BurstRule) -> DataFrame:
 
 
 def in_runs(spans: DataFrame, rule: BurstRule) -> DataFrame:
-    """``spans`` with the number of their ``run`` and the end of that run."""
+    """``spans`` with the number of their ``run``, the end of that run and the reviews in it."""
     in_order = Window.partitionBy(JOIN_KEY).orderBy("span")
     pause = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_order))
     begun = spans.withColumn("begins", F.coalesce(pause > rule.gap, F.lit(True)).cast("int"))
     numbered = begun.withColumn("run", F.sum("begins").over(in_order)).drop("begins")
-    return numbered.withColumn("run_end", F.max("last").over(Window.partitionBy(JOIN_KEY, "run")))
+    of_run = Window.partitionBy(JOIN_KEY, "run")
+    return numbered.withColumns({"run_end": F.max("last").over(of_run), "run_reviews": F.sum("reviews").over(of_run)})
 
 
 def _bursts(runs: DataFrame, rule: BurstRule) -> DataFrame:
@@ -113,11 +114,13 @@ def follow_bursts(
         known.where(F.col("received_at") == F.lit(latest)).write.mode("overwrite").parquet(f"{root}/newest/batch={batch_id}")
         added = review_spans(new, rule)
         both = added if spans is None else _added_up(spans.unionByName(added), JOIN_KEY, "span")
-        found = session.stored(in_runs(both, rule), "review-runs")
         too_late = F.unix_micros("run_end") + rule.gap + rule.delay < F.unix_micros(F.lit(latest))
-        kept = found.where(~too_late).drop("run", "run_end")
+        # Most runs are closed and too small for a burst; nothing reads them again.
+        needed = in_runs(both, rule).where(~too_late | (F.col("run_reviews") >= rule.least))
+        found = session.stored(needed, "review-runs")
+        kept = found.where(~too_late).drop("run", "run_end", "run_reviews")
         kept.write.mode("overwrite").parquet(f"{root}/open/batch={batch_id}")
-        closed = _added_up(found.where(too_late), JOIN_KEY, "run").drop("run").where(F.col("reviews") >= rule.least)
+        closed = _added_up(found.where(too_late), JOIN_KEY, "run").drop("run")
         closed.write.mode("overwrite").parquet(f"{root}/closed/batch={batch_id}")
 
     query = (

@@ -66,3 +66,22 @@ def test_no_reviews(spark, tmp_path):
     empty.write.parquet(str(tmp_path / "none"))
     B.follow_bursts(spark, str(tmp_path / "none"), str(tmp_path / "run"))
     assert B.current_bursts(spark, str(tmp_path / "run")).count() == 0
+
+
+def test_small_closed_runs_are_not_stored(spark, tmp_path, monkeypatch):
+    # Made-up reviews: one burst and many single reviews long ago, a null time and score, and one listing reviewed just now.
+    at = lambda day, hour=0: START + timedelta(days=day, hours=hour)
+    rows = [("a", [(9.0, at(0, h)), (None, at(0, h)), (None, None)], at(0, h)) for h in range(3)]
+    rows += [(f"k{i}", [(5.0, at(1))], at(1)) for i in range(50)] + [("b", [(2.0, at(90))], at(90)), (None, None, at(90))]
+    sizes, stored = {}, B.session.stored
+
+    def counted(df, name):
+        out = stored(df, name)
+        sizes[name] = out.count()
+        return out
+
+    monkeypatch.setattr(B.session, "stored", counted)
+    spark.createDataFrame(rows, REVIEW_SCHEMA).coalesce(1).write.parquet(str(tmp_path / "reviews"))
+    B.follow_bursts(spark, str(tmp_path / "reviews"), str(tmp_path / "run"))
+    assert sizes["review-runs"] == 2  # the burst's span and the open one
+    assert spark_rows(B.current_bursts(spark, str(tmp_path / "run"))) == [("a", at(0), at(0, 2), 6, 3, 9.0)]
