stream_upsert_listings: read compacted targets without grouping them again

Symptom: The query shuffled 286 MB for 70 MB of input.
Evidence: Reading a merged target shuffled and sorted all full records to find the latest row per key, and the join with the scores then shuffled them again. Right after the first merge or a compaction there is only one row per key.
Fix: The latest rows are looked for only if rows were appended since the target was last compacted. The join then shuffles just the columns that it needs.
Effect: at 1 GB of input CPU 624 -> 559 s, shuffle 2.89 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.41 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 1844 -> 1722 s, shuffle 17.41 -> 12.02 GB, spill 0.00 -> 0.00 GB, read 2.80 -> 2.44 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 772 -> 503 MB; with hot keys, at 1 GB of input CPU 572 -> 463 s, shuffle 2.85 -> 1.96 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.39 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -97,7 +97,8 @@ def read_target(spark: SparkSession, target_path: str, schema: T.StructType, key
         return spark.createDataFrame([], schema)
     parts = session.matching(spark, f"{target_path}/generation={generation}/merge=*/_SUCCESS")
     rows = spark.read.schema(schema).parquet(*[p.removesuffix("/_SUCCESS") for p in parts])
-    return _latest(rows, keys, order)
+    # Compacted rows are unique per key, so they only have to be grouped once others were appended.
+    return _latest(rows, keys, order) if len(parts) > 1 else rows
 
 
 def merge_listing_delivery(delivery: DataFrame, target_path: str) -> None:

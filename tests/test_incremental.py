@@ -139,6 +139,17 @@ def test_merged_rows_keep_null_keys(spark, tmp_path):
     assert {tuple(r) for r in found} == {(None, 2), ("a", 1), ("b", 2)} and len(found) == 3
 
 
+def test_compacted_rows_are_read_without_a_shuffle(spark, tmp_path):
+    rows = lambda *values: spark.createDataFrame(values, "k string, n long")
+    target, order = str(tmp_path / "t"), F.col("n")
+    read = lambda: inc.read_target(spark, target, rows(("a", 1)).schema, ["k"], order)
+    shuffles = lambda: "Exchange" in read()._jdf.queryExecution().executedPlan().toString()
+    inc.merge_rows(rows((None, 1), (None, 2), ("a", 1), ("a", 1), ("", 3)), target, ["k"], order)
+    assert not shuffles() and {tuple(r) for r in read().collect()} == {(None, 2), ("a", 1), ("", 3)} and read().count() == 3
+    inc.merge_rows(rows((None, 1), ("a", 4)), target, ["k"], order, share=9.0)
+    assert shuffles() and {tuple(r) for r in read().collect()} == {(None, 2), ("a", 4), ("", 3)} and read().count() == 3
+
+
 def test_reviews_with_equal_or_earlier_times_are_folded_once(spark, feeds, tmp_path):
     schema, state = feeds[1].schema, str(tmp_path / "state")
     row = lambda key, hour, *scores: (key, [(s, None) for s in scores], datetime(2026, 1, 5, hour))
