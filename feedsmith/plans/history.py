@@ -17,9 +17,9 @@ from feedsmith.sources import tables
 def scores_by_version(versions: DataFrame, reviews: DataFrame) -> DataFrame:
     """Every version of a listing with the reviews posted while it held, and the mean of the version before it.
 
-    ``versions`` holds ``(source_id, valid_from, valid_to)`` without gaps and is read three times.  Reviews are first added
-    up per listing and day, or from the version on that began earlier that day.  So a listing with very many
-    reviews is put in order by days and versions only.
+    ``versions`` holds ``(source_id, valid_from)``, one row per listing and start, and is read twice; a version holds until
+    the next one starts.  Reviews are first added up per listing and day, or from the version on that began earlier that
+    day.  So a listing with very many reviews is put in order by days and versions only.
     """
     starts = versions.groupBy(JOIN_KEY, C.utc_day("valid_from").alias("day")).agg(F.collect_set("valid_from").alias("starts"))
     elements = drop_missing_keys(rename_key(reviews)).select(JOIN_KEY, F.inline("reviews"))
@@ -31,21 +31,23 @@ def scores_by_version(versions: DataFrame, reviews: DataFrame) -> DataFrame:
     )
     none = lambda kind: F.lit(None).cast(kind)
     marks = versions.select(
-        JOIN_KEY, F.col("valid_from").alias("at"), none("long").alias("scored"), none("double").alias("score_sum"), "valid_from"
+        JOIN_KEY, F.col("valid_from").alias("at"), none("long").alias("scored"), none("double").alias("score_sum")
     )
-    both = marks.unionByName(totals.withColumn("valid_from", none("timestamp")))
-    # Totals and the version that begins at the same moment are peers, so the range takes that version in.
+    # Only versions come without totals.  Totals and the version that begins at the same moment are peers, so the
+    # range takes that version in.
     until = Window.partitionBy(JOIN_KEY).orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    placed = both.withColumn("valid_from", F.max("valid_from").over(until)).where("valid_from IS NOT NULL")
-    found = placed.groupBy(JOIN_KEY, "valid_from").agg(F.sum("scored").alias("scored"), F.sum("score_sum").alias("score_sum"))
-    rows = versions.select(JOIN_KEY, "valid_from", "valid_to").join(found, [JOIN_KEY, "valid_from"], "left")
-    means = rows.select(
-        *(JOIN_KEY, "valid_from", "valid_to"),
-        F.coalesce("scored", F.lit(0)).cast("long").alias("scored"),
-        score_from_totals().alias("review_score"),
+    held = F.max(F.when(F.col("scored").isNull(), F.col("at"))).over(until)
+    placed = marks.unionByName(totals).select(JOIN_KEY, held.alias("valid_from"), "scored", "score_sum")
+    # Totals from before the first version belong to none.
+    found = placed.where("valid_from IS NOT NULL OR scored IS NULL").groupBy(JOIN_KEY, "valid_from").agg(
+        F.coalesce(F.sum("scored"), F.lit(0)).cast("long").alias("scored"), F.sum("score_sum").alias("score_sum")
+    )
+    means = found.select(JOIN_KEY, "valid_from", "scored", score_from_totals().alias("review_score"))
+    in_order = Window.partitionBy(JOIN_KEY).orderBy("valid_from")
+    return means.select(
+        *(JOIN_KEY, "valid_from", F.lead("valid_from").over(in_order).alias("valid_to"), "scored", "review_score"),
+        F.lag("review_score").over(in_order).alias("previous_score"),
     )
-    before = F.lag("review_score").over(Window.partitionBy(JOIN_KEY).orderBy("valid_from"))
-    return means.withColumn("previous_score", before)
 
 
 def review_score_by_listing_version(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,6 +56,19 @@ def test_version_that_begins_when_a_review_is_posted(spark):
     assert got == dict(zip(starts, [2, 3, 2]))
 
 
+def test_versions_stay_without_reviews_or_start_and_are_joined_once(spark):
+    # Made-up versions: one without a start, one without reviews, an empty id; made-up reviews: too early, null, without a listing.
+    at = lambda day: datetime(2026, 1, day)
+    held = [("a", None, at(3)), ("a", at(3), at(5)), ("a", at(5), at(7)), ("a", at(7), None), ("", at(3), None)]
+    versions = spark.createDataFrame(held, "source_id string, valid_from timestamp, valid_to timestamp")
+    elements = [(1.0, at(1)), (2.0, at(3)), (4.0, at(4)), (None, at(4)), (5.0, None), (9.0, at(8))]
+    rows = [("a", elements, at(9)), ("a", elements, at(9)), ("", None, at(9)), ("b", elements, at(9)), (None, elements, at(9))]
+    found = history.scores_by_version(versions, spark.createDataFrame(rows, REVIEW_SCHEMA))
+    want = [(0, None, None), (4, 3.0, None), (0, None, 3.0), (2, 9.0, None), (0, None, None)]
+    assert same_rows(spark_rows(found), [(*v, *w) for v, w in zip(held, want)])
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
+
+
 def test_version_history(spark, sf0001):
     feed = tables.listings(spark, sf0001)
     again = spark_rows(L.version_history(feed.unionByName(feed).repartition(5)))
