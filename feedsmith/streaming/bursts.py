review_bursts: note the newest delivery time while a batch is written

Symptom: Each batch of reviews was still read once more than needed, just to find its newest delivery time.
Evidence: 7.81 million rows were read for 1.62 million review records; 1.6 million of them were read for this one value.
Fix: The newest time is observed while the new records are written. It is kept in whole microseconds, as it decides which runs are closed and which records may come again.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 710 -> 447 s, shuffle 4.43 -> 3.51 GB, spill 0.00 -> 0.00 GB, read 4.14 -> 2.34 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 3312 -> 2312 s, shuffle 26.62 -> 21.01 GB, spill 6.58 -> 5.76 GB, read 24.93 -> 14.15 GB, longest task 23 -> 20 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 620 -> 577 s, shuffle 3.85 -> 3.08 GB, spill 0.00 -> 0.00 GB, read 3.79 -> 2.26 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedsmith import session
@@ -108,13 +108,16 @@ def follow_bursts(
             # Only records of the newest time can come again, as the order is that of delivery.
             newest = spark.read.schema(REVIEW_SCHEMA).parquet(f"{root}/newest/batch={batch_id - 1}")
             spans = spark.read.schema(SPANS).parquet(f"{root}/open/batch={batch_id - 1}")
-        new = session.stored(records.subtract(newest), "review-batch")
-        known = new.unionByName(newest)
-        latest = known.agg(F.max("received_at")).first()[0]
-        known.where(F.col("received_at") == F.lit(latest)).write.mode("overwrite").parquet(f"{root}/newest/batch={batch_id}")
+        # The newest time is noted while the records are written, so they are not read again for it.
+        written, time = Observation(), F.unix_micros(F.max("received_at")).alias("latest")
+        new = session.stored(records.subtract(newest).observe(written, time), "review-batch")
+        times = [written.get["latest"], newest.agg(time).first()[0]]
+        latest = F.lit(max((t for t in times if t is not None), default=None)).cast("long")
+        last = new.unionByName(newest).where(F.col("received_at") == F.timestamp_micros(latest))
+        last.write.mode("overwrite").parquet(f"{root}/newest/batch={batch_id}")
         added = review_spans(new, rule)
         both = added if spans is None else _added_up(spans.unionByName(added), JOIN_KEY, "span")
-        too_late = F.unix_micros("run_end") + rule.gap + rule.delay < F.unix_micros(F.lit(latest))
+        too_late = F.unix_micros("run_end") + rule.gap + rule.delay < latest
         # Most runs are closed and too small for a burst; nothing reads them again.
         needed = in_runs(both, rule).where(~too_late | (F.col("run_reviews") >= rule.least))
         found = session.stored(needed, "review-runs")

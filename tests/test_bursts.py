@@ -85,3 +85,16 @@ def test_small_closed_runs_are_not_stored(spark, tmp_path, monkeypatch):
     B.follow_bursts(spark, str(tmp_path / "reviews"), str(tmp_path / "run"))
     assert sizes["review-runs"] == 2  # the burst's span and the open one
     assert spark_rows(B.current_bursts(spark, str(tmp_path / "run"))) == [("a", at(0), at(0, 2), 6, 3, 9.0)]
+
+
+def test_files_without_new_reviews_change_nothing(spark, tmp_path):
+    # Made-up reviews: a burst, then a file that repeats its newest record, one without rows, and one that goes on.
+    at = lambda hour: START + timedelta(hours=hour, microseconds=123_457)
+    rows = [("a", [(float(h), at(h)), (None, at(h))], at(h)) for h in range(4)]
+    source, root, seen = str(tmp_path / "reviews"), str(tmp_path / "run"), []
+    for part in (rows[:3], rows[2:3], [], rows[3:]):
+        spark.createDataFrame(part, REVIEW_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        B.follow_bursts(spark, source, root)
+        seen.append(spark_rows(B.current_bursts(spark, root)))
+    assert [r.received_at for r in spark.read.parquet(f"{root}/newest/batch=2").collect()] == [at(2)]
+    assert seen == [[("a", at(0), at(2), 6, 3, 1.0)]] * 3 + [[("a", at(0), at(3), 8, 4, 1.5)]]
